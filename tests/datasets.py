@@ -52,7 +52,7 @@ def read_table(folder, name):
 
 
 def write_odd_copy(source, target):
-    """The tables with many more nulls, infinite prices, a third of the visits on one card, and no trees for segment 1."""
+    """A copy with more nulls, infinite prices, a third of the visits on one card, and no trees for segment 1."""
     random = np.random.default_rng(7)
     for name in DATA_TABLES + MODEL_TABLES:
         shutil.copyfile(source / f"{name}.parquet", target / f"{name}.parquet")

@@ -35,7 +35,7 @@ def run_query(name, spark, data_dir) -> pa.Table:
 
 
 def run_definition(name, data_dir) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "3GB", "temp_directory": ""}) as connection:
         for table in DATA_TABLES + MODEL_TABLES:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(definitions.statement(name)).to_arrow_table()

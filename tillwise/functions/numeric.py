@@ -4,6 +4,8 @@ Jobs apply these to dozens of columns at a time. Text reaches the JVM in one cal
 expression built from ``Column`` operators takes several calls per operator.
 """
 
+import math
+import sys
 from collections.abc import Iterable, Sequence
 
 # Spreads and distances below this are floating-point noise and count as zero.
@@ -12,7 +14,7 @@ TOLERANCE = 1e-9
 
 def double(value: float) -> str:
     """A double literal that keeps every bit of ``value``."""
-    return f"double('{float(value)!r}')"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def array(items: Iterable[object]) -> str:
@@ -26,7 +28,7 @@ def name_at(names: Sequence[str], position: str) -> str:
 
 def finite(column: str) -> str:
     """The column as a double, with NaN and the infinities turned into null."""
-    return f"CASE WHEN abs(double(`{column}`)) < double('inf') THEN double(`{column}`) END"
+    return f"CASE WHEN abs(`{column}`::double) <= {double(sys.float_info.max)} THEN `{column}`::double END"
 
 
 def seeded_hash(key: str, *seeds: object) -> str:
@@ -39,10 +41,12 @@ def seeded_uniform(key: str, *seeds: object) -> str:
     return f"(shiftrightunsigned({seeded_hash(key, *seeds)}, 11) / {double(2**53)})"
 
 
-def squared_distance(columns: Sequence[str], point: Sequence[float]) -> str:
-    """Squared Euclidean distance from each row to a fixed point."""
-    terms = (f"pow(`{column}` - {double(at)}, 2)" for column, at in zip(columns, point, strict=True))
-    return f"({' + '.join(terms)})"
+def squared_distances_to(points: Iterable[Sequence[float]], columns: Sequence[str]) -> str:
+    """An array with the squared Euclidean distance from the row to each of some fixed points."""
+    row = array(f"`{column}`" for column in columns)
+    squares = f"zip_with({row}, point, (own, other) -> (own - other) * (own - other))"
+    distance = f"aggregate({squares}, 0D, (total, square) -> total + square)"
+    return f"transform({array(array(map(double, point)) for point in points)}, point -> {distance})"
 
 
 def middle_of(sorted_values: str) -> str:

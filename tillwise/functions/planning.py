@@ -1,6 +1,6 @@
 """Hints for Catalyst."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,3 +11,11 @@ def computed_once(value: Column) -> Column:
     derived columns, the constraints it infers from such a filter also grow exponentially.
     """
     return F.explode_outer(F.array(value))
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join whose two sides both grow with the data, so that neither is broadcast.
+
+    Spark judges a scan by its compressed size, by which a few columns of millions of visits look small.
+    """
+    return rows.hint("merge")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillwise.functions.numeric import array, squared_distance
+from tillwise.functions.numeric import squared_distances_to
 from tillwise.functions.planning import computed_once
 from tillwise.models.scaling import FeatureScale, Scaling
 from tillwise.schema import DOUBLE, INT, STRING, struct_of
@@ -40,7 +40,7 @@ class SegmentModel:
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Scale the features and set ``cluster`` to the nearest centre, the lowest on ties."""
-        distances = array(squared_distance(self.features, centre) for centre in self.centres)
+        distances = squared_distances_to(self.centres, self.features)
         nearest = "int(array_position(distances, array_min(distances))) - 1"
         return (
             self.scaling.apply(profiles)

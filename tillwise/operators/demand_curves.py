@@ -28,6 +28,8 @@ CURVE_SCHEMA = struct_of(
     highest_price=DOUBLE,
 )
 
+# The grid is generated in blocks, since Spark would fold a single range into one huge literal.
+_POINTS_PER_BLOCK = 1000
 _SCALED_PRICE = "((precio_compra - price_shift) / price_divisor)"
 _SHARE = "try_divide(demanda_acum, total_units)"
 
@@ -65,7 +67,8 @@ def demand_curve_points(curves: DataFrame, points: int = CURVE_POINTS) -> DataFr
     share = logistic_response("((price - price_shift) / price_divisor)", "a_param", "b_param")
     return (
         curves.where("n_points >= 2")
-        .selectExpr("*", f"explode(sequence(0, if(n_points >= 2, {points - 1}, 0))) AS point_no")
+        .selectExpr("*", f"explode(sequence(0, {points - 1}, {_POINTS_PER_BLOCK})) AS first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {_POINTS_PER_BLOCK}, {points}) - 1)) AS point_no")
         .selectExpr("*", f"lowest_price + point_no / {points - 1} * (highest_price - lowest_price) AS price")
         .selectExpr(*MARKET, "point_no", "price", f"{share} AS demand_share")
     )

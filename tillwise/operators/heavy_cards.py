@@ -7,8 +7,9 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.settings import HEAVY_CARD_VISITS
-from tillwise.sources.small_tables import try_broadcast
+from tillwise.functions.planning import shuffled
+from tillwise.settings import HEAVY_CARD_VISITS, shuffle_partitions
+from tillwise.sources.small_tables import weigh
 
 # Bounds the list that is written into plans. A card left off it holds under 1/10,000 of the visits and is
 # processed, just as exactly, like any ordinary card.
@@ -50,7 +51,7 @@ class HeavyCards:
         """
         keys = list(also_on)
         if self:
-            lanes = _LANES_PER_PARTITION * int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            lanes = _LANES_PER_PARTITION * shuffle_partitions(visits.sparkSession)
             own_lane = f"if({self._is_heavy}, pmod(hash(visit_seq), {lanes}), 0)"
             every_lane = f"explode(sequence(0, if({self._is_heavy}, {lanes - 1}, 0)))"
             visits = visits.selectExpr("*", f"{own_lane} AS lane")
@@ -58,19 +59,20 @@ class HeavyCards:
             keys.append("lane")
         renamed = {key: f"lookup_{key}" for key in ["id", *keys]}
         matches = " AND ".join(["id = lookup_id", *(f"{key} <=> lookup_{key}" for key in keys)])
-        return visits.join(lookup.withColumnsRenamed(renamed), F.expr(matches)).drop("lane", *renamed.values())
+        joined = visits.join(shuffled(lookup.withColumnsRenamed(renamed)), F.expr(matches))
+        return joined.drop("lane", *renamed.values())
 
     def join_days(self, heavy_visits: DataFrame, days: DataFrame) -> DataFrame:
         """Put facts about each card and day beside heavy cards' visits, without moving them if it can."""
-        small = try_broadcast(days)
-        if small is None:
-            return self.join(heavy_visits, days, also_on=["dia_visita"])
-        return heavy_visits.join(small, ["id", "dia_visita"])
+        days, is_small = weigh(days)
+        if is_small:
+            return heavy_visits.join(F.broadcast(days), ["id", "dia_visita"])
+        return self.join(heavy_visits, days, also_on=["dia_visita"])
 
 
 def visits_of(visits: DataFrame, customers: DataFrame) -> DataFrame:
-    """The visits of the given customers, one row per ``id``, with those customers' columns."""
-    small = try_broadcast(customers)
-    if small is None:
-        return HeavyCards.find(visits).join(visits, customers)
-    return HeavyCards().join(visits, small)
+    """The visits of the given customers, who have one row per ``id``, with those customers' columns."""
+    customers, is_small = weigh(customers)
+    if is_small:
+        return visits.join(F.broadcast(customers), "id")
+    return HeavyCards.find(visits).join(visits, customers)

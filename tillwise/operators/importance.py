@@ -8,8 +8,8 @@ SELECTED_SHARE = 0.85
 
 def feature_importance(features: DataFrame, trees: DataFrame, selected_share: float = SELECTED_SHARE) -> DataFrame:
     """The ranking of every row of a feature table by the splits in a tree table; unused features count 0."""
-    splits = trees.selectExpr("cluster_no", "explode(nodes.feature) AS feature").groupBy("cluster_no", "feature").count()
-    counted = features.join(splits, ["cluster_no", "feature"], "left")
+    splits = trees.selectExpr("cluster_no", "explode(nodes.feature) AS feature")
+    counted = features.join(splits.groupBy(*splits.columns).count(), splits.columns, "left")
     return rank_features(
         counted.selectExpr("cluster_no AS cluster", "feature", "coalesce(count, 0) AS importance"), selected_share
     )

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.planning import shuffled
 from tillwise.models.segments import SegmentModel
 from tillwise.operators.heavy_cards import HeavyCards
 from tillwise.operators.history import VisitHistory
@@ -76,7 +77,7 @@ class ModellingData:
     def grouped(self, columns: Sequence[str], *aggregates: str) -> DataFrame:
         """One row per customer and values of some visit columns, with its count ``n`` and the customer."""
         groups = self.visits.groupBy("id", *columns).agg(F.expr("count(*) AS n"), *map(F.expr, aggregates))
-        return groups.join(self.customers, "id")
+        return groups.join(shuffled(self.customers), "id")
 
 
 def segment_sizes(data: ModellingData, segments: int) -> DataFrame:

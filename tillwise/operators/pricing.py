@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import array
+from tillwise.functions.planning import shuffled
 from tillwise.models.prices import PriceModels
 from tillwise.operators.brands import with_unit_cost
 from tillwise.operators.distribution import Distribution
@@ -35,7 +36,8 @@ def _predict(data: ModellingData, models: PriceModels, model_cluster: str) -> Da
     priced = (
         data.grouped(situation)
         .selectExpr("*", f"{model_cluster} AS model_cluster")
-        .select("id", *situation, "cluster", "model_cluster", models.brand_prices("model_cluster").alias("brand_prices"))
+        .withColumn("brand_prices", models.brand_prices("model_cluster"))
+        .select("id", *situation, "cluster", "model_cluster", "brand_prices")
     )
     return (
         data.cards.join(data.visits, priced, also_on=situation)
@@ -50,7 +52,7 @@ def customer_price_list(data: ModellingData, models: PriceModels, margins: DataF
     last_visits = data.visits.groupBy("id").agg(F.expr(f"max(struct({', '.join(kept)})) AS last"))
     prices = (
         last_visits.select("id", "last.*")
-        .join(data.customers, "id")
+        .join(shuffled(data.customers), "id")
         .withColumn("brand_prices", models.brand_prices())
         .selectExpr("id", "visit_seq", "cluster", f"{array(PRICE_COLUMNS)} AS shelf_prices", _EACH_BRAND)
         .selectExpr("*", "brand_no + 1 AS id_marca", "shelf_prices[brand_no] AS shelf_price")
@@ -116,7 +118,7 @@ def paid_and_predicted(data: ModellingData, models: PriceModels) -> Distribution
         data.where(IS_BRAND_SALE)
         .grouped([*data.visit_columns(models.features), LABEL])
         .withColumn("estimate", models.price())
-        .selectExpr("cluster", "id_marca", "n", f"stack(2, 'actual', {LABEL}, 'predicted', estimate) AS (series, value)")
+        .selectExpr("*", f"stack(2, 'actual', {LABEL}, 'predicted', estimate) AS (series, value)")
         .groupBy(*keys, "value")
         .agg(F.expr("sum(n) AS n"))
     )

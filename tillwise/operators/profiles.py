@@ -23,6 +23,8 @@ STATISTICS = {
 }
 MEDIAN_INPUTS = tuple(column for column, statistics in STATISTICS.items() if "median" in statistics)
 
+_MERGED_BY = {"max": "max", "min": "min", "sum": "sum", "count": "sum"}
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -45,59 +47,80 @@ def profile_ordinary_cards(enriched: DataFrame, scope: Scope) -> DataFrame:
 
     Medians come from each customer's sorted values, whose number the heavy-card threshold bounds.
     """
-    values = [f"sort_array(collect_list({column})) AS {column}_values" for column in MEDIAN_INPUTS]
-    medians = [f"{middle_of(f'{column}_values')} AS {column}_median" for column in MEDIAN_INPUTS]
-    return _finish(_totals(scope.select(enriched), scope, values).selectExpr("*", *medians), scope)
+    aggregates = [
+        *(f"{function}({argument}) AS {name}" for name, (function, argument) in _tallies().items()),
+        *(f"sort_array(collect_list({column})) AS {column}_values" for column in MEDIAN_INPUTS),
+        f"max(struct(dia_visita, visit_seq, {', '.join(scope.demographics)})) AS last_visit",
+    ]
+    totals = scope.select(enriched).groupBy("id").agg(*map(F.expr, aggregates))
+    return _finish(totals, scope, median=middle_of("{0}_values"))
 
 
 def profile_heavy_cards(enriched: DataFrame, scope: Scope, median_rank_error: float = 0) -> DataFrame:
-    """Profiles from aggregates that merge across tasks, so that no card's visits ever meet.
+    """Profiles from daily tallies and from value counts, which map tasks fold before anything is shuffled.
 
-    Exact medians take a second scan, for the value counts. With a ``median_rank_error`` above 0 they come
-    from sketches in the first one.
+    With a ``median_rank_error`` above 0, sketches take the place of the value counts.
     """
-    visits = scope.select(enriched)
-    if median_rank_error:
-        accuracy = int(2 / median_rank_error)
-        sketches = [f"percentile_approx(double({name}), 0.5, {accuracy}) AS {name}_median" for name in MEDIAN_INPUTS]
-        return _finish(_totals(visits, scope, sketches), scope)
-    medians = (
-        Distribution.of(visits, MEDIAN_INPUTS, by=["id"])
-        .summary({"median": 0.5})
-        .groupBy("id")
-        .agg(*(F.expr(f"max(if(column_name = '{name}', median, NULL)) AS {name}_median") for name in MEDIAN_INPUTS))
+    visits, tallies = scope.select(enriched), _tallies()
+    days = visits.groupBy("id", "dia_visita").agg(
+        *(F.expr(f"{function}({argument}) AS {name}") for name, (function, argument) in tallies.items()),
+        *(F.expr(f"max_by({column}, visit_seq) AS {column}") for column in scope.demographics),
     )
-    return _finish(_totals(visits, scope, []).join(medians, "id"), scope)
-
-
-def _totals(visits: DataFrame, scope: Scope, more: list[str]) -> DataFrame:
-    """Every statistic but the medians, per customer. Brands are tallied in arrays indexed by brand code."""
-    templates = {"max": "max({})", "min": "min({})", "mean": "avg({})", "sum": "coalesce(sum({}), 0)"}
-    brand_visits = (f"count_if(id_marca = {brand})" for brand in BRAND_CODES)
-    brand_units = (f"sum(if({IS_PURCHASE} AND id_marca = {brand}, cantidad, NULL))" for brand in BRAND_CODES)
-    aggregates = [
-        "count(*) AS n_visits",
-        f"max(struct(dia_visita, visit_seq, {', '.join(scope.demographics)})) AS last_visit",
-        f"{array(brand_visits)} AS brand_visits",
-        f"{array(brand_units)} AS brand_units",
+    totals = days.groupBy("id").agg(
+        *(F.expr(f"{_MERGED_BY[function]}({name}) AS {name}") for name, (function, _) in tallies.items()),
+        F.expr(f"max(struct(dia_visita, {', '.join(scope.demographics)})) AS last_visit"),
+    )
+    medians = _sketched_medians(visits, median_rank_error) if median_rank_error else _exact_medians(visits)
+    return _finish(totals.join(medians, "id"), scope, median="{0}_median")
+
+
+def _exact_medians(visits: DataFrame) -> DataFrame:
+    medians = Distribution.of(visits, MEDIAN_INPUTS, by=["id"]).summary({"median": 0.5})
+    columns = (f"max(if(column_name = '{name}', median, NULL)) AS {name}_median" for name in MEDIAN_INPUTS)
+    return medians.groupBy("id").agg(*map(F.expr, columns))
+
+
+def _sketched_medians(visits: DataFrame, rank_error: float) -> DataFrame:
+    accuracy = int(2 / rank_error)
+    columns = (f"percentile_approx(double({name}), 0.5, {accuracy}) AS {name}_median" for name in MEDIAN_INPUTS)
+    return visits.groupBy("id").agg(*map(F.expr, columns))
+
+
+def _tallies() -> dict[str, tuple[str, str]]:
+    """The aggregate function and its argument for everything a profile needs but medians and demographics."""
+    tallies = {"n_visits": ("count", "*")}
+    for brand in BRAND_CODES:
+        tallies[f"visits_{brand}"] = ("count", f"if(id_marca = {brand}, 1, NULL)")
+        tallies[f"units_{brand}"] = ("sum", f"if({IS_PURCHASE} AND id_marca = {brand}, cantidad, NULL)")
+    for column, statistics in STATISTICS.items():
+        needed = (*statistics, "sum", "count") if "mean" in statistics else statistics
+        tallies |= {f"{column}_{function}": (function, column) for function in needed if function in _MERGED_BY}
+    return tallies
+
+
+def _finish(totals: DataFrame, scope: Scope, median: str) -> DataFrame:
+    """Profile columns from tallies. ``median`` is the expression for a median, with {0} for its input's name."""
+    formulas = {
+        "max": "{0}_max",
+        "min": "{0}_min",
+        "sum": "coalesce({0}_sum, 0)",
+        "mean": "try_divide({0}_sum, {0}_count)",
+        "median": median,
+    }
+    # Both arrays are indexed by brand code, and the first position of a maximum is the lowest brand.
+    units, visits = (array(f"{tally}_{brand}" for brand in BRAND_CODES) for tally in ("units", "visits"))
+    top_brand = "int(array_position(units, array_max(units))) - 1"
+    most_frequent = "int(array_position(visits, array_max(visits))) - 1"
+    is_tied = "size(array_remove(visits, array_max(visits))) < size(visits) - 1"
+    buyers = totals.where("incidencia_compra_sum > 0").selectExpr("*", f"{units} AS units", f"{visits} AS visits")
+    return buyers.selectExpr(
+        "id",
+        *(f"last_visit.{column}" for column in scope.demographics),
         *(
-            f"{templates[statistic].format(column)} AS {column}_{statistic}"
+            f"{formulas[statistic].format(column)} AS {column}_{statistic}"
             for column, statistics in STATISTICS.items()
             for statistic in statistics
-            if statistic in templates
         ),
-    ]
-    return visits.groupBy("id").agg(*map(F.expr, aggregates + more))
-
-
-def _finish(totals: DataFrame, scope: Scope) -> DataFrame:
-    top_brand = "int(array_position(brand_units, array_max(brand_units))) - 1"
-    most_frequent = "int(array_position(brand_visits, array_max(brand_visits))) - 1"
-    is_tied = "size(array_remove(brand_visits, array_max(brand_visits))) < size(brand_visits) - 1"
-    return totals.where("incidencia_compra_sum > 0").selectExpr(
-        "id",
-        *(f"last_visit.{column}" for column in scope.demographics),
-        *(f"{column}_{statistic}" for column, statistics in STATISTICS.items() for statistic in statistics),
         f"if({is_tied}, {top_brand}, {most_frequent}) AS id_marca_mode",
         f"{top_brand} AS id_marca_max_count",
         "compra_promo_sum / incidencia_compra_sum AS ratio_promo",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.settings import SINGLE_SORT_ROWS
+from tillwise.settings import SINGLE_SORT_ROWS, shuffle_partitions
 from tillwise.sources.scratch import checkpoint
 from tillwise.sources.small_tables import broadcast_if_small
 
@@ -28,7 +28,8 @@ def running_totals(
         )
 
     # Range bounds come from a sample. The checkpoint fixes them, so that both readers see the same slices.
-    sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("slice_no", F.spark_partition_id()))
+    slices = shuffle_partitions(rows.sparkSession)
+    sliced = checkpoint(rows.repartitionByRange(slices, *keys, *order).withColumn("slice_no", F.spark_partition_id()))
     slice_keys = [*keys, "slice_no"]
     slice_sums = sliced.groupBy(*slice_keys).agg(*(F.sum(name).alias(name) for name in measures))
     offsets = slice_sums.selectExpr(
@@ -36,9 +37,12 @@ def running_totals(
         *(f"{_running_sum(name, keys, ['slice_no'])} - {name} AS {name}_before" for name in measures),
         *(f"{_group_sum(name, keys, ['slice_no'])} AS {name}_total" for name in measures),
     )
-    return sliced.join(broadcast_if_small(offsets), slice_keys).selectExpr(
+    within_slices = sliced.repartitionById(slices, "slice_no").selectExpr(
+        "*", *(f"{_running_sum(name, slice_keys, order)} AS {name}_in_slice" for name in measures)
+    )
+    return within_slices.join(broadcast_if_small(offsets), slice_keys).selectExpr(
         *rows.columns,
-        *(f"{name}_before + {_running_sum(name, slice_keys, order)} AS {name}_running" for name in measures),
+        *(f"{name}_before + {name}_in_slice AS {name}_running" for name in measures),
         *(f"{name}_total" for name in measures),
     )
 

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.planning import shuffled
 from tillwise.models.segments import SegmentModel
 from tillwise.operators.kmeans import KMeansSettings, fit_kmeans, lloyd_pass
 from tillwise.operators.preprocessing import fit_scaling
@@ -61,7 +62,7 @@ def refine_centres(
     """
     features, centres = model.features, np.array(model.centres)
     points = checkpoint(model.scaling.apply(profiles).selectExpr("0 AS set_no", *features))
-    variances = points.selectExpr(*(f"var_pop({name})" for name in features)).first()
+    variances = list(points.selectExpr(*(f"var_pop({name})" for name in features)).first())
     if None in variances:
         return Refinement(model, [0] * len(centres), passes=0)
     for passes in range(1, max_passes + 1):
@@ -91,7 +92,7 @@ def segment_migration(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Customers by earlier and later segment. Those who had none earlier come from ``NO_SEGMENT``."""
     return (
         later.selectExpr("id", "cluster AS to_cluster")
-        .join(earlier.select("id", "cluster"), "id", "left")
+        .join(shuffled(earlier.select("id", "cluster")), "id", "left")
         .groupBy(F.expr(f"coalesce(cluster, {NO_SEGMENT}) AS from_cluster"), "to_cluster")
         .agg(F.expr("count(*) AS n_customers"))
         .selectExpr("*", "n_customers / sum(n_customers) OVER (PARTITION BY from_cluster) AS share")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numeric import array, double, squared_distance
+from tillwise.functions.numeric import array, double, squared_distances_to
 from tillwise.functions.vectors import squared_distances, to_lists, to_matrix
 from tillwise.operators.coreset import coreset
 from tillwise.sources.scratch import checkpoint
@@ -39,13 +39,15 @@ def squared_silhouette(segmented: DataFrame, features: Sequence[str]) -> DataFra
     )
     if len(segments) < 2:
         return points.selectExpr("id", "cluster", "int(NULL) AS next_cluster", "double(NULL) AS silhouette")
+    to_means = squared_distances_to((segment["mean"] for segment in segments), features)
     distances = array(
-        f"struct({squared_distance(features, segment['mean'])} + {double(segment['variance'])} AS distance,"
+        f"struct(to_means[{position}] + {double(segment['variance'])} AS distance,"
         f" {segment['cluster']} AS segment, {segment['n']}L AS n)"
-        for segment in segments
+        for position, segment in enumerate(segments)
     )
     return (
-        points.selectExpr("id", "cluster", f"{distances} AS distances")
+        points.selectExpr("id", "cluster", f"{to_means} AS to_means")
+        .selectExpr("id", "cluster", f"{distances} AS distances")
         .selectExpr(
             "id",
             "cluster",

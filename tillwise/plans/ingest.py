@@ -35,6 +35,6 @@ def validate_visits(spark: SparkSession, visits_path: str, output_dir: str) -> D
 
 def unpack_requests(spark: SparkSession, requests_path: str, output_dir: str) -> DataFrame:
     """The records of all logged requests, each request once. Unusable ones go to ``rejected_requests``."""
-    parsed = checkpoint(parse_requests(read_requests(spark, requests_path).dropDuplicates(["request_id"])))
+    parsed = checkpoint(parse_requests(read_requests(spark, requests_path)))
     write_table(rejected_requests(parsed), output_dir, "rejected_requests")
     return request_instances(parsed)

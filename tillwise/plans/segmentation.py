@@ -37,7 +37,7 @@ def build_modelling_table(spark: SparkSession, visits_path: str, model_dir: str,
 
 
 def write_modelling_table(data: ModellingData, output_dir: str) -> DataFrame:
-    return write_table(data.table(), output_dir, "modelling_table", partition_by=["cluster"])
+    return write_table(data.table(), output_dir, "modelling_table", partition_by="cluster")
 
 
 def train_segments(

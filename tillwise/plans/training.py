@@ -41,7 +41,10 @@ def train_price_models(
     """
     data = open_modelling_data(spark, visits_path, segment_model_dir).checkpointed()
     training = PriceTraining(data if only_segments is None else data.in_segments(only_segments), roles, boosting)
-    _save_price_training(spark, training, model_dir, output_dir, Run(visits_path))
+    write = write_table if only_segments is None else write_partitions
+    with side_by_side(spark) as start:
+        start(write, training.held_out_rows(), output_dir, "held_out", partition_by="cluster")
+        _save_price_models(spark, training, model_dir, Run(visits_path))
     return training.predictions()
 
 
@@ -73,7 +76,8 @@ def train_workflow(
         start(write_modelling_table, data, output_dir)
 
         training = PriceTraining(data, roles, boosting)
-        _save_price_training(spark, training, release.folder, output_dir, run, release.version)
+        start(write_table, training.held_out_rows(), output_dir, "held_out", partition_by="cluster")
+        _save_price_models(spark, training, release.folder, run, release.version)
     release.publish(run.record(spark))
     return training.predictions()
 
@@ -118,13 +122,12 @@ def select_price_features(
     return ranking
 
 
-def _save_price_training(
-    spark: SparkSession, training: PriceTraining, model_dir: str, output_dir: str, run: Run, version: int = 1
+def _save_price_models(
+    spark: SparkSession, training: PriceTraining, model_dir: str, run: Run, version: int = 1
 ) -> None:
-    """Store held-out rows, models, their training data's location and their errors, each by segment."""
+    """Store each segment's model and, beside it, where its training data lies and its held-out error."""
+    trained = run.stamp(small_table(spark, zip(training.models.by_segment), "cluster int"))
     with side_by_side(spark) as start:
-        start(write_partitions, training.held_out_rows(), output_dir, "held_out", "cluster")
-        trained = small_table(spark, [(segment,) for segment in training.models.by_segment], "cluster_no int")
         start(training.models.save, spark, model_dir, version)
-        start(write_partitions, run.stamp(trained), model_dir, "price_training.json", "cluster_no", file_format="json")
+        start(write_partitions, trained, model_dir, "price_training.json", "cluster", file_format="json")
         write_partitions(run.stamp(training.metrics), model_dir, "price_metrics.json", "cluster", file_format="json")

@@ -7,11 +7,17 @@ from tillwise.operators.distribution import Distribution
 from tillwise.queries.customers import purchase_profile
 from tillwise.queries.folder import history_in, requests_path, visits_in
 from tillwise.schema import SEGMENT_FEATURES, VISIT_SCHEMA
-from tillwise.sources.requests import parse_requests, request_instances
+from tillwise.sources.requests import SENDS_RAW_FEATURES, parse_requests, request_instances
 from tillwise.sources.tables import read_requests
 
 VISIT_MEASURES = tuple(name for name in VISIT_SCHEMA.names if name != "visit_seq")
-PROFILE_MEASURES = (*SEGMENT_FEATURES, "total_dia_max", "incidencia_compra_sum", "compra_promo_sum", "dias_ult_promo_max")
+PROFILE_MEASURES = (
+    *SEGMENT_FEATURES,
+    "total_dia_max",
+    "incidencia_compra_sum",
+    "compra_promo_sum",
+    "dias_ult_promo_max",
+)
 RECENCY_AND_PRICE_LEVELS = (
     "dias_ult_compra_median",
     "dias_ult_promo_median",
@@ -109,6 +115,6 @@ def shelf_price_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the raw features sent for online scoring still resemble the profiles used in training."""
-    requests = read_requests(spark, requests_path(data_dir)).where("endpoint IN ('segment', 'routed')")
-    sent = request_instances(parse_requests(requests.dropDuplicates(["request_id"])))
+    requests = read_requests(spark, requests_path(data_dir)).where(SENDS_RAW_FEATURES)
+    sent = request_instances(parse_requests(requests))
     return statistics.feature_drift(sent, history_in(spark, data_dir).profiles(), SEGMENT_FEATURES)

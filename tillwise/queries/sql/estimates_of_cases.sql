@@ -8,16 +8,20 @@ WITH RECURSIVE numbered AS MATERIALIZED (
     UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (case_no, cluster_no))))
     JOIN price_features USING (cluster_no, feature)
 ), tree_nodes AS MATERIALIZED (
-    SELECT tree_id, unnest(range(len(nodes))) AS node_no, unnest(nodes, recursive := true) FROM price_trees
+    SELECT tree_id, unnest(range(len(nodes))) AS node_no, unnest(nodes) AS node FROM price_trees
 ), walk AS (
-    SELECT case_no, tree_id, 0 AS node_no FROM numbered JOIN price_trees USING (model_version, cluster_no)
+    SELECT case_no, tree_id, nodes[1] AS node FROM numbered JOIN price_trees USING (model_version, cluster_no)
     UNION ALL
-    SELECT case_no, tree_id, if(value <= threshold, left_node, right_node)
-    FROM walk JOIN tree_nodes USING (tree_id, node_no) JOIN inputs USING (case_no, feature)
+    SELECT walk.case_no, walk.tree_id, child.node
+    FROM walk
+    LEFT JOIN inputs ON inputs.case_no = walk.case_no AND inputs.feature = walk.node.feature
+    LEFT JOIN tree_nodes child ON child.tree_id = walk.tree_id
+        AND child.node_no = if(value <= walk.node.threshold, walk.node.left_node, walk.node.right_node)
+    WHERE walk.node.feature IS NOT NULL
 ), sums AS (
-    SELECT case_no, sum(leaf_value ORDER BY tree_id) AS estimate
-    FROM walk JOIN tree_nodes USING (tree_id, node_no)
-    WHERE feature IS NULL
+    SELECT case_no, sum(node.leaf_value ORDER BY tree_id) AS estimate
+    FROM walk
+    WHERE node.feature IS NULL
     GROUP BY case_no
 )
 SELECT * EXCLUDE (case_no) FROM numbered LEFT JOIN sums USING (case_no)

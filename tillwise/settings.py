@@ -22,3 +22,7 @@ SINGLE_SORT_ROWS = Threshold("spark.tillwise.singleSortRows", 2_000_000)
 
 # A lookup table with more rows than this is shuffled instead of broadcast.
 BROADCAST_ROWS = Threshold("spark.tillwise.broadcastRows", 250_000)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

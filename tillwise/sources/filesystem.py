@@ -1,4 +1,4 @@
-"""Look at locations through Hadoop's file system API, so that local, HDFS and object-store paths all work."""
+"""Handle locations through Hadoop's file system API, so that local, HDFS and object-store paths all work."""
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +11,7 @@ def child(folder: str, name: str) -> str:
 
 
 def _open(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -36,3 +36,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def is_complete(spark: SparkSession, table: str) -> bool:
     """Whether the Spark job that wrote this folder finished."""
     return exists(spark, child(table, "_SUCCESS"))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a location that is free."""
+    filesystem, target_path = _open(spark, target)
+    if filesystem.exists(target_path) or not filesystem.rename(_open(spark, source)[1], target_path):
+        raise OSError(f"Could not move {source} to {target}")

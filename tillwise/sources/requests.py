@@ -8,6 +8,10 @@ from tillwise.functions.numeric import finite
 from tillwise.functions.planning import computed_once
 from tillwise.schema import DOUBLE, INT, LONG, SEGMENT_FEATURES, struct_of
 
+ENDPOINTS = ("segment", "price", "routed")
+# Callers of the 'price' endpoint send features that are already scaled.
+SENDS_RAW_FEATURES = "endpoint IN ('segment', 'routed')"
+
 _CODES = ("id_marca", "ultima_marca_comprada", "id_marca_mode", "cluster")
 INSTANCE_SCHEMA = struct_of(id=LONG, **dict.fromkeys(SEGMENT_FEATURES, DOUBLE), **dict.fromkeys(_CODES, INT))
 

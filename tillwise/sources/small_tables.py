@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwise.functions.planning import shuffled
 from tillwise.settings import BROADCAST_ROWS
+from tillwise.sources.scratch import checkpoint
 
 MAX_SMALL_ROWS = 250_000
 
@@ -34,16 +36,13 @@ def fetch(df: DataFrame) -> list[dict]:
     return fetch_table(df).to_pylist()
 
 
-def try_broadcast(df: DataFrame) -> DataFrame | None:
-    """``df`` computed once and marked for broadcast, or None if it has too many rows for that."""
-    max_rows = BROADCAST_ROWS.of(df.sparkSession)
-    table = df.limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows:
-        return None
-    return F.broadcast(df.sparkSession.createDataFrame(table, df.schema))
+def weigh(df: DataFrame) -> tuple[DataFrame, bool]:
+    """``df`` computed once, and whether it has few enough rows to be broadcast."""
+    df = checkpoint(df)
+    return df, df.count() <= BROADCAST_ROWS.of(df.sparkSession)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast if it is small; otherwise unchanged, to be joined by shuffle."""
-    small = try_broadcast(df)
-    return df if small is None else small
+    """``df`` computed once and marked for broadcast, or for a shuffle if it has too many rows for that."""
+    df, is_small = weigh(df)
+    return F.broadcast(df) if is_small else shuffled(df)

@@ -1,12 +1,19 @@
-"""Read and write tables against declared schemas."""
+"""Read and write tables against declared schemas.
 
-from collections.abc import Iterable, Sequence
+Writing never deletes. An earlier table stays readable until its successor is complete, and is then kept under
+``_replaced`` beside it, so a failed run loses nothing and a bad one can be undone.
+"""
+
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwise.schema import FEED_SCHEMA, REQUEST_SCHEMA, VISIT_SCHEMA
-from tillwise.sources.filesystem import child
+from tillwise.sources.filesystem import child, exists, list_names, move
+
+REPLACED_FOLDER = "_replaced"
 
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}, "csv": {"header": "true"}}
 
@@ -25,7 +32,7 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> None:
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet with a declared schema. A missing column is an error instead of a column of nulls."""
     require_columns(spark.read.parquet(path), schema.names, path)
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    return spark.read.schema(schema).parquet(path).to(schema)
 
 
 def read_visits(spark: SparkSession, path: str) -> DataFrame:
@@ -37,21 +44,41 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, REQUEST_SCHEMA)
+    """The logged requests, each once. With ``endpoint`` among the keys, a filter on it reaches the scan."""
+    return read_table(spark, path, REQUEST_SCHEMA).dropDuplicates(["request_id", "endpoint"])
 
 
 def write_table(
-    df: DataFrame, folder: str, name: str, *, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    df: DataFrame, folder: str, name: str, *, file_format: str = "parquet", partition_by: str | None = None
 ) -> DataFrame:
-    """Write ``df`` as the table ``name`` in ``folder``, in place of its earlier rows, and read it back."""
+    """Write ``df`` as the table ``name`` in ``folder``, in place of an earlier one, and read it back."""
     path, options = child(folder, name), _FORMAT_OPTIONS[file_format]
-    df.write.save(path, file_format, mode="overwrite", partitionBy=list(partition_by) or None,
-                  partitionOverwriteMode="static", **options)
+    if swap_dir := _write_beside(df, folder, name, file_format, partition_by):
+        _swap_in(df.sparkSession, child(swap_dir, "new"), path, swap_dir)
     stored = df.sparkSession.read.load(path, file_format, df.schema, **options)
     return stored.selectExpr(*df.columns) if partition_by else stored
 
 
-def write_partitions(df: DataFrame, folder: str, name: str, by: str, *, file_format: str = "parquet") -> None:
+def write_partitions(df: DataFrame, folder: str, name: str, partition_by: str, *, file_format: str = "parquet") -> None:
     """Write the partitions of a table for which ``df`` has rows, and leave the others as they are."""
-    options = {"partitionOverwriteMode": "dynamic", **_FORMAT_OPTIONS[file_format]}
-    df.write.save(child(folder, name), file_format, mode="overwrite", partitionBy=by, **options)
+    if swap_dir := _write_beside(df, folder, name, file_format, partition_by):
+        written, table = child(swap_dir, "new"), child(folder, name)
+        for partition in list_names(df.sparkSession, written):
+            if partition.startswith(f"{partition_by}="):
+                _swap_in(df.sparkSession, child(written, partition), child(table, partition), swap_dir)
+
+
+def _write_beside(df: DataFrame, folder: str, name: str, file_format: str, partition_by: str | None) -> str | None:
+    """Write a table in place if that is free. Otherwise write it as ``new`` in a fresh folder, and return that."""
+    path, swap_dir = child(folder, name), None
+    if exists(df.sparkSession, path):
+        swap_dir = child(child(folder, REPLACED_FOLDER), uuid.uuid4().hex)
+        path = child(swap_dir, "new")
+    df.write.save(path, file_format, partitionBy=partition_by, **_FORMAT_OPTIONS[file_format])
+    return swap_dir
+
+
+def _swap_in(spark: SparkSession, new: str, target: str, keep_in: str) -> None:
+    if exists(spark, target):
+        move(spark, target, child(keep_in, target.rpartition("/")[2]))
+    move(spark, new, target)

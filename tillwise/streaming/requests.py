@@ -10,13 +10,11 @@ from tillwise.models.prices import PriceModels
 from tillwise.models.releases import current_models
 from tillwise.models.segments import SegmentModel
 from tillwise.schema import LONG, REQUEST_SCHEMA, STRING, TIMESTAMP, struct_of
-from tillwise.sources.requests import INSTANCE_SCHEMA, parse_requests, rejected_requests, request_instances
+from tillwise.sources.requests import ENDPOINTS, INSTANCE_SCHEMA, parse_requests, rejected_requests, request_instances
 from tillwise.sources.scratch import checkpoint
 from tillwise.sources.small_tables import small_table
 from tillwise.streaming.job import Ledger, StreamJob, add_to_totals
 
-ENDPOINTS = ("segment", "price", "routed")
-
 _RECORD = ("request_id", "instance_no", "id")
 
 
