@@ -51,7 +51,7 @@ def test_only_a_finished_release_is_used_and_it_scores_as_it_did_in_training(spa
     def stop(*_):
         raise Stopped
 
-    trained = training.train_workflow(spark, visits_path, *folders, segments=2, boosting=QUICK)
+    trained = training.train_workflow(spark, visits_path, *folders, segments=2, boosting=QUICK).prices.predictions()
     monkeypatch.setattr(Release, "publish", stop)
     with pytest.raises(Stopped):
         training.train_workflow(spark, visits_path, *folders, segments=1, boosting=QUICK)

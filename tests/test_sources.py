@@ -61,7 +61,7 @@ def test_damaged_lines_are_set_aside_with_their_position(spark):
 
 
 def test_lines_of_split_csv_files_are_numbered_in_file_order(spark, tmp_path):
-    files = {"a.csv": [f"a{number}" for number in range(200)], "b.csv": ["b0\r", "", "b2"]}
+    files = {"a.csv": [HEADER, *(f"a{number}" for number in range(200))], "b.csv": [HEADER, "b0\r", "", "b2"]}
     for name, texts in files.items():
         (tmp_path / name).write_bytes("\n".join(texts).encode())
     session = spark.newSession()
@@ -71,6 +71,18 @@ def test_lines_of_split_csv_files_are_numbered_in_file_order(spark, tmp_path):
     assert lines == [(line_id, *pair) for line_id, pair in enumerate(numbered, start=1)]
 
 
+def test_csv_columns_are_matched_by_header(spark, tmp_path):
+    header = ",".join(["", *reversed(CSV_SCHEMA.names)])
+    indexed_line, short_line = ",".join(map(str, range(25))), line()
+    (tmp_path / "a.csv").write_text("\r\n".join([header, indexed_line, short_line]))
+    visits, rejected = parse_visit_lines(read_visit_lines(spark, str(tmp_path)))
+    assert (tuples(visits), tuples(rejected, "line_no")) == ([(2, *range(24, 0, -1))], [(3,)])
+
+    (tmp_path / "b.csv").write_text(HEADER.replace("edad", "age"))
+    with pytest.raises(MissingColumnError, match="b.csv: edad"):
+        read_visit_lines(spark, str(tmp_path))
+
+
 def requests(spark, bodies):
     rows = [(number, NEW_YEAR, "segment", body) for number, body in enumerate(bodies)]
     return parse_requests(small_table(spark, rows, REQUEST_SCHEMA))

@@ -1,5 +1,6 @@
 """Apply deliveries of new, late and corrected visits. Each delivery is the whole visit as it should stand."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -7,6 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.planning import shuffled
 from tillwise.operators.heavy_cards import visits_of
 from tillwise.sources.scratch import stage
 from tillwise.sources.small_tables import broadcast_if_small
@@ -30,12 +32,17 @@ class FeedChanges:
     changes: DataFrame
 
     @classmethod
-    def of(cls, stored: DataFrame, feed: DataFrame) -> Self:
-        """Keep the deliveries that are newer than what is stored, so that order and repeats do not matter."""
+    def of(cls, stored: DataFrame, feed: DataFrame, recall: Sequence[str] = ("id",)) -> Self:
+        """Keep the deliveries that are newer than what is stored, so that order and repeats do not matter.
+
+        Only the ``recall`` columns of the stored visits are read.
+        """
         delivered = broadcast_if_small(feed.select("visit_seq").distinct())
-        previous = stored.join(delivered, "visit_seq", "left_semi").selectExpr("visit_seq", "struct(*) AS previous")
+        previous = stored.join(delivered, "visit_seq", "left_semi").select(
+            "visit_seq", F.struct("received_at", "delivery_id", *recall).alias("previous")
+        )
         is_newer = "(received_at, delivery_id) > (previous.received_at, previous.delivery_id)"
-        changes = latest_deliveries(feed).join(previous, "visit_seq", "left")
+        changes = latest_deliveries(feed).join(shuffled(previous), "visit_seq", "left")
         return cls(stored, stage(changes.where(f"previous.delivery_id IS NULL OR {is_newer}")))
 
     @property

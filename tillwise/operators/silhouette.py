@@ -68,11 +68,9 @@ def segment_silhouette(segmented: DataFrame, features: Sequence[str], seed: int
     """The mean Euclidean score of each segment, and of all customers under ``ALL_SEGMENTS``."""
     points = checkpoint(segmented.selectExpr("id", "array(cluster) AS segments", *features))
     scores = euclidean_silhouettes(points, features, [_CORESET_POINTS // 2], seed)
-    return (
-        scores.rollup("cluster")
-        .agg(F.expr("count(*) AS n_customers"), F.expr("avg(score) AS silhouette"))
-        .fillna(ALL_SEGMENTS, ["cluster"])
-    )
+    sums = checkpoint(scores.groupBy("cluster").agg(F.expr("count(*) AS n"), F.expr("sum(score) AS total")))
+    overall = sums.selectExpr(str(ALL_SEGMENTS), "coalesce(sum(n), 0)", "sum(total) / sum(n)")
+    return sums.selectExpr("cluster", "n AS n_customers", "total / n AS silhouette").union(overall)
 
 
 def coreset_size_per_segment(segments: int) -> int:

@@ -11,7 +11,7 @@ from tillwise.sources.tables import require_columns
 VALIDITY_RULES = {
     "id": "id IS NOT NULL",
     "dia_visita": "dia_visita IS NOT NULL",
-    "incidencia_compra": "incidencia_compra IN (0, 1)",
+    "incidencia_compra": "incidencia_compra BETWEEN 0 AND 1",
     "id_marca": f"id_marca BETWEEN {NO_BRAND} AND {max(BRANDS)}",
     "cantidad": "cantidad >= 0",
 }
@@ -41,8 +41,9 @@ def valid_visits(visits: DataFrame) -> DataFrame:
 
 
 def invalid_visits(visits: DataFrame) -> DataFrame:
-    """The other visits, whole, with their ``failed_column``."""
-    return check_visits(visits).where("failed_column IS NOT NULL")
+    """The other visits, whole, with their ``failed_column``. Parquet statistics let clean files be skipped."""
+    fails_a_rule = " OR ".join(f"{name} IS NULL OR NOT ({rule})" for name, rule in VALIDITY_RULES.items())
+    return check_visits(visits).where(fails_a_rule)
 
 
 def priced_visits(visits: DataFrame) -> DataFrame:

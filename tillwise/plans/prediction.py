@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.concurrency import side_by_side
 from tillwise.models.prices import FeatureRoles, PriceModels
 from tillwise.models.releases import current_models
+from tillwise.models.segments import SegmentModel
 from tillwise.operators.boosting import BoostingSettings
 from tillwise.operators.kmeans import KMeansSettings
 from tillwise.operators.modelling import ModellingData
@@ -18,6 +19,8 @@ from tillwise.plans.training import train_workflow
 from tillwise.sources.filesystem import child
 from tillwise.sources.tables import read_visits, write_table
 
+PREDICTIONS = "predictions"
+
 
 class Publication(NamedTuple):
     location: str
@@ -39,7 +42,7 @@ def predict_workflow(
     visits_path: str,
     model_dir: str,
     output_dir: str,
-    output_name: str = "predictions",
+    output_name: str = PREDICTIONS,
     version: int | None = None,
     every_model: bool = False,
 ) -> Publication:
@@ -48,11 +51,10 @@ def predict_workflow(
     Each visit is priced by its own segment's model, or with ``every_model`` by all of them.
     """
     predict = predict_with_every_model if every_model else predict_prices
-    location = child(output_dir, output_name)
     with side_by_side(spark) as start:
         start(lambda: quarantine_visits(read_visits(spark, visits_path), output_dir))
         predictions = predict(*open_for_pricing(spark, visits_path, model_dir, version))
-        return Publication(location, write_table(predictions, output_dir, output_name))
+        return _publish(predictions, output_dir, output_name)
 
 
 def retrain_and_publish(
@@ -66,5 +68,11 @@ def retrain_and_publish(
     boosting: BoostingSettings = BoostingSettings(),
 ) -> Publication:
     """Train a release, then publish prices for the same visits from the models as they were stored."""
-    train_workflow(spark, visits_path, model_dir, output_dir, roles, segments, kmeans, boosting)
-    return predict_workflow(spark, visits_path, model_dir, output_dir)
+    trained = train_workflow(spark, visits_path, model_dir, output_dir, roles, segments, kmeans, boosting)
+    segmented = SegmentModel.load(spark, trained.folder).assign(trained.profiles)
+    predictions = predict_prices(ModellingData.of(trained.history, segmented), PriceModels.load(spark, trained.folder))
+    return _publish(predictions, output_dir, PREDICTIONS)
+
+
+def _publish(predictions: DataFrame, output_dir: str, output_name: str) -> Publication:
+    return Publication(child(output_dir, output_name), write_table(predictions, output_dir, output_name))

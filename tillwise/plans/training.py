@@ -1,6 +1,7 @@
 """Train price models, alone or together with the segments they belong to."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,15 @@ from tillwise.sources.small_tables import small_table
 from tillwise.sources.tables import read_visits, write_partitions, write_table
 
 
+class TrainedRelease(NamedTuple):
+    """Where a workflow's models were published, and what they were trained on."""
+
+    folder: str
+    history: VisitHistory
+    profiles: DataFrame
+    prices: PriceTraining
+
+
 def train_price_models(
     spark: SparkSession,
     visits_path: str,
@@ -57,10 +67,10 @@ def train_workflow(
     segments: int = SEGMENT_COUNT,
     kmeans: KMeansSettings = KMeansSettings(),
     boosting: BoostingSettings = BoostingSettings(),
-) -> DataFrame:
+) -> TrainedRelease:
     """Train segments and price models on raw visits, and publish them as one release under ``model_dir``.
 
-    The tables on the way go to ``output_dir``. Returns what ``train_price_models`` does.
+    The tables on the way go to ``output_dir``.
     """
     visits, run, release = read_visits(spark, visits_path), Run(visits_path), new_release(spark, model_dir)
     with side_by_side(spark) as start:
@@ -79,7 +89,7 @@ def train_workflow(
         start(write_table, training.held_out_rows(), output_dir, "held_out", partition_by="cluster")
         _save_price_models(spark, training, release.folder, run, release.version)
     release.publish(run.record(spark))
-    return training.predictions()
+    return TrainedRelease(release.folder, history, profiles, training)
 
 
 def purchase_study(

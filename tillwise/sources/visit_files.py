@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillwise.functions.numeric import array
 from tillwise.functions.planning import computed_once
 from tillwise.operators.running import running_totals
 from tillwise.schema import DOUBLE, LINE_SCHEMA, VISIT_SCHEMA
 from tillwise.sources.scratch import stage
-from tillwise.sources.tables import read_table
+from tillwise.sources.small_tables import broadcast_if_small
+from tillwise.sources.tables import MissingColumnError, read_table
 
 CSV_SCHEMA = StructType([field for field in VISIT_SCHEMA if field.name != "visit_seq"])
 
@@ -17,10 +19,13 @@ _MISSING = "NA|NaN|null"
 
 
 def read_visit_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Numbered lines from CSV files, or from a ``*.parquet`` table that already holds such lines."""
+    """Numbered lines from CSV files, or from a ``*.parquet`` table that already holds such lines.
+
+    A file's header may list the columns in any order and name others too; lines come in ``CSV_SCHEMA`` order.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return read_table(spark, path, LINE_SCHEMA)
-    return _number_lines(spark.read.text(path, lineSep="\n"))
+    return _in_declared_order(_number_lines(spark.read.text(path, lineSep="\n")))
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
@@ -40,7 +45,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
         "n_running - n - first_position AS id_offset",
         "sum(n) OVER (PARTITION BY file_name ORDER BY split_start) - n - first_position AS line_offset",
     )
-    return lines.join(offsets, split).selectExpr(
+    return lines.join(broadcast_if_small(offsets), split).selectExpr(
         "position + id_offset + 1 AS line_id",
         "file_name",
         "int(position + line_offset + 1) AS line_no",
@@ -48,6 +53,29 @@ def _number_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def _in_declared_order(lines: DataFrame) -> DataFrame:
+    """Arrange each line's fields by its file's header. A line of another length is marked as not fitting."""
+    names = F.split(F.regexp_replace("line_text", r'[\s"\ufeff]', ""), ",")
+    positions = f"transform({array(map(repr, CSV_SCHEMA.names))}, name -> int(array_position(names, name)))"
+    headers = broadcast_if_small(
+        lines.where("line_no = 1").select("file_name", names.alias("names")).withColumn("positions", F.expr(positions))
+    )
+    if faulty := headers.where("array_contains(positions, 0)").first():
+        missing = ", ".join(name for name in CSV_SCHEMA.names if name not in faulty.names)
+        raise MissingColumnError(f"Required columns are missing from {faulty.file_name}: {missing}")
+    arranged = f"""
+        CASE WHEN size(fields) = size(names) THEN array_join(transform(positions, at -> fields[at - 1]), ',')
+             WHEN size(fields) = {len(CSV_SCHEMA)} THEN concat(line_text, ' [does not fit the header]')
+             ELSE line_text END
+    """
+    return (
+        lines.join(headers, "file_name")
+        .withColumn("fields", F.split("line_text", ","))
+        .withColumn("line_text", F.expr(arranged))
+        .select(*LINE_SCHEMA.names)
+    )
+
+
 def _field_pattern(field: StructField) -> str:
     fraction = "[0-9]" if field.dataType == DOUBLE else "0"
     value = rf"(?:-?[0-9]++(?:\.{fraction}++)?|{_MISSING}|)"

@@ -10,7 +10,7 @@ from tillwise.operators.feed import FeedChanges
 from tillwise.operators.modelling import VISIT_COLUMNS, ModellingData
 from tillwise.operators.pricing import examples, squared_error
 from tillwise.operators.visits import IS_BRAND_SALE, priced_visits
-from tillwise.schema import DOUBLE, FEED_SCHEMA, INT, LONG, struct_of
+from tillwise.schema import DOUBLE, FEED_SCHEMA, INT, LONG, VISIT_SCHEMA, struct_of
 from tillwise.sources.scratch import checkpoint
 from tillwise.streaming.job import Ledger, StreamJob, add_to_totals
 
@@ -30,7 +30,7 @@ class BrandDemand(StreamJob):
         self._winners = self.keyed_table("latest_deliveries", FEED_SCHEMA, "visit_seq")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        feed = FeedChanges.of(self._winners.read(before=batch_no), batch)
+        feed = FeedChanges.of(self._winners.read(before=batch_no), batch, recall=VISIT_SCHEMA.names)
         with side_by_side(self.spark) as start:
             start(self._winners.upsert, feed.incoming, batch_no)
             amounts = self._sales(feed.incoming, sign=1).union(self._sales(feed.replaced, sign=-1))
