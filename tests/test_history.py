@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.datasets import frame, visit
 from tests.helpers import assert_same_rows, tuples
+from tillwise.operators import heavy_cards
 from tillwise.operators.audit import audit_customers
 from tillwise.operators.heavy_cards import HeavyCards
 from tillwise.operators.history import VisitHistory
@@ -106,6 +107,15 @@ def test_only_cards_over_the_threshold_are_heavy(scaled_out):
     assert HeavyCards.find(small_table(scaled_out, zip(cards), "id bigint")).ids == (5,)
 
 
+def test_heavy_cards_too_many_to_list_are_looked_up(spark, scaled_out, monkeypatch):
+    monkeypatch.setattr(heavy_cards, "MAX_LISTED_CARDS", 1)
+    rows = [visit(number, card=number // 70, day=number % 9, brand=number % 3, units=1) for number in range(150)]
+    history = VisitHistory(frame(scaled_out, rows))
+    assert tuples(history.cards.table, "id") == [(0,), (1,)]
+    assert_same_rows(history.profiles(), VisitHistory(frame(spark, rows)).profiles())
+    assert history.cards.join(history.visits, scaled_out.range(3)).count() == 150
+
+
 def test_profiles_that_differ_only_by_floating_point_error_are_one(spark):
     rows = [(1, 0.1 + 0.2), (2, 0.3), (3, 0.300001), (4, None), (5, None), (6, 0.0), (7, -0.0)]
     distinct = distinct_profiles(small_table(spark, rows, "id bigint, spend double"))

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
@@ -42,12 +43,16 @@ def _roles(text: str) -> FeatureRoles:
     return {int(segment): roles for segment, roles in json.loads(text).items()}
 
 
-def _kmeans(text: str) -> KMeansSettings:
-    return KMeansSettings(**json.loads(text))
+def _settings(kind: type) -> dict:
+    expected = f"a JSON object with some of: {', '.join(field.name for field in fields(kind))}"
 
+    def parse(text: str):
+        try:
+            return kind(**json.loads(text))
+        except (TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(f"expected {expected}") from error
 
-def _boosting(text: str) -> BoostingSettings:
-    return BoostingSettings(**json.loads(text))
+    return {"type": parse, "help": expected}
 
 
 # How to read the parameters that are not plain text.
@@ -59,8 +64,8 @@ _OPTIONS = {
     "challenger": {"type": int, "help": "version that may replace it"},
     "every_model": {"action": "store_true", "help": "score each visit with every segment's model"},
     "roles": {"type": _roles, "help": """'standard', or JSON such as {"0": {"id_marca": "cat", "edad": "impute"}}"""},
-    "kmeans": {"type": _kmeans, "help": 'JSON such as {"seed": 7}'},
-    "boosting": {"type": _boosting, "help": 'JSON such as {"trees": 100}'},
+    "kmeans": _settings(KMeansSettings),
+    "boosting": _settings(BoostingSettings),
 }
 
 

@@ -9,40 +9,39 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.planning import shuffled
 from tillwise.settings import HEAVY_CARD_VISITS, shuffle_partitions
-from tillwise.sources.small_tables import weigh
+from tillwise.sources.small_tables import broadcast_if_small, weigh
 
-# Bounds the list that is written into plans. A card left off it holds under 1/10,000 of the visits and is
-# processed, just as exactly, like any ordinary card.
-MAX_HEAVY_CARDS = 10_000
+# Up to this many heavy cards are written into plans as a list. More are looked up by a join.
+MAX_LISTED_CARDS = 1000
 
 _LANES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class HeavyCards:
-    """The ids whose visits must never be shuffled by ``id`` alone."""
+    """The cards whose visits must never be brought together: a short list of ``ids``, or else a ``table``."""
 
     ids: tuple[int, ...] = ()
+    table: DataFrame | None = None
 
     @classmethod
     def find(cls, visits: DataFrame) -> Self:
-        """Count visits per card in one pass over the ``id`` column."""
+        """Count visits per card in a pass over the ``id`` column."""
         counts = visits.where("id IS NOT NULL").groupBy("id").count()
         heavy = counts.where(f"count > {HEAVY_CARD_VISITS.of(visits.sparkSession)}")
-        return cls(tuple(sorted(row.id for row in heavy.orderBy(F.desc("count"), "id").take(MAX_HEAVY_CARDS))))
+        listed = heavy.orderBy("id").take(MAX_LISTED_CARDS + 1)
+        if len(listed) <= MAX_LISTED_CARDS:
+            return cls(ids=tuple(row.id for row in listed))
+        return cls(table=broadcast_if_small(heavy.selectExpr("id", "true AS is_heavy")))
 
     def __bool__(self) -> bool:
-        return bool(self.ids)
-
-    @property
-    def _is_heavy(self) -> str:
-        return f"id IN ({', '.join(f'{card}L' for card in self.ids)})" if self else "false"
+        return bool(self.ids) or self.table is not None
 
     def ordinary(self, visits: DataFrame) -> DataFrame:
-        return visits.where(f"NOT {self._is_heavy}")
+        return self._flagged(visits).where("NOT is_heavy").selectExpr(*visits.columns) if self else visits
 
     def heavy(self, visits: DataFrame) -> DataFrame:
-        return visits.where(self._is_heavy)
+        return self._flagged(visits).where("is_heavy").selectExpr(*visits.columns)
 
     def join(self, visits: DataFrame, lookup: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
         """Inner-join visits to ``lookup`` on ``id`` and the ``also_on`` columns, in which null matches null.
@@ -52,10 +51,10 @@ class HeavyCards:
         keys = list(also_on)
         if self:
             lanes = _LANES_PER_PARTITION * shuffle_partitions(visits.sparkSession)
-            own_lane = f"if({self._is_heavy}, pmod(hash(visit_seq), {lanes}), 0)"
-            every_lane = f"explode(sequence(0, if({self._is_heavy}, {lanes - 1}, 0)))"
-            visits = visits.selectExpr("*", f"{own_lane} AS lane")
-            lookup = lookup.selectExpr("*", f"{every_lane} AS lane")
+            own_lane = f"if(is_heavy, pmod(hash(visit_seq), {lanes}), 0) AS lane"
+            every_lane = f"explode(sequence(0, if(is_heavy, {lanes - 1}, 0))) AS lane"
+            visits = self._flagged(visits).selectExpr("* EXCEPT (is_heavy)", own_lane)
+            lookup = self._flagged(lookup).selectExpr("* EXCEPT (is_heavy)", every_lane)
             keys.append("lane")
         renamed = {key: f"lookup_{key}" for key in ["id", *keys]}
         matches = " AND ".join(["id = lookup_id", *(f"{key} <=> lookup_{key}" for key in keys)])
@@ -69,6 +68,12 @@ class HeavyCards:
             return heavy_visits.join(F.broadcast(days), ["id", "dia_visita"])
         return self.join(heavy_visits, days, also_on=["dia_visita"])
 
+    def _flagged(self, rows: DataFrame) -> DataFrame:
+        if self.table is not None:
+            return rows.join(self.table, "id", "left").fillna(False, ["is_heavy"])
+        is_listed = f"id IN ({', '.join(f'{card}L' for card in self.ids)})" if self.ids else "false"
+        return rows.selectExpr("*", f"{is_listed} AS is_heavy")
+
 
 def visits_of(visits: DataFrame, customers: DataFrame) -> DataFrame:
     """The visits of the given customers, who have one row per ``id``, with those customers' columns."""

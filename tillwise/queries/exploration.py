@@ -51,7 +51,7 @@ def approx_visit_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same summary of the segmentation features, to choose how each should be scaled."""
+    """Count, mean, deviation, extremes and quartiles of the segmentation features, to choose their scaling."""
     return Distribution.of(purchase_profile(spark, data_dir), SEGMENT_FEATURES).describe()
 
 

@@ -6,9 +6,10 @@ from tillwise.models.segments import SegmentModel
 from tillwise.operators import maps, modelling, segment_count, segments, silhouette
 from tillwise.operators.modelling import ModellingData
 from tillwise.plans import segmentation
+from tillwise.queries.customers import purchase_profile
 from tillwise.queries.folder import visits_path
 from tillwise.queries.preprocessing import scale_purchase_profiles
-from tillwise.sources.scratch import scratch_folder
+from tillwise.sources.scratch import checkpoint, scratch_folder
 
 LAST_DAY_OF_FIRST_YEAR = 364
 
@@ -41,6 +42,13 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_summary(model.label(history.profiles()), model.features)
 
 
+def purchase_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean of each feature in three segments newly fitted to the purchase profiles, to name them by."""
+    profiles = checkpoint(purchase_profile(spark, data_dir))
+    model = segments.fit_segment_model(profiles)
+    return segments.segment_summary(model.label(profiles), model.features)
+
+
 def segment_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's most common gender, marital status, education, occupation and preferred brand."""
     return segments.segment_modes(_modelling_data(spark, data_dir).customers)

@@ -57,9 +57,8 @@ def _in_declared_order(lines: DataFrame) -> DataFrame:
     """Arrange each line's fields by its file's header. A line of another length is marked as not fitting."""
     names = F.split(F.regexp_replace("line_text", r'[\s"\ufeff]', ""), ",")
     positions = f"transform({array(map(repr, CSV_SCHEMA.names))}, name -> int(array_position(names, name)))"
-    headers = broadcast_if_small(
-        lines.where("line_no = 1").select("file_name", names.alias("names")).withColumn("positions", F.expr(positions))
-    )
+    headers = lines.where("line_no = 1").select("file_name", names.alias("names"))
+    headers = headers.withColumn("positions", F.expr(positions))
     if faulty := headers.where("array_contains(positions, 0)").first():
         missing = ", ".join(name for name in CSV_SCHEMA.names if name not in faulty.names)
         raise MissingColumnError(f"Required columns are missing from {faulty.file_name}: {missing}")
@@ -69,7 +68,7 @@ def _in_declared_order(lines: DataFrame) -> DataFrame:
              ELSE line_text END
     """
     return (
-        lines.join(headers, "file_name")
+        lines.join(broadcast_if_small(headers), "file_name")
         .withColumn("fields", F.split("line_text", ","))
         .withColumn("line_text", F.expr(arranged))
         .select(*LINE_SCHEMA.names)
