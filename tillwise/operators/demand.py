@@ -7,6 +7,7 @@ from tillwise.operators.brands import with_unit_cost
 from tillwise.operators.modelling import ModellingData
 from tillwise.operators.running import running_totals
 from tillwise.operators.visits import IS_BRAND_SALE
+from tillwise.sources.scratch import checkpoint
 
 MARKET = ["cluster", "id_marca"]
 
@@ -18,7 +19,7 @@ def demand_ladder(data: ModellingData) -> DataFrame:
     """
     sales = data.where(IS_BRAND_SALE).table()
     steps = sales.groupBy(*MARKET, "precio_compra").agg(F.expr("sum(cantidad) AS cantidad"), F.expr("1L AS step"))
-    return running_totals(steps, MARKET, ["precio_compra"], ["step", "cantidad"]).selectExpr(
+    return running_totals(checkpoint(steps), MARKET, ["precio_compra"], ["step", "cantidad"]).selectExpr(
         *MARKET,
         "int(step_running) AS step_no",
         "precio_compra",

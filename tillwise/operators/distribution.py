@@ -11,15 +11,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import TOLERANCE, array, finite, name_at
+from tillwise.operators.density import kernel_density
 from tillwise.operators.running import quantile, running_totals
+from tillwise.sources.scratch import checkpoint
 from tillwise.sources.small_tables import broadcast_if_small, small_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 WHISKER_IQRS = 1.5
 DENSITY_POINTS = 200
 
-# This many bandwidths away, the Gaussian kernel is exactly 0 in double precision.
-_KERNEL_REACH = 39
+# 'low' or 'high' for a ``value`` beyond its fences, otherwise null.
+OUTLIER_SIDE = (
+    f"CASE WHEN value < low_fence - {TOLERANCE} THEN 'low' WHEN value > high_fence + {TOLERANCE} THEN 'high' END"
+)
+
+# Deviations are taken from the group's mean first. Raw power sums would cancel for values such as card numbers.
+_DEVIATION = "(value - try_divide(mass_total, present_total))"
+_MOMENTS = (
+    "sum(present) AS n",
+    "sum(n - present) AS n_missing",
+    "try_divide(sum(mass), sum(present)) AS mean",
+    f"if(sum(present) > 1, sqrt(sum(n * pow({_DEVIATION}, 2)) / (sum(present) - 1)), NULL) AS std",
+    *(f"try_divide(sum(n * pow({_DEVIATION}, {power})), sum(present)) AS m{power}" for power in (2, 3, 4)),
+    "min(value) AS min_value",
+    "max(value) AS max_value",
+)
 
 
 def value_counts(
@@ -42,43 +58,40 @@ def value_counts(
 
 
 class Distribution:
-    """The distribution of a value within each group, given as rows of ``(*keys, value, n)``."""
+    """The distribution of a value within each group, given as rows of ``(*keys, value, n)``.
+
+    The counts are computed once. Missing values are skipped, and statistics that are not selected afterwards
+    cost nothing.
+    """
 
     def __init__(self, counts: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self._columns = counts.columns
-        measures = ["if(value IS NULL, 0L, n) AS present", "coalesce(value * n, 0D) AS mass"]
-        self._ranked = running_totals(counts.selectExpr("*", *measures), keys, ["value"], ["present", "mass"])
+        counts = checkpoint(counts)
+        self.counts = counts.where("value IS NOT NULL")
+        self._measured = counts.selectExpr("*", "if(value IS NULL, 0L, n) AS present", "nvl(value * n, 0D) AS mass")
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str], *, by: Sequence[str] = (), weight: str = "1L") -> Self:
         """One distribution per ``by`` group and ``column_name``."""
         return cls(value_counts(rows, columns, by=by, weight=weight), [*by, "column_name"])
 
-    @property
-    def counts(self) -> DataFrame:
-        """The given counts, without those of missing values."""
-        return self._ranked.select(*self._columns).where("value IS NOT NULL")
+    def moments(self) -> DataFrame:
+        """Per group: counts, mean, sample deviation ``std``, central moments ``m2`` to ``m4``, and extremes."""
+        totals = self._measured.groupBy(*self.keys).agg(
+            F.expr("sum(present) AS present_total"), F.expr("sum(mass) AS mass_total")
+        )
+        centred = self._measured.join(broadcast_if_small(totals), self.keys)
+        return centred.groupBy(*self.keys).agg(*map(F.expr, _MOMENTS))
 
     def summary(self, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
-        """One row of statistics per group. Only those that are selected afterwards are computed.
-
-        ``m2`` to ``m4`` are central moments, ``std`` is the sample standard deviation and ``mode`` is the
-        most frequent value, the smallest on ties. Missing values are skipped.
-        """
-        deviation = "(value - try_divide(mass_total, present_total))"
+        """The ``moments``, named quantiles, and as ``mode`` the most frequent value, the smallest on ties."""
         statistics = [
-            "sum(present) AS n",
-            "sum(n - present) AS n_missing",
-            "try_divide(sum(mass), sum(present)) AS mean",
-            f"if(sum(present) > 1, sqrt(sum(n * pow({deviation}, 2)) / (sum(present) - 1)), NULL) AS std",
-            *(f"try_divide(sum(n * pow({deviation}, {power})), sum(present)) AS m{power}" for power in (2, 3, 4)),
-            "min(value) AS min_value",
+            *_MOMENTS,
             *(f"{quantile('value', 'present', level)} AS {name}" for name, level in quantiles.items()),
-            "max(value) AS max_value",
             "min_by(value, struct(-present, value)) AS mode",
         ]
-        return self._ranked.groupBy(*self.keys).agg(*map(F.expr, statistics))
+        ranked = running_totals(self._measured, self.keys, ["value"], ["present", "mass"])
+        return ranked.groupBy(*self.keys).agg(*map(F.expr, statistics))
 
     def describe(self) -> DataFrame:
         """Count, mean, sample standard deviation, extremes and quartiles."""
@@ -93,8 +106,8 @@ class Distribution:
 
     def box(self) -> DataFrame:
         """Quartiles, whiskers at the last values within the fences, and the number of values beyond them."""
-        values = self._ranked.select(*self.keys, "value", "present")
-        sided = values.join(broadcast_if_small(self.fences()), self.keys).selectExpr("*", f"{OUTLIER_SIDE} AS side")
+        fenced = self._measured.join(broadcast_if_small(self.fences()), self.keys)
+        sided = fenced.selectExpr("*", f"{OUTLIER_SIDE} AS side")
         return sided.groupBy(*self.keys).agg(
             F.expr("sum(present) AS n"),
             *(F.expr(f"max({name}) AS {name}") for name in QUARTILES),
@@ -137,12 +150,12 @@ class Distribution:
         )
 
     def density(self, points: int = DENSITY_POINTS) -> DataFrame:
-        """The exact Gaussian kernel density, with Scott's bandwidth, on an even grid over each group's range.
+        """The Gaussian kernel density, with Scott's bandwidth, on an even grid over each group's range.
 
         Groups with fewer than two different values give no rows.
         """
         grids = (
-            self.summary({})
+            self.moments()
             .where(f"n >= 2 AND max_value - min_value >= {TOLERANCE}")
             .selectExpr(
                 *self.keys,
@@ -152,26 +165,4 @@ class Distribution:
                 "std * pow(n, -0.2D) AS bandwidth",
             )
         )
-        grids = broadcast_if_small(grids)
-        last = points - 1
-        x = f"(origin + point_no / {last} * spread)"
-        first_reached = f"greatest(floor((value - {_KERNEL_REACH} * bandwidth - origin) / spread * {last}), 0)"
-        last_reached = f"least(ceil((value + {_KERNEL_REACH} * bandwidth - origin) / spread * {last}), {last})"
-        kernel_sums = (
-            self.counts.join(grids, self.keys)
-            .selectExpr("*", f"explode(sequence(int({first_reached}), int({last_reached}))) AS point_no")
-            .groupBy(*self.keys, "point_no")
-            .agg(F.expr(f"sum(n * exp(-pow(({x} - value) / bandwidth, 2) / 2)) AS kernel_sum"))
-        )
-        density = "coalesce(kernel_sum, 0D) / (n_values * bandwidth * sqrt(2 * pi()))"
-        return (
-            grids.selectExpr("*", f"explode(sequence(0, {last})) AS point_no")
-            .join(kernel_sums, [*self.keys, "point_no"], "left")
-            .selectExpr(*self.keys, "point_no", f"{x} AS x", f"{density} AS density")
-        )
-
-
-# 'low' or 'high' for a ``value`` beyond its ``fences``, otherwise null.
-OUTLIER_SIDE = (
-    f"CASE WHEN value < low_fence - {TOLERANCE} THEN 'low' WHEN value > high_fence + {TOLERANCE} THEN 'high' END"
-)
+        return kernel_density(self.counts, broadcast_if_small(grids), self.keys, points)

@@ -15,11 +15,10 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<measure>_running``, the sum up to and including the row, and ``<measure>_total`` for its group.
 
-    ``rows`` is computed once, so the result is cheap to read several times. A small table is sorted group
-    by group. A large one is cut into range slices that are summed separately and then offset by the slices
-    before them, so no task sorts a whole group. Keys and measures must not be null.
+    A small table is sorted group by group. A large one is cut into range slices that are summed separately and
+    then offset by the slices before them, so no task sorts a whole group. Keys and measures must not be null.
+    ``rows`` is read several times, so checkpoint it first.
     """
-    rows = checkpoint(rows)
     if rows.count() <= SINGLE_SORT_ROWS.of(rows.sparkSession):
         return rows.selectExpr(
             "*",

@@ -8,7 +8,7 @@ from tillwise.functions.numeric import array
 from tillwise.functions.planning import computed_once
 from tillwise.operators.running import running_totals
 from tillwise.schema import DOUBLE, LINE_SCHEMA, VISIT_SCHEMA
-from tillwise.sources.scratch import stage
+from tillwise.sources.scratch import checkpoint, stage
 from tillwise.sources.small_tables import broadcast_if_small
 from tillwise.sources.tables import MissingColumnError, read_table
 
@@ -40,7 +40,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
     )
     split = ["file_name", "split_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("position").alias("first_position"))
-    offsets = running_totals(sizes, keys=[], order=split, measures=["n"]).selectExpr(
+    offsets = running_totals(checkpoint(sizes), keys=[], order=split, measures=["n"]).selectExpr(
         *split,
         "n_running - n - first_position AS id_offset",
         "sum(n) OVER (PARTITION BY file_name ORDER BY split_start) - n - first_position AS line_offset",
