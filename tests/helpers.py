@@ -30,6 +30,12 @@ QUERIES = {
 }
 
 
+def selected_cases(request) -> list[dict]:
+    """The parameters of the requesting module's parametrised tests that this session will run."""
+    items = (item for item in request.session.items if item.module is request.module)
+    return [item.callspec.params for item in items if hasattr(item, "callspec")]
+
+
 def run_query(name, spark, data_dir) -> pa.Table:
     return QUERIES[name](spark, data_dir).toArrow()
 

@@ -5,10 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.datasets import read_table
-from tests.helpers import assert_same_rows, run_definition
+from tests.datasets import NEW_YEAR, read_table, write_rows
+from tests.helpers import assert_same_rows, run_definition, selected_cases, tuples
 from tillwise.plans.prediction import open_for_pricing
 from tillwise.queries.folder import visits_path
+from tillwise.schema import REQUEST_SCHEMA
 from tillwise.sources.scratch import checkpoint
 from tillwise.streaming.feed import BrandDemand, PriceError
 from tillwise.streaming.requests import PriceScoring, RequestTraffic, RoutedScoring, SegmentScoring
@@ -62,7 +63,7 @@ def run_with_a_crash(name, spark, data_dir, folder):
 
 @pytest.fixture(scope="module")
 def outcomes(request, pool, spark, medium_dir, tmp_path_factory):
-    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in selected_cases(request)]
     return {
         name: pool.submit(run_with_a_crash, name, spark, medium_dir, tmp_path_factory.mktemp(name)) for name in names
     }
@@ -71,3 +72,16 @@ def outcomes(request, pool, spark, medium_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_resumes_to_the_batch_result(outcomes, medium_dir, name):
     assert_same_rows(outcomes[name].result(), run_definition(name, medium_dir))
+
+
+def test_invalid_visits_and_unusable_bodies_are_quarantined(spark, small_dir, tmp_path):
+    VisitEnrichment(spark, str(tmp_path / "visits")).catch_up(visits_path(small_dir))
+    invalid = run_definition("validate_visits", small_dir).select(["visit_seq", "failed_column"]).drop_null()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/visits/invalid_visits").select(*invalid.column_names), invalid)
+
+    # A made-up request whose body is cut off, logged twice.
+    cut_off = {"request_id": 1, "received_at": NEW_YEAR, "endpoint": "segment", "request_body": '{"instances": [{'}
+    inbox = write_rows(tmp_path / "inbox.parquet", [cut_off] * 2, REQUEST_SCHEMA)
+    assert SegmentScoring(spark, small_dir, str(tmp_path / "requests")).catch_up(inbox).isEmpty()
+    rejected = spark.read.parquet(f"{tmp_path}/requests/rejected_requests")
+    assert tuples(rejected, "request_body") == [(cut_off["request_body"],)]

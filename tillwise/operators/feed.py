@@ -25,7 +25,7 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeedChanges:
-    """What a feed changes in stored visits, which have its columns: null ones if they were never delivered."""
+    """What a feed changes in stored visits. Those have a ``delivery_id`` too, null if never delivered."""
 
     stored: DataFrame
     # The winning deliveries, each with the stored row it replaces, if any, as the struct ``previous``.

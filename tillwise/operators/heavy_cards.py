@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.planning import shuffled
 from tillwise.settings import HEAVY_CARD_VISITS, shuffle_partitions
-from tillwise.sources.small_tables import broadcast_if_small, weigh
+from tillwise.sources.small_tables import broadcast_if_small, check_broadcast_size
 
 # Up to this many heavy cards are written into plans as a list. More are looked up by a join.
 MAX_LISTED_CARDS = 1000
@@ -63,7 +63,7 @@ class HeavyCards:
 
     def join_days(self, heavy_visits: DataFrame, days: DataFrame) -> DataFrame:
         """Put facts about each card and day beside heavy cards' visits, without moving them if it can."""
-        days, is_small = weigh(days)
+        days, is_small = check_broadcast_size(days)
         if is_small:
             return heavy_visits.join(F.broadcast(days), ["id", "dia_visita"])
         return self.join(heavy_visits, days, also_on=["dia_visita"])
@@ -77,7 +77,7 @@ class HeavyCards:
 
 def visits_of(visits: DataFrame, customers: DataFrame) -> DataFrame:
     """The visits of the given customers, who have one row per ``id``, with those customers' columns."""
-    customers, is_small = weigh(customers)
+    customers, is_small = check_broadcast_size(customers)
     if is_small:
         return visits.join(F.broadcast(customers), "id")
     return HeavyCards.find(visits).join(visits, customers)

@@ -28,6 +28,8 @@ from tillwise.sources.small_tables import fetch
 # Which set of points is clustered, and into how many clusters.
 Fit = tuple[int, int]
 
+_FEW_POINTS = 200
+
 
 @dataclass(frozen=True)
 class KMeansSettings:
@@ -161,7 +163,9 @@ def _starting_centres(
         set_no, k = group["set_no"][0].as_py(), group["k"][0].as_py()
         rows = to_matrix(group.sort_by("id").select(["weight", *features]).columns)
         random = np.random.default_rng([seed, set_no, k])
-        starts = (_weighted_kmeans(rows[:, 1:], rows[:, 0], k, random) for _ in range(restarts))
+        # Among few points, starts differ more in quality and cost next to nothing.
+        attempts = restarts * (4 if len(rows) < _FEW_POINTS else 1)
+        starts = (_weighted_kmeans(rows[:, 1:], rows[:, 0], k, random) for _ in range(attempts))
         _, centres = min(starts, key=lambda start: start[0])
         return group.select(["set_no", "k"]).slice(0, 1).append_column("centres", [[centres.tolist()]])
 

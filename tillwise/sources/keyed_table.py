@@ -64,6 +64,9 @@ class KeyedTable:
 
         Writing a version that is already there changes nothing.
         """
+        if self.initial is None and self._live_versions(before=version) == (None, []):
+            self.write_snapshot(rows, version)
+            return
         changes = rows.selectExpr(*self.schema.names, "false AS is_removal")
         if remove is not None:
             removals = remove.selectExpr(*self.keys, "true AS is_removal")

@@ -36,7 +36,7 @@ def fetch(df: DataFrame) -> list[dict]:
     return fetch_table(df).to_pylist()
 
 
-def weigh(df: DataFrame) -> tuple[DataFrame, bool]:
+def check_broadcast_size(df: DataFrame) -> tuple[DataFrame, bool]:
     """``df`` computed once, and whether it has few enough rows to be broadcast."""
     df = checkpoint(df)
     return df, df.count() <= BROADCAST_ROWS.of(df.sparkSession)
@@ -44,5 +44,5 @@ def weigh(df: DataFrame) -> tuple[DataFrame, bool]:
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df`` computed once and marked for broadcast, or for a shuffle if it has too many rows for that."""
-    df, is_small = weigh(df)
+    df, is_small = check_broadcast_size(df)
     return F.broadcast(df) if is_small else shuffled(df)

@@ -15,6 +15,7 @@ from tillwise.sources.filesystem import child, exists, list_names, move
 
 REPLACED_FOLDER = "_replaced"
 
+_SUCCESSOR = "_successor"
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}, "csv": {"header": "true"}}
 
 
@@ -54,7 +55,7 @@ def write_table(
     """Write ``df`` as the table ``name`` in ``folder``, in place of an earlier one, and read it back."""
     path, options = child(folder, name), _FORMAT_OPTIONS[file_format]
     if swap_dir := _write_beside(df, folder, name, file_format, partition_by):
-        _swap_in(df.sparkSession, child(swap_dir, "new"), path, swap_dir)
+        _swap_in(df.sparkSession, child(swap_dir, _SUCCESSOR), path, swap_dir)
     stored = df.sparkSession.read.load(path, file_format, df.schema, **options)
     return stored.selectExpr(*df.columns) if partition_by else stored
 
@@ -62,18 +63,18 @@ def write_table(
 def write_partitions(df: DataFrame, folder: str, name: str, partition_by: str, *, file_format: str = "parquet") -> None:
     """Write the partitions of a table for which ``df`` has rows, and leave the others as they are."""
     if swap_dir := _write_beside(df, folder, name, file_format, partition_by):
-        written, table = child(swap_dir, "new"), child(folder, name)
+        written, table = child(swap_dir, _SUCCESSOR), child(folder, name)
         for partition in list_names(df.sparkSession, written):
             if partition.startswith(f"{partition_by}="):
                 _swap_in(df.sparkSession, child(written, partition), child(table, partition), swap_dir)
 
 
 def _write_beside(df: DataFrame, folder: str, name: str, file_format: str, partition_by: str | None) -> str | None:
-    """Write a table in place if that is free. Otherwise write it as ``new`` in a fresh folder, and return that."""
+    """Write a table in place if that is free. Otherwise write it inside a fresh folder, and return that folder."""
     path, swap_dir = child(folder, name), None
     if exists(df.sparkSession, path):
         swap_dir = child(child(folder, REPLACED_FOLDER), uuid.uuid4().hex)
-        path = child(swap_dir, "new")
+        path = child(swap_dir, _SUCCESSOR)
     df.write.save(path, file_format, partitionBy=partition_by, **_FORMAT_OPTIONS[file_format])
     return swap_dir
 

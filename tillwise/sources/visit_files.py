@@ -19,7 +19,7 @@ _MISSING = "NA|NaN|null"
 
 
 def read_visit_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Numbered lines from CSV files, or from a ``*.parquet`` table that already holds such lines.
+    """Numbered lines from CSV files, or from a table named ``*.parquet`` that already holds such lines.
 
     A file's header may list the columns in any order and name others too; lines come in ``CSV_SCHEMA`` order.
     """
