@@ -15,6 +15,12 @@ def _open(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and working folder that Spark would assume, for readers other than Spark."""
+    filesystem, path = _open(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = _open(spark, location)
     return filesystem.exists(path)
