@@ -47,9 +47,11 @@ LABELLERS = (
     Labeller("repetition", bad_if="repeat > 0.6"),
     Labeller("few_letters", bad_if="alphabetic < 0.6"),
     Labeller("one_word_dominates", bad_if="top_word > 0.25", min_words=20),
-    Labeller("function_words", "stop_word < 0.02", "stop_word BETWEEN 0.1 AND 0.6 AND stutter < 0.1", min_words=20),
-    Labeller("sentences", "sentence_end < 0.005", "sentence_end BETWEEN 0.02 AND 0.3 AND symbol < 0.1", min_words=20),
-    Labeller("plain_words", good_if="lower_case > 0.5 AND alphabetic > 0.8 AND stutter < 0.1"),
+    Labeller("function_words", "stop_word < 0.02", "stop_word BETWEEN 0.1 AND 0.6 AND repeat < 0.6", min_words=20),
+    Labeller(
+        "sentences", "sentence_end < 0.005", "sentence_end > 0.02 AND symbol < 0.1 AND repeat < 0.6", min_words=20
+    ),
+    Labeller("plain_words", good_if="lower_case > 0.5 AND alphabetic > 0.8 AND repeat < 0.6"),
 )
 
 

@@ -3,29 +3,32 @@
 Heuristic labellers vote on every distinct text, ``weak_labels`` turns their votes into the probability that a text
 is good, and those probabilities train a logistic scorer on hashed features. The scorer also judges the texts on
 which all labellers abstain, and it can be applied to other corpora without them.
+
+Tasks fit the scorer to shares of the examples by stochastic gradient descent, and Spark averages their weights.
+MLlib's learner would scale every bucket to unit variance, and so learn rare words by heart.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tillwise.llm.arrays import bounds_of, owners
 from tillwise.llm.prose_signals import LABELLERS, SIGNALS, Labeller, text_signals, word_traits
 from tillwise.llm.text import Words, map_slices, slices_of, text_or_empty
 from tillwise.llm.weak_labels import LabelModel, fit_label_model
 from tillwise.sources.scratch import stage
+from tillwise.sources.small_tables import fetch_table
 
 # Features are counts divided by the number of words plus this, so that a few words cannot outweigh the intercept.
 _DAMPING_WORDS = 5
 # 2**64 divided by the golden ratio, for multiplicative hashing.
 _MIXER = 0x9E3779B97F4A7C15
-_EXAMPLES_PER_TASK = 5000
+_EXAMPLES_PER_TASK, _EXAMPLES_PER_STEP = 1500, 32
 
 
 @dataclass(frozen=True)
@@ -35,20 +38,21 @@ class ClassifierSettings:
     labellers: Sequence[Labeller] = LABELLERS
     max_training_texts: int = 20_000
     feature_bits: int = 16
-    l2: float = 1e-5
-    max_iterations: int = 25
+    steps: int = 2000
+    learning_rate: float = 8.0
     min_score: float = 0.5
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
+    """The intercept is the label model's prior, which is thus what a text of very few words falls back on."""
+
     label_model: LabelModel
     weights: np.ndarray
-    intercept: float
 
     def score(self, text: Column) -> Column:
         """The probability that a text is good; 0 for a text without words."""
-        weights, intercept = self.weights, self.intercept
+        weights, intercept = self.weights, self.label_model.prior_log_odds
 
         def of_texts(texts: pa.Array) -> pa.Array:
             words = Words(texts)
@@ -82,19 +86,34 @@ def fit_classifier(docs: DataFrame, settings: ClassifierSettings = ClassifierSet
     votes = stage(_with_votes(texts, settings.labellers).drop("text").distinct())
     label_model = fit_label_model(votes, names)
 
-    last_hash = votes.select("text_hash").orderBy("text_hash").limit(settings.max_training_texts).groupBy().max()
-    if (cutoff := last_hash.first()[0]) is None:
-        return QualityClassifier(label_model, np.zeros(n_features), 0.0)
+    chosen = votes.select("text_hash").orderBy("text_hash").limit(settings.max_training_texts)
+    n_chosen, cutoff = chosen.agg(F.count("*"), F.max("text_hash")).first()
+    n_shares = n_chosen // _EXAMPLES_PER_TASK + 1
     sample = _with_votes(texts.where(F.col("text_hash") <= cutoff).distinct(), settings.labellers)
-    examples = _feature_vectors(sample.select("text", label_model.posterior().alias("good")), n_features)
+    examples = _feature_vectors(sample.select("text", "text_hash", label_model.posterior().alias("good")), n_features)
+
+    shares = examples.withColumn("share", F.pmod("text_hash", F.lit(n_shares))).groupBy("share")
+    fitted = shares.applyInArrow(lambda share: _descend(share, label_model, settings), "bucket long, weight double")
+    means, weights = fetch_table(fitted.groupBy("bucket").agg(F.sum("weight") / n_shares)), np.zeros(n_features)
+    weights[means[0].to_numpy()] = means[1].to_numpy()
+    return QualityClassifier(label_model, weights)
 
-    # A probability p of being good is one good example of weight p and one bad example of weight 1 - p.
-    weighted = examples.selectExpr("features", "stack(2, 1d, good, 0d, 1 - good) AS (label, weight)")
-    learner = LogisticRegression(
-        weightCol="weight", regParam=settings.l2, maxIter=settings.max_iterations, standardization=False
-    )
-    model = learner.fit(weighted.coalesce(-(-settings.max_training_texts // _EXAMPLES_PER_TASK)))
-    return QualityClassifier(label_model, model.coefficients.toArray(), model.intercept)
+
+def _descend(examples: pa.Table, label_model: LabelModel, settings: ClassifierSettings) -> pa.Table:
+    """The non-zero weights that fit some examples' probabilities under cross-entropy."""
+    steps = []
+    for part in examples.sort_by("text_hash").combine_chunks().to_batches(_EXAMPLES_PER_STEP):
+        example = owners(bounds_of(part["buckets"].value_lengths().to_numpy()))
+        buckets, values = (part[name].flatten().to_numpy() for name in ("buckets", "values"))
+        steps.append((example, buckets, values, part["good"].to_numpy()))
+
+    weights = np.zeros(1 << settings.feature_bits)
+    rates = np.linspace(settings.learning_rate, 0, settings.steps) / _EXAMPLES_PER_STEP
+    for rate, (example, buckets, values, good) in zip(rates, cycle(steps)):
+        margin = np.bincount(example, weights[buckets] * values, len(good)) + label_model.prior_log_odds
+        push = rate * (good - 1 / (1 + np.exp(-margin)))
+        np.add.at(weights, buckets, push[example] * values)
+    return pa.table({"bucket": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
 
 def _with_votes(texts: DataFrame, labellers: Sequence[Labeller]) -> DataFrame:
@@ -113,7 +132,7 @@ def _hashed_features(words: Words, n_features: int) -> list[np.ndarray]:
 
 
 def _feature_vectors(examples: DataFrame, n_features: int) -> DataFrame:
-    """Replace the column ``text`` by ``features``, in the layout in which MLlib stores sparse vectors."""
+    """Replace the column ``text`` by its non-zero features: their ``buckets`` and ``values``."""
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices_of(batch["text"])):
@@ -122,13 +141,8 @@ def _feature_vectors(examples: DataFrame, n_features: int) -> DataFrame:
             cells, counts = np.unique(np.concatenate(cells), return_counts=True)
             text, bucket = np.divmod(cells, n_features)
             bounds = np.searchsorted(text, np.arange(n + 1)).astype(np.int32)
-            vector = {
-                "type": np.zeros(n, np.int8),
-                "size": np.full(n, n_features, np.int32),
-                "indices": pa.ListArray.from_arrays(bounds, bucket.astype(np.int32)),
-                "values": pa.ListArray.from_arrays(bounds, counts / (words.counts[text] + _DAMPING_WORDS)),
-            }
-            features = pa.StructArray.from_arrays(list(vector.values()), list(vector))
-            yield pa.record_batch({"features": features, "good": part["good"]})
-
-    return examples.mapInArrow(vectorise, StructType().add("features", VectorUDT()).add("good", "double"))
+            features = {"buckets": bucket.astype(np.int32), "values": counts / (words.counts[text] + _DAMPING_WORDS)}
+            lists = {name: pa.ListArray.from_arrays(bounds, flat) for name, flat in features.items()}
+            yield pa.record_batch({"text_hash": part["text_hash"], "good": part["good"]} | lists)
+
+    return examples.mapInArrow(vectorise, "text_hash long, good double, buckets array<int>, values array<double>")

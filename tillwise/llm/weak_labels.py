@@ -25,10 +25,14 @@ class LabelModel:
     good_share: float
     accuracies: dict[str, float]
 
+    @property
+    def prior_log_odds(self) -> float:
+        return float(_log_odds(self.good_share))
+
     def posterior(self) -> Column:
         """The probability that a row is good, from its vote columns."""
         evidence = sum(F.col(name) * float(_log_odds(accuracy)) for name, accuracy in self.accuracies.items())
-        return 1 / (1 + F.exp(-evidence - float(_log_odds(self.good_share))))
+        return 1 / (1 + F.exp(-evidence - self.prior_log_odds))
 
 
 def fit_label_model(votes: DataFrame, labellers: Sequence[str]) -> LabelModel:
