@@ -33,7 +33,8 @@ class Rule:
     """A ratio of two ``COUNTS`` that must not be unusually high, or, if ``two_sided``, unusually low.
 
     ``min_spread`` stands in for a smaller interquartile range. Without it, a group in which most texts have no
-    symbol at all would reject the first one.
+    symbol at all would reject the first one. ``padding`` is added to the denominator, so that one line in three
+    weighs less than ten in thirty.
     """
 
     name: str
@@ -41,9 +42,10 @@ class Rule:
     denominator: str
     min_spread: float
     two_sided: bool = False
+    padding: int = 0
 
     def value(self) -> Column:
-        return F.try_divide(self.numerator, self.denominator)
+        return F.try_divide(self.numerator, F.col(self.denominator) + self.padding)
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ class RuleSettings:
     rules: Sequence[Rule] = (
         Rule("word_length", "word_chars", "n_words", min_spread=0.6, two_sided=True),
         Rule("symbols", "n_symbols", "n_words", min_spread=0.03),
-        Rule("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.1),
+        Rule("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.1, padding=5),
         Rule("repeated_words", "n_repeat_words", "n_words", min_spread=0.1),
     )
     spreads: float = 3.0
@@ -64,7 +66,7 @@ class RuleSettings:
 
 
 def judge_documents(docs: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and the names in ``failed_rules``.
+    """For each row of ``docs``: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and the ``failed_rules``.
 
     A null text is empty: all its counts are 0 and it fails the base rule. A null language or source is the group of
     the empty name. A value on a fence passes. Repeated rows each count and each get a result, as do rows without an
