@@ -188,7 +188,7 @@ class BytePairCodec:
         return ChunkEncoder(self._file, self._rules.encode, encode_chunks)
 
     def decode_batch(self, encoded: pa.Array) -> pa.Array:
-        """Texts from ids. Unknown ids are skipped, and a file without a decoder gives its tokens with spaces between."""
+        """Texts from ids. Unknown ids are skipped. Without a decoder, tokens are joined by spaces."""
         data, bounds = flat_bytes(encoded)
         if (bounds % ID_BYTES).any():
             raise ValueError(f"Token ids take {ID_BYTES} bytes each")

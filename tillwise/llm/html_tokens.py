@@ -72,7 +72,7 @@ def tokenize(html: str) -> tuple[list[str], list[Block]]:
     white space is collapsed.
     """
     stream = _Stream()
-    parts = _MARKUP.split(html.removeprefix("﻿"))
+    parts = _MARKUP.split(html.removeprefix("\ufeff"))
     stream.add_text(parts[0])
     for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4], strict=True):
         if tag and tag[0] == "/":

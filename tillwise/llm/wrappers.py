@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
-from tillwise.llm.html_tokens import CLOSE, FURNITURE, PROSE_TAGS, TEXT, Block
+from tillwise.llm.html_tokens import CLOSE, FURNITURE, HEADINGS, PROSE_TAGS, TEXT, Block
 
 GROUP = "()"
 _LONGEST_GROUP = 4
@@ -92,9 +92,12 @@ def page_pattern(tokens: list[str], blocks: list[Block]) -> Pattern:
     page = stack[0]
     page.children = _fold_repeats(page.children)
 
-    # Copies of a page differ in adverts and dates, so a page is recognised by its longest block.
-    identity = _checksum(max((block.text for block in blocks), key=len, default=""))
-    for part in page.walk():
+    # Copies of a page differ in adverts and dates, so a page is recognised by its headings and its longest block.
+    parts = page.walk()
+    headings = [number for part in parts if part.label in HEADINGS for slot in part.children for number in slot.blocks]
+    longest = max((block.text for block in blocks), key=len, default="")
+    identity = _checksum("".join([blocks[number].text for number in headings]) + longest)
+    for part in parts:
         text = "".join([blocks[number].text for number in part.blocks])
         link_chars, checksum = sum([blocks[number].link_chars for number in part.blocks]), _checksum(text)
         part.evidence = Evidence(1, part.instances, len(text), link_chars, checksum, identity, checksum, identity)
