@@ -87,7 +87,8 @@ def _with_cuts(docs: DataFrame, min_words: int, lane_rows: int) -> DataFrame:
     requests = seeds.join(shuffled(lanes), "seed").groupBy(*_KEY).agg(wanted)
 
     suffix_schema = f"{_KEY_SCHEMA}, seed long, lane int, position int, before binary, suffix binary"
-    suffixes = keyed.join(shuffled(requests), _KEY).select(*_KEY, text, "wanted")
+    # By taking all columns along, this join and the last one share a single shuffle of the documents.
+    suffixes = keyed.join(shuffled(requests), _KEY).select(*_KEY, text, "wanted", F.col("row").dropFields("text"))
     suffixes = suffixes.mapInArrow(search.fetch_words, suffix_schema)
     suffix_array = suffixes.repartition("seed", "lane").sortWithinPartitions("seed", "suffix")
     windows = suffix_array.mapInArrow(search.compare, f"{_KEY_SCHEMA}, start int, stop int, digest binary")
