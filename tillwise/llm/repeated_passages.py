@@ -95,7 +95,7 @@ def _with_cuts(docs: DataFrame, min_words: int, lane_rows: int) -> DataFrame:
 
     # Proven repeats have no digest. They pass through the same shuffle, spread by document.
     is_proven = F.col("digest").isNull()
-    rivals = Window.partitionBy("digest", F.when(is_proven, F.col("text_hash"))).orderBy(*_KEY, "start")
+    rivals = Window.partitionBy("digest", F.when(is_proven, F.hash(*_KEY))).orderBy(*_KEY, "start")
     repeats = windows.withColumn("rank", F.rank().over(rivals)).where(is_proven | (F.col("rank") > 1))
     ranges = repeats.groupBy(*_KEY).agg(F.array_sort(F.collect_set(F.array("start", "stop"))).alias("ranges"))
 
