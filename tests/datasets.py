@@ -16,6 +16,13 @@ MODEL_TABLES = ("segment_model", "price_features", "price_trees")
 SHELF_PRICES = (1.0, 1.5, 2.0, 2.5, 3.0)
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 
+# Request bodies that are not JSON, but would be if they were spliced into a surrounding object.
+UNBALANCED_BODIES = (
+    '{"instances":[{"edad":1}]}], "x": [1',
+    '{"instances":[{"edad":1}]}], "bodies": [{"instances":[{"edad":9}]}',
+    '{"instances":[{"edad":1}]}], "seal": "", "end": 51}',
+)
+
 
 def visit(visit_seq, card, day, brand=0, units=0, promo_on=0, **other):
     """A visit at fixed shelf prices. It is a purchase if it has a brand."""

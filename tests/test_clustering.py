@@ -8,9 +8,11 @@ from tests.helpers import tuples
 from tillwise.models.scaling import FeatureScale, Scaling
 from tillwise.models.segments import SegmentModel
 from tillwise.operators.kmeans import KMeansSettings, fit_kmeans
+from tillwise.operators.maps import principal_component_map
+from tillwise.operators.neighbour_map import neighbour_map
 from tillwise.operators.segment_count import gap_statistic
 from tillwise.operators.segments import fit_segment_model, refine_centres
-from tillwise.operators.silhouette import segment_silhouette, squared_silhouette
+from tillwise.operators.silhouette import coreset_size, segment_silhouette, squared_silhouette
 from tillwise.sources.scratch import checkpoint
 from tillwise.sources.small_tables import small_table
 from tillwise.sources.tables import MissingColumnError
@@ -82,3 +84,20 @@ def test_estimated_silhouettes_withstand_heavy_tails_and_copies(spark):
     expected = [scores.mean(), *(scores[labels == segment].mean() for segment in range(3))]
     estimates = [row[-1] for row in tuples(segment_silhouette(table(spark, points, labels), FEATURES))]
     assert estimates == pytest.approx(expected, abs=0.005)
+
+
+def test_halving_the_silhouette_error_takes_four_times_the_sample():
+    assert coreset_size(0.01) == pytest.approx(4 * coreset_size(0.02), abs=4)
+
+
+def test_the_neighbour_map_keeps_fine_detail_among_ten_thousand_customers(spark):
+    points = np.random.default_rng(7).normal(size=(10_000, 3))
+
+    def neighbours(coordinates):
+        return brute_force.squared_distances(coordinates[:500], coordinates).argsort(axis=1).argsort(axis=1) <= 10
+
+    def kept(to_map):
+        coordinates = np.array(tuples(to_map(table(spark, points), FEATURES), "id", "x", "y"))[:, 1:]
+        return neighbours(coordinates)[neighbours(points)].mean()
+
+    assert kept(neighbour_map) > max(0.55, 3 * kept(principal_component_map))

@@ -1,5 +1,6 @@
 """Recency counters and profiles, on both the ordinary and the heavy-card route."""
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from tillwise.operators.history import VisitHistory
 from tillwise.operators.profiles import ALL_VISITS, PURCHASES, distinct_profiles
 from tillwise.operators.recency import COUNTERS
 from tillwise.operators.visits import check_visits
+from tillwise.settings import HEAVY_CARD_VISITS
 from tillwise.sources.small_tables import small_table
 
 # Worked out by hand: (visit_seq, card, day, brand, units, brand on promotion), then the price paid, the spend,
@@ -59,10 +61,16 @@ def test_profiles_skip_non_buyers_and_settle_brand_ties(history, scope, first_cu
     assert tuples(history.profiles(scope), *columns) == [first_customer, tied_modes, tied_units]
 
 
-def test_approximate_medians_lie_between_the_middle_values(history):
-    first, third, fourth = tuples(history.approximate_medians(), "id", "n_visits", "total_dia_median")
-    assert (first[1], third[1:], fourth[1]) == (6, (5, 2), 2)
-    assert 0 <= first[2] <= 1.5 and 3 <= fourth[2] <= 6
+def test_medians_match_the_worked_example(history):
+    assert tuples(history.medians(), "id", "n_visits", "total_dia_median") == [(1, 6, 0.75), (3, 5, 2), (4, 2, 4.5)]
+
+
+def test_medians_of_thousands_of_different_values_have_no_rank_error_on_either_route(spark):
+    prices = np.random.default_rng(3).lognormal(size=6000)
+    visits = frame(spark, [visit(no, 1, no % 700, 1, 1, precio_marca_1=price) for no, price in enumerate(prices)])
+    for cards in (ORDINARY, HEAVY):
+        (found,) = tuples(VisitHistory(visits, cards).medians(), "precio_compra_median")
+        assert found == pytest.approx((np.median(prices),), rel=1e-14)
 
 
 random_visits = st.tuples(*(st.integers(*bounds) for bounds in [(1, 4), (-2, 12), (0, 2), (0, 1), (0, 1)]))
@@ -107,6 +115,14 @@ def test_only_cards_over_the_threshold_are_heavy(scaled_out):
     assert HeavyCards.find(small_table(scaled_out, zip(cards), "id bigint")).ids == (5,)
 
 
+def test_lanes_follow_the_size_of_a_card_rather_than_of_the_cluster(spark):
+    session = spark.newSession()
+    session.conf.set(HEAVY_CARD_VISITS.key, "100")
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    cards = HeavyCards.find(small_table(session, zip([5] * 200 + [6] * 1000), "id bigint").coalesce(1))
+    assert (cards.ids, cards.lanes) == ((5, 6), (64, 320))
+
+
 def test_heavy_cards_too_many_to_list_are_looked_up(spark, scaled_out, monkeypatch):
     monkeypatch.setattr(heavy_cards, "MAX_LISTED_CARDS", 1)
     rows = [visit(number, card=number // 70, day=number % 9, brand=number % 3, units=1) for number in range(150)]

@@ -1,16 +1,19 @@
 """What batch jobs leave in storage, also when they are stopped or run again."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.datasets import delivery, frame, visit, write_rows
 from tests.helpers import assert_same_rows, tuples
 from tillwise.__main__ import main
-from tillwise.models.prices import PriceModels
-from tillwise.models.releases import Release, current_models
+from tillwise.models.releases import Release, StoredModels, default_versions, import_models
 from tillwise.operators.boosting import BoostingSettings
 from tillwise.operators.history import VisitHistory
 from tillwise.plans import evaluation, prediction, refresh, training
 from tillwise.schema import FEED_SCHEMA
+from tillwise.sources.editions import current_edition
 from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.visit_files import CSV_SCHEMA
 
@@ -30,13 +33,18 @@ def visits_path(tmp_path):
     return write_rows(tmp_path / "visits.parquet", VISITS)
 
 
-def test_csv_files_become_csv_profiles_from_the_command_line(spark, tmp_path):
+@pytest.fixture
+def csv_dir(tmp_path):
     lines = [",".join(str(row[name]) for name in CSV_SCHEMA.names) for row in VISITS]
     (tmp_path / "in").mkdir()
     for name, part in {"a.csv": lines[:50], "b.csv": [*lines[50:], "not a visit"]}.items():
         (tmp_path / "in" / name).write_text("\n".join([",".join(CSV_SCHEMA.names), *part]))
+    return str(tmp_path / "in")
+
+
+def test_csv_files_become_csv_profiles_from_the_command_line(spark, csv_dir, tmp_path):
     for _ in range(2):
-        main(["profile-visit-files", "--input-path", f"{tmp_path}/in", "--output-dir", f"{tmp_path}/out"])
+        main(["profile-visit-files", "--input-path", csv_dir, "--output-dir", f"{tmp_path}/out"])
 
     expected = VisitHistory(frame(spark, VISITS)).profiles()
     assert_same_rows(spark.read.csv(f"{tmp_path}/out/profiles", expected.schema, header=True), expected)
@@ -56,7 +64,7 @@ def test_only_a_finished_release_is_used_and_it_scores_as_it_did_in_training(spa
     with pytest.raises(Stopped):
         training.train_workflow(spark, visits_path, *folders, segments=1, boosting=QUICK)
 
-    release = current_models(spark, folders[0])
+    release = StoredModels.open(spark, folders[0]).folder
     assert release.endswith("release-000001")
     recorded = tuples(spark.read.json(f"{release}/price_metrics.json"), "cluster", "mse", "input_path")
     assert recorded == [(*row, visits_path) for row in tuples(trained.select("cluster", "mse").distinct())]
@@ -70,17 +78,56 @@ def test_only_a_finished_release_is_used_and_it_scores_as_it_did_in_training(spa
 def test_one_segment_can_be_trained_alone(spark, visits_path, small_dir, tmp_path):
     folder, roles = str(tmp_path), {0: {"id_marca": "cat", "total_dia_sum": "impute"}}
     rows = training.train_price_models(spark, visits_path, small_dir, folder, folder, roles, [0], QUICK)
-    (model,) = PriceModels.load(spark, folder).by_segment.values()
-    assert [feature.name for feature in model.features] == ["id_marca", "total_dia_sum"]
+    before, after = (StoredModels.open(spark, models).prices().by_segment for models in (small_dir, folder))
+    assert [feature.name for feature in after[0].features] == ["id_marca", "total_dia_sum"]
+    assert after == before | {0: after[0]}
     assert tuples(spark.read.parquet(f"{folder}/held_out"), "visit_seq") == tuples(rows.where("held_out"), "visit_seq")
 
 
 def test_promoting_again_changes_nothing(spark, visits_path, small_dir, tmp_path):
+    folder = str(tmp_path)
+    import_models(spark, small_dir, folder)
     for _ in range(2):
-        outcome = evaluation.promote_challenger(spark, visits_path, small_dir, str(tmp_path), champion=1, challenger=2)
-    defaults, evaluations = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("default_versions", "evaluations"))
-    assert tuples(defaults, "cluster", "default_version") == tuples(outcome, "cluster", "default_version")
+        outcome = evaluation.promote_challenger(spark, visits_path, folder, folder, champion=1, challenger=2)
+    assert default_versions(spark, folder) == {0: 1, 1: 1, 2: 2} | dict(tuples(outcome, "cluster", "default_version"))
+    assert len(list((tmp_path / "default_versions").iterdir())) == 1
+    evaluations = spark.read.parquet(f"{folder}/evaluations")
     assert tuples(evaluations, "cluster", "mse") == tuples(outcome, "cluster", "challenger_mse")
+    with pytest.raises(ValueError, match="version 7"):
+        evaluation.promote_challenger(spark, visits_path, folder, folder, champion=7, challenger=2)
+
+
+def test_a_worse_release_is_measured_and_stored_but_never_served(spark, visits_path, csv_dir, tmp_path):
+    models, out = str(tmp_path / "models"), str(tmp_path / "out")
+    good = evaluation.train_and_promote(spark, csv_dir, models, out, segments=1, boosting=QUICK).toPandas()
+    assert good.challenger_wins.all() and good.champion_mse.isna().all()
+
+    blind, boosting = dict.fromkeys((0, 1), {"edad": "impute"}), {0: QUICK, 1: replace(QUICK, max_depth=1)}
+    bad = evaluation.train_and_promote(spark, csv_dir, models, out, blind, segments=2, boosting=boosting).toPandas()
+    assert not bad.challenger_wins.any() and (10 * bad.champion_mse < bad.challenger_mse).all()
+    assert sorted(bad.default_predicted) == sorted(bad.champion_predicted) == sorted(good.predicted)
+    settings = spark.read.json(f"{models}/release-000002/price_training.json")
+    assert tuples(settings, "cluster", "max_depth", "input_path") == [(0, 2, csv_dir), (1, 1, csv_dir)]
+
+    outcome = evaluation.promote_challenger(spark, visits_path, models, out, champion=1, challenger=2)
+    assert tuples(outcome, "cluster", "n", "challenger_wins", "default_version") == [(-1, 120, False, 1)]
+    assert [len(StoredModels.open(spark, models, version).prices().by_segment) for version in (1, 2, None)] == [1, 2, 1]
+    assert set(tuples(prediction.predict_visit_files(spark, csv_dir, models, out).rows, "model_version")) == {(1,)}
+
+
+def test_csv_becomes_csv_prices_and_a_stopped_publication_hides_nothing(spark, csv_dir, small_dir, tmp_path, capsys):
+    out, formats = str(tmp_path / "out"), ["--input-format", "csv", "--output-format", "csv"]
+    main(["predict-workflow", "--visits-path", csv_dir, "--model-dir", small_dir, "--output-dir", out, *formats])
+    location = capsys.readouterr().out.strip()
+    with pytest.raises(PySparkException, match="stopped"):
+        prediction.publish(spark.range(5).selectExpr("bigint(raise_error('stopped')) AS id"), out, "predictions", "csv")
+
+    assert current_edition(spark, f"{out}/predictions") == location
+    prices = spark.read.csv(location, header=True)
+    assert (prices.columns, prices.dropna().count()) == (["visit_seq", "id_marca", "id", "cluster", "prices"], 120 * 5)
+    assert tuples(spark.read.parquet(f"{out}/rejected_lines"), "line_text") == [("not a visit",)]
+    again = prediction.publish(prices, out, "predictions", "csv")
+    assert (again.location, again.rows.count()) == (current_edition(spark, f"{out}/predictions"), 120 * 5)
 
 
 def test_feeds_may_come_in_any_order_and_again(spark, visits_path, tmp_path):

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.datasets import frame, visit
 from tests.helpers import QUERIES, tuples
+from tillwise.models.releases import StoredModels
 from tillwise.operators.heavy_cards import HeavyCards
 from tillwise.operators.history import VisitHistory
-from tillwise.operators.pricing import predict_prices
+from tillwise.operators.pricing import price_visits
 from tillwise.operators.running import running_totals
-from tillwise.plans.prediction import open_for_pricing
-from tillwise.queries.folder import visits_path
+from tillwise.queries.folder import history_in, visits_in
 from tillwise.settings import SINGLE_SORT_ROWS
 from tillwise.sources.small_tables import broadcast_if_small
 
@@ -51,9 +51,27 @@ def test_profiles_take_one_pruned_scan_one_shuffle_and_no_python(spark, small_di
 
 
 def test_prediction_scores_once_and_broadcasts_nothing_that_grows(spark, small_dir, plan_of):
-    names = operators(plan_of(predict_prices(*open_for_pricing(spark, visits_path(small_dir), small_dir))))
+    names = operators(plan_of(price_visits(history_in(spark, small_dir), *StoredModels.open(spark, small_dir).load())))
     assert [name for name in names if "Python" in name] == ["ArrowEvalPython"]
     assert not [name for name in names if "Broadcast" in name or "Cartesian" in name]
+    assert (names.count("Scan"), names.count("Exchange")) == (2, 3)
+
+
+def test_prediction_with_a_heavy_card_still_reads_the_visit_table_twice(scaled_out, spark, small_dir, plan_of):
+    history = VisitHistory(visits_in(spark, small_dir), history_in(scaled_out, small_dir).cards)
+    plan = plan_of(price_visits(history, *StoredModels.open(spark, small_dir).load()))
+    assert history.cards and plan.count("visits.parquet") == 2
+    # Beside the usual three, the heavy card's tallies, medians and situations each take two shuffles of aggregates.
+    assert operators(plan).count("Exchange") <= 3 + 3 * 2
+
+
+def test_enriched_visits_and_profiles_share_one_scan_and_shuffle(scaled_out, spark, small_dir, plan_of):
+    for cards in (HeavyCards(), history_in(scaled_out, small_dir).cards):
+        history = VisitHistory(visits_in(spark, small_dir), cards)
+        with history.enriched_once() as enriched:
+            assert "InMemoryTableScan" in operators(plan_of(enriched))
+            above_cache = plan_of(history.profiles()).partition("InMemoryTableScan")
+        assert above_cache[1] and "Exchange" not in above_cache[0]
 
 
 def test_a_lookup_is_broadcast_only_under_the_row_limit(scaled_out, plan_of):

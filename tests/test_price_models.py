@@ -14,10 +14,14 @@ from tillwise.models.feature_lists import STANDARD_ROLES
 from tillwise.models.prices import PriceFeature, PriceModel, PriceModels, feature_roles, read_features
 from tillwise.operators import splits
 from tillwise.operators.boosting import UNLIMITED_DEPTH, BoostingSettings, export_trees, fit_price_model, training_sets
+from tillwise.operators.depth_search import CANDIDATE_DEPTHS, cross_validate_depths
 from tillwise.operators.history import VisitHistory
 from tillwise.operators.importance import rank_features
-from tillwise.operators.modelling import ModellingData
+from tillwise.operators.modelling import VISIT_COLUMNS, ModellingData
+from tillwise.operators.price_training import PriceTraining
 from tillwise.operators.pricing import compare_models
+from tillwise.plans.tuning import tune
+from tillwise.schema import CATEGORIES, SEGMENT_FEATURES
 from tillwise.sources.small_tables import small_table
 
 AGE = PriceFeature("edad", "impute", 50.0)
@@ -84,10 +88,35 @@ def test_gaps_are_filled_and_segments_without_a_model_get_no_price(spark):
     assert [price for _, price in tuples(priced)] == [1.0, 2.0, 2.0, None, None]
 
 
-def test_saving_one_segment_leaves_the_others(spark, tmp_path):
-    PriceModels({0: by_age(1.0, 2.0), 1: by_age(3.0, 4.0)}).save(spark, str(tmp_path))
-    PriceModels({1: by_age(5.0, 1 / 3)}).save(spark, str(tmp_path), version=2)
-    assert PriceModels.load(spark, str(tmp_path)).by_segment == {0: by_age(1.0, 2.0), 1: by_age(5.0, 1 / 3)}
+def test_saving_a_version_leaves_other_segments_and_versions(spark, tmp_path):
+    first = PriceModels({0: by_age(1.0, 2.0), 1: by_age(3.0, 4.0)})
+    successor = by_age(5.0, 1 / 3)._replace(features=[AGE._replace(fill_value=20.0)])
+    first.save(spark, str(tmp_path))
+    PriceModels({1: successor}).save(spark, str(tmp_path), version=2)
+    assert PriceModels.load(spark, str(tmp_path)).by_segment == {0: by_age(1.0, 2.0), 1: successor}
+    assert PriceModels.load(spark, str(tmp_path), version=1) == first
+
+
+def test_each_segment_is_tuned_to_its_own_features_and_depth(spark):
+    # In segment 0 the price depends on the first of eight rare traits that a customer has, which takes eight levels.
+    traits = SEGMENT_FEATURES[:8]
+    first_trait = " ".join(f"WHEN {name} = 1 THEN {2.0 ** (8 - place)}" for place, name in enumerate(traits))
+    drawn = [f"double(pmod(hash(id, {place}), 10) = 0) AS {name}" for place, name in enumerate(traits)]
+    constant = [f"0 AS {name}" for name in (*SEGMENT_FEATURES[8:], *CATEGORIES)]
+    customers = spark.range(3004, numPartitions=1).selectExpr("id", "int(id >= 3000) AS cluster", *drawn, *constant)
+    ones = (f"1 AS {name}" for name in VISIT_COLUMNS if name != "precio_compra")
+    visits = customers.selectExpr("id", "id AS visit_seq", *ones, f"CASE {first_trait} ELSE 0D END AS precio_compra")
+    data, one_tree = ModellingData(visits, customers), BoostingSettings(trees=1)
+
+    errors = dict(tuples(cross_validate_depths(PriceTraining(data), one_tree), "max_depth", "cv_mse"))
+    assert errors[10] < 1e-9 and errors[5] > 1
+
+    training, choices = tune(data, one_tree)
+    (_, features, depth, errors), few_rows = tuples(choices, "cluster", "features", "max_depth", "cv_mse")
+    assert {"id_marca"} < set(features) < {"id_marca", *traits} and depth == CANDIDATE_DEPTHS[np.argmin(errors)]
+    assert few_rows == (1, ["id_marca"], 5, None)
+    assert [feature.name for feature in training.models.by_segment[0].features] == features
+    assert training.settings_of(0).max_depth == depth
 
 
 def test_standard_feature_lists_are_those_of_the_saved_models(spark, small_dir):

@@ -3,15 +3,23 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.datasets import NEW_YEAR, frame, visit, write_rows
+from tests.datasets import NEW_YEAR, UNBALANCED_BODIES, frame, visit, write_rows
 from tests.helpers import tuples
+from tillwise.concurrency import map_side_by_side
 from tillwise.schema import LINE_SCHEMA, LONG, REQUEST_SCHEMA, STRING, VISIT_SCHEMA, struct_of
-from tillwise.sources.keyed_table import KeyedTable
+from tillwise.sources.filesystem import exists
+from tillwise.sources.keyed_table import KeyedTable, keys_in
 from tillwise.sources.requests import parse_requests, rejected_requests, request_instances
-from tillwise.sources.scratch import SHARED_FOLDER_SETTING, stage
+from tillwise.sources.scratch import SHARED_FOLDER_SETTING, checkpoint, short_lived_scratch, stage
 from tillwise.sources.small_tables import MAX_SMALL_ROWS, fetch, small_table
 from tillwise.sources.tables import MissingColumnError, read_visits, write_partitions, write_table
-from tillwise.sources.visit_files import CSV_SCHEMA, parse_visit_lines, read_visit_lines
+from tillwise.sources.visit_files import (
+    CSV_SCHEMA,
+    accepted_visits,
+    parse_visit_lines,
+    read_visit_lines,
+    rejected_lines,
+)
 
 HEADER = ",".join(CSV_SCHEMA.names)
 PAIRS = struct_of(key=LONG, text=STRING)
@@ -23,7 +31,12 @@ def line(**fields):
 
 def parse(spark, texts):
     rows = [(number, "shop.csv", number, text) for number, text in enumerate(["\ufeff" + HEADER, *texts], start=1)]
-    return parse_visit_lines(small_table(spark, rows, LINE_SCHEMA))
+    return split(small_table(spark, rows, LINE_SCHEMA))
+
+
+def split(lines):
+    parsed = parse_visit_lines(lines)
+    return accepted_visits(parsed), rejected_lines(parsed)
 
 
 def test_exporter_dialects_are_read(spark):
@@ -74,9 +87,11 @@ def test_lines_of_split_csv_files_are_numbered_in_file_order(spark, tmp_path):
 def test_csv_columns_are_matched_by_header(spark, tmp_path):
     header = ",".join(["", *reversed(CSV_SCHEMA.names)])
     indexed_line, short_line = ",".join(map(str, range(25))), line()
-    (tmp_path / "a.csv").write_text("\r\n".join([header, indexed_line, short_line]))
-    visits, rejected = parse_visit_lines(read_visit_lines(spark, str(tmp_path)))
-    assert (tuples(visits), tuples(rejected, "line_no")) == ([(2, *range(24, 0, -1))], [(3,)])
+    (tmp_path / "a.csv").write_text("\r\n".join([header, indexed_line, indexed_line + "x", short_line]))
+    visits, rejected = split(read_visit_lines(spark, str(tmp_path)))
+    assert tuples(visits) == [(2, *range(24, 0, -1))]
+    as_delivered = [(3, indexed_line + "x\r", "malformed"), (4, short_line, "does not fit the header")]
+    assert tuples(rejected, "line_no", "line_text", "reason") == as_delivered
 
     (tmp_path / "b.csv").write_text(HEADER.replace("edad", "age"))
     with pytest.raises(MissingColumnError, match="b.csv: edad"):
@@ -126,6 +141,7 @@ def test_unusable_bodies_are_rejected_whole(spark):
         '{"Instances": [{"edad": 1}]}',
         "{'instances': [{'edad': 1}]}",
         '[{"instances": [{"edad": 1}]}]',
+        *UNBALANCED_BODIES,
     ]
     parsed = requests(spark, bodies)
     assert tuples(rejected_requests(parsed), "request_id", "request_body") == list(enumerate(bodies))
@@ -164,20 +180,41 @@ def test_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
     def rows(*pairs):
         return small_table(spark, pairs, PAIRS)
 
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], rows((1, "a"), (1, "b"), (2, "c")), snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], rows((1, "a"), (1, "b"), (2, "c")), merge_after=3)
     table.upsert(rows((1, "d"), (3, "e")), 0)
     table.upsert(rows((3, "f"), (3, "g")), 1, remove=rows((2, None), (3, None)))
     table.upsert(rows((1, "replayed")), 1)
-    (tmp_path / "0000000002-changes").mkdir()
+    (tmp_path / "0000000002-0000000002").mkdir()
     assert table.next_version() == 2
     assert tuples(table.read()) == [(1, "d"), (3, "f"), (3, "g")]
 
     table.upsert(rows((2, "h")), 2)
     assert tuples(table.read()) == [(1, "d"), (2, "h"), (3, "f"), (3, "g")]
-    assert all("snapshot" in file for file in table.read().inputFiles())
+    assert all("0000000000-0000000002" in file for file in table.read().inputFiles())
     assert tuples(table.read(before=1)) == [(1, "d"), (2, "c"), (3, "e")]
 
 
+def test_a_large_run_is_not_rewritten_with_small_ones_and_a_lookup_reaches_the_scan(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], merge_after=2)
+    for version, size in enumerate((5000, 3, 4)):
+        table.upsert(spark.range(size, numPartitions=1).selectExpr("id AS key", f"'v{version}' AS text"), version)
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {f"{0:010}-{0:010}", f"{1:010}-{2:010}"}
+    found = table.read(only=keys_in(small_table(spark, [(2,), (4000,), (4000,), (9000,)], "key bigint"), "key"))
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(key,4000)" in capsys.readouterr().out
+    assert tuples(found) == [(2, "v2"), (4000, "v0")]
+
+
+def test_short_lived_scratch_removes_only_what_was_made_within_it(spark):
+    lasting = stage(spark.range(2))
+    with pytest.raises(RuntimeError), short_lived_scratch(spark):
+        (passing,) = map_side_by_side(spark, checkpoint, [spark.range(3)])
+        files = passing.inputFiles()
+        raise RuntimeError("made-up failure")
+    assert files and not any(exists(spark, file) for file in files)
+    assert lasting.count() == 2
+
+
 def test_staged_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

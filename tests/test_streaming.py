@@ -5,12 +5,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.datasets import NEW_YEAR, read_table, write_rows
+from tests import brute_force
+from tests.datasets import NEW_YEAR, UNBALANCED_BODIES, read_table, visit, write_rows
 from tests.helpers import assert_same_rows, run_definition, selected_cases, tuples
+from tillwise.operators.recency import COUNTERS
 from tillwise.plans.prediction import open_for_pricing
 from tillwise.queries.folder import visits_path
 from tillwise.schema import REQUEST_SCHEMA
-from tillwise.sources.scratch import checkpoint
+from tillwise.sources.filesystem import list_names
+from tillwise.sources.scratch import checkpoint, shared_folder
 from tillwise.streaming.feed import BrandDemand, PriceError
 from tillwise.streaming.requests import PriceScoring, RequestTraffic, RoutedScoring, SegmentScoring
 from tillwise.streaming.visits import CustomerSegments, VisitEnrichment
@@ -79,9 +82,43 @@ def test_invalid_visits_and_unusable_bodies_are_quarantined(spark, small_dir, tm
     invalid = run_definition("validate_visits", small_dir).select(["visit_seq", "failed_column"]).drop_null()
     assert_same_rows(spark.read.parquet(f"{tmp_path}/visits/invalid_visits").select(*invalid.column_names), invalid)
 
-    # A made-up request whose body is cut off, logged twice.
-    cut_off = {"request_id": 1, "received_at": NEW_YEAR, "endpoint": "segment", "request_body": '{"instances": [{'}
-    inbox = write_rows(tmp_path / "inbox.parquet", [cut_off] * 2, REQUEST_SCHEMA)
+    # Made-up requests with damaged bodies, each logged twice.
+    bodies = dict(enumerate(['{"instances": [{', *UNBALANCED_BODIES]))
+    requests = [dict(zip(REQUEST_SCHEMA.names, (no, NEW_YEAR, "segment", body))) for no, body in bodies.items()]
+    inbox = write_rows(tmp_path / "inbox.parquet", requests * 2, REQUEST_SCHEMA)
     assert SegmentScoring(spark, small_dir, str(tmp_path / "requests")).catch_up(inbox).isEmpty()
     rejected = spark.read.parquet(f"{tmp_path}/requests/rejected_requests")
-    assert tuples(rejected, "request_body") == [(cut_off["request_body"],)]
+    assert tuples(rejected, "request_id", "request_body") == list(bodies.items())
+    assert tuples(RequestTraffic(spark, str(tmp_path / "traffic")).catch_up(inbox), "n_rejected") == [(len(bodies),)]
+
+
+def rows_read_so_far(spark) -> dict[int, int]:
+    """The rows that each recent stage has read from files, by Spark's own bookkeeping."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, jvm.java.util.ArrayList()).take(300)
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+
+def test_the_cost_of_a_batch_does_not_grow_with_the_history_of_its_cards(spark, small_dir, tmp_path):
+    job, cost, per_day = CustomerSegments(spark, small_dir, str(tmp_path / "out")), [], 3000
+    scratch = list_names(spark, shared_folder(spark))
+    for day in range(10):
+        rows = [visit(day * per_day + no, max(no % 8 - 4, 0), day, brand=no % 3, units=1) for no in range(per_day)]
+        write_rows(tmp_path / "inbox" / f"{day}.parquet", rows)
+        last_stage = max(rows_read_so_far(spark))
+        job.catch_up(str(tmp_path / "inbox"))
+        cost.append(sum(count for stage, count in rows_read_so_far(spark).items() if stage > last_stage))
+    assert per_day < max(cost[-3:]) < 1.15 * cost[1]
+    assert list_names(spark, shared_folder(spark)) == scratch
+
+
+def test_counters_continue_through_ties_late_visits_and_days_before_zero(scaled_out, tmp_path):
+    random = np.random.default_rng(4)
+    drawn = random.integers((-25, -3, 0, 0, 0), (30, 5, 3, 2, 2), size=(450, 5)).tolist()
+    rows = [visit(no, max(card, 0), *rest) for no, (card, *rest) in zip(random.permutation(450).tolist(), drawn)]
+    for part in range(3):
+        write_rows(tmp_path / "inbox" / f"{part}.parquet", rows[part::3])
+    enriched = VisitEnrichment(scaled_out, str(tmp_path / "out")).catch_up(str(tmp_path / "inbox"), max_files=1)
+    assert {row[0]: row[1:] for row in tuples(enriched, "visit_seq", *COUNTERS)} == brute_force.recency_counters(rows)

@@ -12,7 +12,7 @@ from tillwise.models.feature_lists import STANDARD_ROLES
 from tillwise.models.prices import FeatureRoles
 from tillwise.operators.boosting import BoostingSettings
 from tillwise.operators.kmeans import KMeansSettings
-from tillwise.plans import enrichment, evaluation, ingest, prediction, refresh, segmentation, training
+from tillwise.plans import enrichment, evaluation, ingest, prediction, refresh, segmentation, training, tuning
 
 JOBS = (
     ingest.load_visit_files,
@@ -25,12 +25,17 @@ JOBS = (
     segmentation.assign_segments,
     segmentation.build_modelling_table,
     training.train_price_models,
-    training.select_price_features,
     training.train_workflow,
+    tuning.select_price_features,
+    tuning.tune_price_models,
+    tuning.tuned_release,
     prediction.predict_workflow,
+    prediction.predict_visit_files,
     prediction.retrain_and_publish,
     evaluation.evaluate_price_models,
     evaluation.promote_challenger,
+    evaluation.train_and_promote,
+    evaluation.backtest_release,
     refresh.merge_visit_feed,
     refresh.refresh_profiles,
     refresh.refresh_predictions,
@@ -43,12 +48,16 @@ def _roles(text: str) -> FeatureRoles:
     return {int(segment): roles for segment, roles in json.loads(text).items()}
 
 
-def _settings(kind: type) -> dict:
+def _settings(kind: type, per_segment: bool = False) -> dict:
     expected = f"a JSON object with some of: {', '.join(field.name for field in fields(kind))}"
+    expected += "; training jobs also take one such object for each segment number" if per_segment else ""
 
     def parse(text: str):
         try:
-            return kind(**json.loads(text))
+            given = dict(json.loads(text))
+            if per_segment and given and all(map(str.isdecimal, given)):
+                return {int(segment): kind(**settings) for segment, settings in given.items()}
+            return kind(**given)
         except (TypeError, ValueError) as error:
             raise argparse.ArgumentTypeError(f"expected {expected}") from error
 
@@ -59,13 +68,16 @@ def _settings(kind: type) -> dict:
 _OPTIONS = {
     "segments": {"type": int, "help": "number of segments"},
     "only_segments": {"type": int, "nargs": "+", "help": "the segments to train"},
-    "version": {"type": int, "help": "version of the price models; by default each segment's newest"},
+    "version": {"type": int, "help": "version of the price models; by default those in service"},
     "champion": {"type": int, "help": "version in use"},
     "challenger": {"type": int, "help": "version that may replace it"},
     "every_model": {"action": "store_true", "help": "score each visit with every segment's model"},
     "roles": {"type": _roles, "help": """'standard', or JSON such as {"0": {"id_marca": "cat", "edad": "impute"}}"""},
     "kmeans": _settings(KMeansSettings),
-    "boosting": _settings(BoostingSettings),
+    "boosting": _settings(BoostingSettings, per_segment=True),
+    "cutoff_day": {"type": int, "help": "the last day to train on"},
+    "input_format": {"choices": ("parquet", "csv")},
+    "output_format": {"choices": ("parquet", "csv")},
 }
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,7 +18,7 @@ def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     pool = ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE)
 
     def start(function: Callable, *args, **kwargs) -> Future:
-        future = pool.submit(inheritable_thread_target(spark)(function), *args, **kwargs)
+        future = pool.submit(copy_context().run, inheritable_thread_target(spark)(function), *args, **kwargs)
         started.append(future)
         return future
 

@@ -8,20 +8,20 @@ from collections.abc import Callable
 
 import numpy as np
 
+MAX_STEPS, TOLERANCE = 200, 1e-10
 
-def minimise(
-    sums_at: Callable[[np.ndarray], np.ndarray], start: np.ndarray, max_steps: int, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
+
+def minimise(sums_at: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Improve several ``(a, b)`` rows at once. Returns them with their sums of squared errors.
 
-    It ends when no row expects a step to lower its error by more than the share ``tolerance``.
+    It ends when no row expects a step to lower its error by more than the share ``TOLERANCE``.
     """
     params, sums, damping = start.copy(), sums_at(start), np.full(len(start), 1e-6)
-    for _ in range(max_steps):
+    for _ in range(MAX_STEPS):
         error, aa, ab, bb, pull_a, pull_b = sums.T
         aa, bb = aa * (1 + damping) + 1e-100, bb * (1 + damping) + 1e-100
         step = np.column_stack([bb * pull_a - ab * pull_b, aa * pull_b - ab * pull_a]) / (aa * bb - ab**2)[:, None]
-        if np.all(step[:, 0] * pull_a + step[:, 1] * pull_b <= tolerance * error + 1e-13):
+        if np.all(step[:, 0] * pull_a + step[:, 1] * pull_b <= TOLERANCE * error + 1e-13):
             break
         trial = sums_at(params + step)
         better = trial[:, 0] < error
@@ -47,6 +47,6 @@ def fit(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float, float
         gap, span = x[above] - x[above - 1], x[-1] - x[0]
         for width in np.geomspace(max(gap, 1e-12) / 4, max(span, 1e-12), 5):
             starts += [(middle / width, -1 / width) for middle in x[above - 1 : above + 1]]
-    params, errors = minimise(sums_at, np.array(starts), max_steps=200, tolerance=1e-10)
+    params, errors = minimise(sums_at, np.array(starts))
     a, b = params[errors.argmin()]
     return float(a), float(b), float(errors.min())

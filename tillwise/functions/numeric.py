@@ -43,10 +43,12 @@ def seeded_uniform(key: str, *seeds: object) -> str:
 
 def squared_distances_to(points: Iterable[Sequence[float]], columns: Sequence[str]) -> str:
     """An array with the squared Euclidean distance from the row to each of some fixed points."""
-    row = array(f"`{column}`" for column in columns)
-    squares = f"zip_with({row}, point, (own, other) -> (own - other) * (own - other))"
-    distance = f"aggregate({squares}, 0D, (total, square) -> total + square)"
-    return f"transform({array(array(map(double, point)) for point in points)}, point -> {distance})"
+
+    def distance_to(point: Sequence[float]) -> str:
+        offsets = (f"(`{column}` - {double(value)})" for column, value in zip(columns, point, strict=True))
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
+    return array(map(distance_to, points))
 
 
 def middle_of(sorted_values: str) -> str:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillwise.concurrency import map_side_by_side, side_by_side
 from tillwise.functions.trees import Node, Tree, TreeScorer
@@ -113,10 +113,11 @@ class PriceModels:
         return small_table(spark, rows, TREES_SCHEMA).coalesce(1)
 
     def save(self, spark: SparkSession, model_dir: str, version: int = 1) -> None:
-        """Store each model under its segment's number. Stored models of other segments stay."""
+        """Store the models as one version. Other versions stay."""
+        features = self.feature_table(spark).withColumn("model_version", F.lit(version))
         with side_by_side(spark) as start:
-            start(write_partitions, self.feature_table(spark), model_dir, FEATURES_TABLE, "cluster_no")
-            start(write_partitions, self.tree_table(spark, version), model_dir, TREES_TABLE, "cluster_no")
+            start(write_partitions, features, model_dir, FEATURES_TABLE, "model_version")
+            start(write_partitions, self.tree_table(spark, version), model_dir, TREES_TABLE, "model_version")
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str, version: int | None = None) -> Self:
@@ -126,15 +127,18 @@ class PriceModels:
         )
         features, trees = defaultdict(list), defaultdict(list)
         for row in sorted(feature_rows, key=lambda row: row["feature_no"]):
-            features[row["cluster_no"]].append(PriceFeature(row["feature"], row["feature_role"], row["fill_value"]))
+            feature = PriceFeature(row["feature"], row["feature_role"], row["fill_value"])
+            features[row["cluster_no"], row["model_version"]].append(feature)
         for row in sorted(tree_rows, key=lambda row: (row["model_version"], row["tree_no"], row["tree_id"])):
             trees[row["cluster_no"], row["model_version"]].append([Node(**node) for node in row["nodes"]])
         # Versions ascend, so a segment's newest is the one that stays in the mapping.
-        return cls({segment: PriceModel(features[segment], found) for (segment, _), found in trees.items()})
+        return cls({key[0]: PriceModel(features[key] or features[key[0], None], found) for key, found in trees.items()})
 
 
 def read_features(spark: SparkSession, model_dir: str) -> DataFrame:
-    return spark.read.schema(FEATURES_SCHEMA).parquet(child(model_dir, FEATURES_TABLE))
+    """The stored features. Those without a ``model_version`` serve all versions."""
+    schema = StructType([*FEATURES_SCHEMA, *struct_of(model_version=INT)])
+    return spark.read.schema(schema).parquet(child(model_dir, FEATURES_TABLE))
 
 
 def read_trees(spark: SparkSession, model_dir: str, version: int | None = None) -> DataFrame:

@@ -1,18 +1,31 @@
-"""Numbered sets of models that were trained together.
+"""The versions of the models in a folder, and which of them are in service.
 
-Segment numbers mean something only together with the price models fitted to them. So a training run writes
-into a folder of its own, and readers see that folder only once its manifest is there.
+Segment numbers mean something only together with the price models fitted to them. So a training run writes a
+release, a folder of its own that readers see only once its manifest is there. Model tables that lie directly in the
+folder, such as imported ones, may hold several versions that share one segment model.
+
+Until default versions have been recorded, the newest release is in service. After that only a new record changes it.
 """
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.filesystem import child, is_complete, list_names
+from tillwise.concurrency import map_side_by_side
+from tillwise.models.prices import FEATURES_TABLE, TREES_TABLE, PriceModels, read_trees
+from tillwise.models.segments import SEGMENT_MODEL_TABLE, SegmentModel
+from tillwise.sources.editions import current_edition, write_edition
+from tillwise.sources.filesystem import child, exists, is_complete, list_names
+from tillwise.sources.small_tables import fetch, small_table
 from tillwise.sources.tables import write_table
 
 MANIFEST = "manifest.json"
+DEFAULT_VERSIONS = "default_versions"
+
+_DEFAULTS_SCHEMA = "cluster int, default_version int"
 
 
 @dataclass(frozen=True)
@@ -21,20 +34,90 @@ class Release:
     folder: str
 
     def publish(self, manifest: DataFrame) -> None:
-        """Make this the current release. Call it after every model has been saved."""
+        """Let readers see this release. Call it after every model has been saved."""
         write_table(manifest, self.folder, MANIFEST, file_format="json")
 
 
+@dataclass(frozen=True)
+class StoredModels:
+    """Models that belong together, as they stood when they were opened.
+
+    ``folder`` holds the segment model. The price models are those of ``version``, or else each segment's ``defaults``,
+    or else each segment's newest in ``folder``.
+    """
+
+    spark: SparkSession
+    model_dir: str
+    folder: str
+    version: int | None
+    defaults: Mapping[int, int]
+
+    @classmethod
+    def open(cls, spark: SparkSession, model_dir: str, version: int | None = None) -> Self:
+        """The models of one version, or by default those in service."""
+        defaults = default_versions(spark, model_dir) if version is None else {}
+        folder = _folder_of(spark, model_dir, max(defaults.values(), default=version))
+        return cls(spark, model_dir, folder, version, defaults)
+
+    def load(self) -> tuple[SegmentModel, PriceModels]:
+        return tuple(map_side_by_side(self.spark, lambda load: load(), [self.segments, self.prices]))
+
+    def segments(self) -> SegmentModel:
+        return SegmentModel.load(self.spark, self.folder)
+
+    def has_prices(self) -> bool:
+        return exists(self.spark, child(self.folder, TREES_TABLE))
+
+    def prices(self) -> PriceModels:
+        if not self.defaults:
+            return PriceModels.load(self.spark, self.folder, self.version)
+        versions = sorted(set(self.defaults.values()))
+        loaded = map_side_by_side(self.spark, lambda one: self.open(self.spark, self.model_dir, one).prices(), versions)
+        of_version = dict(zip(versions, loaded))
+        return PriceModels({segment: of_version[one].by_segment[segment] for segment, one in self.defaults.items()})
+
+    def versions(self) -> dict[int, int]:
+        """For each segment that has a price model, its version."""
+        if self.defaults or not self.has_prices():
+            return dict(self.defaults)
+        newest = read_trees(self.spark, self.folder, self.version).groupBy("cluster_no").max("model_version")
+        return dict(row.values() for row in fetch(newest))
+
+
 def new_release(spark: SparkSession, model_dir: str) -> Release:
-    """An unused folder under ``model_dir``. What a stopped run left behind is never mixed into it."""
-    version = max((release.version for release in _releases(spark, model_dir)), default=0) + 1
+    """An unused version and folder under ``model_dir``. What a stopped run left behind is never mixed into it."""
+    loose = StoredModels(spark, model_dir, model_dir, None, {}).versions().values()
+    version = max([0, *loose, *(release.version for release in _releases(spark, model_dir))]) + 1
     return Release(version, child(model_dir, f"release-{version:06d}"))
 
 
-def current_models(spark: SparkSession, model_dir: str) -> str:
-    """The folder of the newest published release, or ``model_dir`` itself if it has none."""
+def default_versions(spark: SparkSession, model_dir: str) -> dict[int, int]:
+    """Each segment's recorded default version; none if nothing has been recorded."""
+    location = current_edition(spark, child(model_dir, DEFAULT_VERSIONS))
+    rows = fetch(spark.read.schema(_DEFAULTS_SCHEMA).parquet(location)) if location else []
+    return dict(row.values() for row in rows)
+
+
+def record_default_versions(spark: SparkSession, model_dir: str, versions: Mapping[int, int]) -> None:
+    """Put these versions, which must share their segment model, into service all at once."""
+    if versions != default_versions(spark, model_dir):
+        rows = small_table(spark, sorted(versions.items()), _DEFAULTS_SCHEMA).coalesce(1)
+        write_edition(rows, child(model_dir, DEFAULT_VERSIONS))
+
+
+def import_models(spark: SparkSession, source_dir: str, model_dir: str) -> None:
+    """Copy saved model tables into a folder in which releases and default versions can be added to them."""
+
+    def copy(name: str) -> None:
+        write_table(spark.read.parquet(child(source_dir, name)), model_dir, name)
+
+    map_side_by_side(spark, copy, [SEGMENT_MODEL_TABLE, FEATURES_TABLE, TREES_TABLE])
+
+
+def _folder_of(spark: SparkSession, model_dir: str, version: int | None) -> str:
+    """The published release of a version, or without one the newest; failing that, ``model_dir`` itself."""
     for release in reversed(_releases(spark, model_dir)):
-        if is_complete(spark, child(release.folder, MANIFEST)):
+        if version in (None, release.version) and is_complete(spark, child(release.folder, MANIFEST)):
             return release.folder
     return model_dir
 

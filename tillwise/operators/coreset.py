@@ -11,7 +11,7 @@ from tillwise.sources.small_tables import broadcast_if_small
 _POINTS_PER_RING = 32
 
 
-def coreset(points: DataFrame, features: Sequence[str], keys: Sequence[str], size: int | str, seed: int) -> DataFrame:
+def coreset(points: DataFrame, features: Sequence[str], keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """``(*keys, id, *features, weight, group_size, group_mean)`` for about ``size`` points of each group.
 
     Points lie in rings around their group's mean, each reaching twice the squared distance of the last
@@ -27,7 +27,7 @@ def coreset(points: DataFrame, features: Sequence[str], keys: Sequence[str], siz
         "*", f"floor(log2(1e-6 + {from_mean})) AS ring"
     )
     rings = ringed.groupBy(*keys, "ring").agg(F.expr("count(*) AS ring_size"))
-    chance = f"least(1D, ({size}) / group_size + {_POINTS_PER_RING} / ring_size)"
+    chance = f"least(1D, {size} / group_size + {_POINTS_PER_RING} / ring_size)"
     return (
         ringed.join(broadcast_if_small(rings), [*keys, "ring"])
         .where(f"{seeded_uniform('id', seed)} < {chance}")

@@ -17,8 +17,8 @@ def demand_ladder(data: ModellingData) -> DataFrame:
 
     Each row also carries its market's number of prices, ``n_steps``, and its ``total_units``.
     """
-    sales = data.where(IS_BRAND_SALE).table()
-    steps = sales.groupBy(*MARKET, "precio_compra").agg(F.expr("sum(cantidad) AS cantidad"), F.expr("1L AS step"))
+    sales = data.where(IS_BRAND_SALE).grouped(["id_marca", "precio_compra"], "sum(cantidad) AS bought")
+    steps = sales.groupBy(*MARKET, "precio_compra").agg(F.expr("sum(bought) AS cantidad"), F.expr("1L AS step"))
     return running_totals(checkpoint(steps), MARKET, ["precio_compra"], ["step", "cantidad"]).selectExpr(
         *MARKET,
         "int(step_running) AS step_no",

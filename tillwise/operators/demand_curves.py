@@ -9,9 +9,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillwise.functions import logistic
 from tillwise.functions.numeric import TOLERANCE, array, logistic_response
 from tillwise.functions.vectors import to_matrix
+from tillwise.operators.brands import with_unit_cost
 from tillwise.operators.demand import MARKET
 from tillwise.operators.running import quantile
 from tillwise.schema import DOUBLE, INT, LONG, struct_of
+from tillwise.sources.scratch import checkpoint
 from tillwise.sources.small_tables import broadcast_if_small, fetch, small_table
 
 CURVE_POINTS = 100_000
@@ -26,25 +28,27 @@ CURVE_SCHEMA = struct_of(
     sse=DOUBLE,
     lowest_price=DOUBLE,
     highest_price=DOUBLE,
+    market_units=LONG,
 )
 
 # The grid is generated in blocks, since Spark would fold a single range into one huge literal.
 _POINTS_PER_BLOCK = 1000
+_HALVINGS = 100
 _SCALED_PRICE = "((precio_compra - price_shift) / price_divisor)"
 _SHARE = "try_divide(demanda_acum, total_units)"
 
 
-def fit_demand_curves(ladder: DataFrame, max_knots: int = 1024) -> DataFrame:
+def fit_demand_curves(ladder: DataFrame, starting_knots: int = 1024) -> DataFrame:
     """Fit ``share = 1 / (1 + exp(a + b x))`` per segment and brand, with ``x`` the robust-scaled price.
 
-    Each ladder is averaged into at most ``max_knots`` knots, which one task can fit. For all but very long
-    ladders the knots are the points themselves; the others are then refined on all their points. Parameters
-    are null for a market with fewer than two prices or no units.
+    A task finds a good start on each ladder averaged into ``starting_knots`` knots, and every market is then fitted
+    on all its points. Parameters are null for a market with fewer than two prices or no units.
     """
+    ladder = checkpoint(ladder)
     scales = _price_scales(ladder)
     knots = (
         ladder.join(broadcast_if_small(scales), MARKET)
-        .groupBy(*scales.columns, F.expr(f"(step_no - 1L) * {max_knots} div n_steps AS knot_no"))
+        .groupBy(*scales.columns, F.expr(f"(step_no - 1L) * {starting_knots} div n_steps AS knot_no"))
         .agg(F.expr(f"avg({_SCALED_PRICE}) AS x"), F.expr(f"avg({_SHARE}) AS y"), F.expr("count(*) AS weight"))
     )
     arrow_schema = to_arrow_schema(CURVE_SCHEMA)
@@ -57,8 +61,8 @@ def fit_demand_curves(ladder: DataFrame, max_knots: int = 1024) -> DataFrame:
         return pa.Table.from_pylist([curve], arrow_schema)
 
     curves = fetch(knots.groupBy(*MARKET).applyInArrow(fit_knots, CURVE_SCHEMA))
-    if coarse := [curve for curve in curves if curve["n_points"] > max_knots and curve["sse"] is not None]:
-        _refine(coarse, ladder)
+    if started := [curve for curve in curves if curve["sse"] is not None]:
+        _refine(started, ladder)
     return small_table(ladder.sparkSession, [curve.values() for curve in curves], CURVE_SCHEMA)
 
 
@@ -74,6 +78,36 @@ def demand_curve_points(curves: DataFrame, points: int = CURVE_POINTS) -> DataFr
     )
 
 
+def curve_margin_price(curves: DataFrame, margins: DataFrame) -> DataFrame:
+    """Each curve's most profitable price within its ladder, with the units, margin and elasticity of demand there.
+
+    Buyers are taken to accept any lower price too, so demand is the units above a price's cumulative share. Where it
+    falls with the price, the margin has a single peak, which halving the range finds; else the best price is an end.
+    """
+
+    def share(price: str) -> str:
+        return logistic_response(f"(({price} - price_shift) / price_divisor)", "a_param", "b_param")
+
+    middle = "((ends[0] + ends[1]) / 2)"
+    margin_rises = f"({middle} - unit_cost) * b_param * {share(middle)} / price_divisor > -1"
+    halve = f"(ends, step) -> if({margin_rises}, array({middle}, ends[1]), array(ends[0], {middle}))"
+    peak = f"aggregate(sequence(1, {_HALVINGS}), array(lowest_price, highest_price), {halve})[0]"
+    outcome = f"price -> struct((1 - {share('price')}) * (price - unit_cost) AS gain, price)"
+    best = f"array_max(transform(array(lowest_price, {peak}, highest_price), {outcome})).price"
+    units = f"(1 - {share('best_price')}) * market_units"
+    return (
+        with_unit_cost(curves, margins)
+        .selectExpr("*", f"if(b_param IS NULL, NULL, {best}) AS best_price")
+        .selectExpr(
+            *MARKET,
+            *("price_shift", "price_divisor", "a_param", "b_param", "unit_cost", "best_price"),
+            f"{units} AS units",
+            f"{units} * (best_price - unit_cost) AS margin",
+            f"best_price * b_param * {share('best_price')} / price_divisor AS elasticity",
+        )
+    )
+
+
 def _price_scales(ladder: DataFrame) -> DataFrame:
     """Median and interquartile range of each market's prices, every price counting once."""
     q25, q50, q75 = (quantile("precio_compra", "step", level) for level in (0.25, 0.5, 0.75))
@@ -84,6 +118,7 @@ def _price_scales(ladder: DataFrame) -> DataFrame:
         F.expr(f"if({q75} - {q25} < {TOLERANCE}, 1D, {q75} - {q25}) AS price_divisor"),
         F.expr("min(precio_compra) AS lowest_price"),
         F.expr("max(precio_compra) AS highest_price"),
+        F.expr("max(total_units) AS market_units"),
     )
 
 
@@ -105,6 +140,6 @@ def _refine(curves: list[dict], ladder: DataFrame) -> None:
         return np.array([row["sums"] for row in sorted(fetch(sums), key=lambda row: row["curve_no"])])
 
     start = np.array([(curve["a_param"], curve["b_param"]) for curve in curves])
-    params, errors = logistic.minimise(sums_at, start, max_steps=100, tolerance=1e-6)
+    params, errors = logistic.minimise(sums_at, start)
     for curve, (a, b), error in zip(curves, params.tolist(), errors.tolist()):
         curve.update(a_param=a, b_param=b, sse=error)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.planning import shuffled
 from tillwise.operators.heavy_cards import visits_of
+from tillwise.sources.keyed_table import KeyedTable, keys_in
 from tillwise.sources.scratch import stage
 from tillwise.sources.small_tables import broadcast_if_small
 
@@ -32,18 +33,17 @@ class FeedChanges:
     changes: DataFrame
 
     @classmethod
-    def of(cls, stored: DataFrame, feed: DataFrame, recall: Sequence[str] = ("id",)) -> Self:
+    def of(cls, table: KeyedTable, feed: DataFrame, version: int, recall: Sequence[str] = ("id",)) -> Self:
         """Keep the deliveries that are newer than what is stored, so that order and repeats do not matter.
 
-        Only the ``recall`` columns of the stored visits are read.
+        Of the table as it stood before ``version``, only the delivered ranges and the ``recall`` columns are read.
         """
-        delivered = broadcast_if_small(feed.select("visit_seq").distinct())
-        previous = stored.join(delivered, "visit_seq", "left_semi").select(
+        previous = table.read(version, keys_in(feed, "visit_seq")).select(
             "visit_seq", F.struct("received_at", "delivery_id", *recall).alias("previous")
         )
         is_newer = "(received_at, delivery_id) > (previous.received_at, previous.delivery_id)"
         changes = latest_deliveries(feed).join(shuffled(previous), "visit_seq", "left")
-        return cls(stored, stage(changes.where(f"previous.delivery_id IS NULL OR {is_newer}")))
+        return cls(table.read(version), stage(changes.where(f"previous.delivery_id IS NULL OR {is_newer}")))
 
     @property
     def incoming(self) -> DataFrame:

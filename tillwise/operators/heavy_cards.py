@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.numeric import array
 from tillwise.functions.planning import shuffled
 from tillwise.settings import HEAVY_CARD_VISITS, shuffle_partitions
 from tillwise.sources.small_tables import broadcast_if_small, check_broadcast_size
@@ -14,47 +15,53 @@ from tillwise.sources.small_tables import broadcast_if_small, check_broadcast_si
 # Up to this many heavy cards are written into plans as a list. More are looked up by a join.
 MAX_LISTED_CARDS = 1000
 
+# A card at the threshold is dealt into this many lanes, and larger ones into more, up to a number per partition.
+_LANES_AT_THRESHOLD = 32
 _LANES_PER_PARTITION = 4
+_OWN_LANE = "pmod(hash(visit_seq), coalesce(n_lanes, 1)) AS lane"
 
 
 @dataclass(frozen=True)
 class HeavyCards:
-    """The cards whose visits must never be brought together: a short list of ``ids``, or else a ``table``."""
+    """The cards whose visits must never be brought together, each with the number of lanes that it needs.
+
+    They are a short list of ``ids`` and ``lanes``, or else a ``table``.
+    """
 
     ids: tuple[int, ...] = ()
+    lanes: tuple[int, ...] = ()
     table: DataFrame | None = None
 
     @classmethod
     def find(cls, visits: DataFrame) -> Self:
         """Count visits per card in a pass over the ``id`` column."""
+        spark = visits.sparkSession
         counts = visits.where("id IS NOT NULL").groupBy("id").count()
-        heavy = counts.where(f"count > {HEAVY_CARD_VISITS.of(visits.sparkSession)}")
+        heavy = counts.where(f"count > {HEAVY_CARD_VISITS.of(spark)}").selectExpr("id", _lanes_for(spark, "count"))
         listed = heavy.orderBy("id").take(MAX_LISTED_CARDS + 1)
         if len(listed) <= MAX_LISTED_CARDS:
-            return cls(ids=tuple(row.id for row in listed))
-        return cls(table=broadcast_if_small(heavy.selectExpr("id", "true AS is_heavy")))
+            return cls(*zip(*listed))
+        return cls(table=broadcast_if_small(heavy))
 
     def __bool__(self) -> bool:
         return bool(self.ids) or self.table is not None
 
     def ordinary(self, visits: DataFrame) -> DataFrame:
-        return self._flagged(visits).where("NOT is_heavy").selectExpr(*visits.columns) if self else visits
+        return self._with_lanes(visits).where("n_lanes IS NULL").selectExpr(*visits.columns) if self else visits
 
     def heavy(self, visits: DataFrame) -> DataFrame:
-        return self._flagged(visits).where("is_heavy").selectExpr(*visits.columns)
+        return self._with_lanes(visits).where("n_lanes IS NOT NULL").selectExpr(*visits.columns)
 
     def join(self, visits: DataFrame, lookup: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
         """Inner-join visits to ``lookup`` on ``id`` and the ``also_on`` columns, in which null matches null.
 
-        A heavy card's visits are salted into lanes by ``visit_seq``, and only its lookup rows are repeated.
+        A heavy card's visits are salted into its lanes by ``visit_seq``, and only its lookup rows are repeated.
         """
         keys = list(also_on)
         if self:
-            lanes = _LANES_PER_PARTITION * shuffle_partitions(visits.sparkSession)
-            own_lane = f"if(is_heavy, pmod(hash(visit_seq), {lanes}), 0) AS lane"
-            every_lane = f"explode(sequence(0, if(is_heavy, {lanes - 1}, 0))) AS lane"
-            visits = self._flagged(visits).selectExpr("* EXCEPT (is_heavy)", own_lane)
-            lookup = self._flagged(lookup).selectExpr("* EXCEPT (is_heavy)", every_lane)
+            visits = self._with_lanes(visits).selectExpr("* EXCEPT (n_lanes)", _OWN_LANE)
+            every_lane = "explode(sequence(0, coalesce(n_lanes, 1) - 1)) AS lane"
+            lookup = self._with_lanes(lookup).selectExpr("* EXCEPT (n_lanes)", every_lane)
             keys.append("lane")
         renamed = {key: f"lookup_{key}" for key in ["id", *keys]}
         matches = " AND ".join(["id = lookup_id", *(f"{key} <=> lookup_{key}" for key in keys)])
@@ -62,17 +69,32 @@ class HeavyCards:
         return joined.drop("lane", *renamed.values())
 
     def join_days(self, heavy_visits: DataFrame, days: DataFrame) -> DataFrame:
-        """Put facts about each card and day beside heavy cards' visits, without moving them if it can."""
+        """Put facts about each card and day beside heavy cards' visits, without moving them if it can.
+
+        Otherwise a day is copied only to the lanes in which it has visits, so never more often than it has visits.
+        """
+        day = ["id", "dia_visita"]
         days, is_small = check_broadcast_size(days)
         if is_small:
-            return heavy_visits.join(F.broadcast(days), ["id", "dia_visita"])
-        return self.join(heavy_visits, days, also_on=["dia_visita"])
+            return heavy_visits.join(F.broadcast(days), day)
+        dealt = self._with_lanes(heavy_visits).selectExpr("* EXCEPT (n_lanes)", _OWN_LANE)
+        copies = dealt.select(*day, "lane").distinct().join(shuffled(days), day)
+        return dealt.join(shuffled(copies), [*day, "lane"]).drop("lane")
 
-    def _flagged(self, rows: DataFrame) -> DataFrame:
+    def _with_lanes(self, rows: DataFrame) -> DataFrame:
+        """Add ``n_lanes``, which is null for ordinary cards."""
         if self.table is not None:
-            return rows.join(self.table, "id", "left").fillna(False, ["is_heavy"])
-        is_listed = f"id IN ({', '.join(f'{card}L' for card in self.ids)})" if self.ids else "false"
-        return rows.selectExpr("*", f"{is_listed} AS is_heavy")
+            return rows.join(self.table, "id", "left")
+        if not self.ids:
+            return rows.selectExpr("*", "int(NULL) AS n_lanes")
+        ids, lanes = [f"{card}L" for card in self.ids], self.lanes or [_LANES_AT_THRESHOLD] * len(self.ids)
+        of_card = f"map_from_arrays({array(ids)}, {array(lanes)})[id]"
+        return rows.selectExpr("*", f"if(id IN ({', '.join(ids)}), {of_card}, NULL) AS n_lanes")
+
+
+def _lanes_for(spark: SparkSession, visits: str) -> str:
+    by_size = f"ceil({_LANES_AT_THRESHOLD} * {visits} / {max(HEAVY_CARD_VISITS.of(spark), 1)})"
+    return f"int(least({by_size}, {visits}, {_LANES_PER_PARTITION * shuffle_partitions(spark)})) AS n_lanes"
 
 
 def visits_of(visits: DataFrame, customers: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Customers' visit histories: the starting point of every per-customer job."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -8,47 +11,61 @@ from tillwise.operators.heavy_cards import HeavyCards
 from tillwise.operators.profiles import ALL_VISITS, Scope, profile_heavy_cards, profile_ordinary_cards
 from tillwise.operators.recency import COUNTERS, counters_by_day, counters_by_visit
 from tillwise.operators.visits import priced_visits
+from tillwise.sources.scratch import persisted, stage
 
 
 class VisitHistory:
     """The valid, priced visits of a raw visit table, and the heavy cards among them.
 
-    Ordinary cards are shuffled once, by ``id``. Heavy cards take a route that pre-aggregates instead, and
-    both routes give the same values.
+    Ordinary cards are shuffled once, by ``id``. The visits of heavy cards lie all over the table, so they are picked
+    out once; they then take a route that pre-aggregates instead. Both routes give the same values.
     """
 
     def __init__(self, raw_visits: DataFrame, cards: HeavyCards | None = None):
         self._raw = raw_visits
         self.visits = priced_visits(raw_visits)
         self.cards = HeavyCards.find(raw_visits) if cards is None else cards
+        self._picked_out: DataFrame | None = None
 
-    @cached_property
-    def _ordinary(self) -> DataFrame:
-        return counters_by_visit(self.cards.ordinary(self.visits))
-
-    @cached_property
-    def _heavy(self) -> DataFrame:
-        return counters_by_day(self.cards.heavy(self.visits), self.cards)
-
-    def until(self, last_day: int) -> "VisitHistory":
+    def until(self, last_day: int) -> Self:
         """The histories up to and including a day."""
         return VisitHistory(self._raw.where(f"dia_visita <= {last_day}"), self.cards)
 
     def enriched(self) -> DataFrame:
         """Every valid visit with price paid, spend, promotion flag and the four recency counters."""
-        return self._ordinary.union(self._heavy) if self.cards else self._ordinary
+        return self._ordinary.union(self._heavy(self.visits.columns)) if self.cards else self._ordinary
+
+    @contextmanager
+    def enriched_once(self) -> Iterator[DataFrame]:
+        """Yield ``enriched``. Within the block, profiles reuse its rows and their partitioning."""
+        with persisted(self._ordinary):
+            yield self.enriched()
 
-    def profiles(self, scope: Scope = ALL_VISITS) -> DataFrame:
-        """One row per customer with a purchase. Counters follow all valid visits, whatever the scope."""
-        return self._roll_up(scope).drop("n_visits")
+    def profiles(self, scope: Scope = ALL_VISITS, situation: Sequence[str] = ()) -> DataFrame:
+        """One row per customer with a purchase. Counters follow all valid visits, whatever the scope.
 
-    def approximate_medians(self, rank_error: float = 0.001) -> DataFrame:
-        """Each profiled customer's visit count and six medians: exact, or sketched for heavy cards."""
+        With ``situation``, a row is repeated for each combination of these columns among the customer's valid visits.
+        """
+        return self._roll_up(scope, situation).drop("n_visits")
+
+    def medians(self) -> DataFrame:
+        """Each profiled customer's visit count and six medians, which are exact for cards of any size."""
         medians = [f"{column}_median" for column in ("total_dia", "precio_compra", *COUNTERS)]
-        return self._roll_up(ALL_VISITS, rank_error).select("id", "n_visits", *medians)
+        return self._roll_up(ALL_VISITS, ()).select("id", "n_visits", *medians)
+
+    @cached_property
+    def _ordinary(self) -> DataFrame:
+        return counters_by_visit(self.cards.ordinary(self.visits))
+
+    def _heavy(self, columns: Sequence[str]) -> DataFrame:
+        """The heavy cards' visits with their counters and at least these columns."""
+        if self._picked_out is None or not set(columns) <= set(self._picked_out.columns):
+            wanted = [name for name in self.visits.columns if name in columns]
+            self._picked_out = counters_by_day(stage(self.cards.heavy(self.visits).select(*wanted)), self.cards)
+        return self._picked_out
 
-    def _roll_up(self, scope: Scope, median_rank_error: float = 0) -> DataFrame:
-        profiles = profile_ordinary_cards(self._ordinary, scope)
+    def _roll_up(self, scope: Scope, situation: Sequence[str]) -> DataFrame:
+        profiles = profile_ordinary_cards(self._ordinary, scope, situation)
         if self.cards:
-            profiles = profiles.union(profile_heavy_cards(self._heavy, scope, median_rank_error))
+            profiles = profiles.union(profile_heavy_cards(self._heavy([*scope.inputs, *situation]), scope, situation))
         return profiles

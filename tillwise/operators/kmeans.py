@@ -25,15 +25,16 @@ from tillwise.functions.vectors import (
 from tillwise.operators.coreset import coreset
 from tillwise.sources.small_tables import fetch
 
-# Which set of points is clustered, and into how many clusters.
-Fit = tuple[int, int]
-
-_FEW_POINTS = 200
+# Which set of points is clustered, then into how many clusters, then whatever else tells fits apart.
+Fit = tuple[int, ...]
 
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """A fit ends when moving its centres would lower the inertia by less than the share ``tolerance``."""
+    """A fit ends when moving its centres would lower the inertia by less than the share ``tolerance``.
+
+    Each of the ``restarts`` draws its starting centres from a weighted sample of about ``coreset_size`` points.
+    """
 
     seed: int = 42
     restarts: int = 10
@@ -65,36 +66,40 @@ def fit_kmeans(
 ) -> dict[Fit, Clustering]:
     """Cluster each ``set_no`` of ``(set_no, id, *features)`` once for every k. ``points`` is read many times.
 
-    The best of several starts is chosen on a coreset, and then improved on all points until it settles.
+    One pass ranks all starts by their inertia on all points, and the best is then improved until it settles.
     A centre stays empty only if there are fewer than k different points.
     """
-    pending, finished = _starting_centres(points, features, ks, settings), {}
-    for _ in range(settings.max_passes):
-        if not pending:
+    starts = lloyd_pass(points, features, _starting_centres(points, features, ks, settings))
+    # Rounding keeps the order of equally good starts free of floating-point noise. The best of a fit comes last.
+    ranked = sorted(starts, key=lambda start: (-float(f"{starts[start].inertia:.9e}"), start))
+    finished = moving = {start[:2]: starts[start] for start in ranked}
+    for _ in range(settings.max_passes - 1):
+        steps = {fit: _next_centres(clustering, settings.tolerance) for fit, clustering in moving.items()}
+        moving = lloyd_pass(points, features, {fit: centres for fit, centres in steps.items() if centres is not None})
+        if not moving:
             break
-        clusterings = lloyd_pass(points, features, pending)
-        finished |= clusterings
-        steps = {fit: _next_centres(clustering, settings.tolerance) for fit, clustering in clusterings.items()}
-        pending = {fit: centres for fit, centres in steps.items() if centres is not None}
+        finished = finished | moving
     return finished
 
 
 def lloyd_pass(points: DataFrame, features: Sequence[str], centres: Mapping[Fit, np.ndarray]) -> dict[Fit, Clustering]:
     """Assign every point to its nearest centre in each fit, in one scan. Only tallies are shuffled."""
-    width = len(features)
+    if not centres:
+        return {}
+    width, fits = len(features), list(centres)
     tallies = points.selectExpr("set_no", *features).mapInArrow(
         lambda batches: _tally(batches, centres),
-        "set_no int, k int, centre_no int, totals array<double>, farthest array<double>",
+        "fit_no int, centre_no int, totals array<double>, farthest array<double>",
     )
-    merged = tallies.groupBy("set_no", "k", "centre_no").agg(
+    merged = tallies.groupBy("fit_no", "centre_no").agg(
         F.expr(f"{array(f'sum(totals[{position}])' for position in range(2 + width))} AS totals"),
         F.expr("max(farthest) AS farthest"),
     )
     totals = {fit: np.zeros((len(at), 2 + width)) for fit, at in centres.items()}
     farthest = {fit: np.zeros((len(at), 1 + width)) for fit, at in centres.items()}
     for row in fetch(merged):
-        totals[row["set_no"], row["k"]][row["centre_no"]] = row["totals"]
-        farthest[row["set_no"], row["k"]][row["centre_no"]] = row["farthest"]
+        totals[fits[row["fit_no"]]][row["centre_no"]] = row["totals"]
+        farthest[fits[row["fit_no"]]][row["centre_no"]] = row["farthest"]
     return {
         fit: Clustering(
             centres=centres[fit],
@@ -125,7 +130,7 @@ def _tally(batches, centres: Mapping[Fit, np.ndarray]):
     farthest = {fit: np.zeros((len(at), 1 + at.shape[1])) for fit, at in centres.items()}
     for batch in batches:
         rows = to_matrix(batch.columns)
-        sets = {set_no: rows[rows[:, 0] == set_no, 1:] for set_no in {set_no for set_no, _ in centres}}
+        sets = {set_no: rows[rows[:, 0] == set_no, 1:] for set_no in {fit[0] for fit in centres}}
         for fit, at in centres.items():
             points = sets[fit[0]]
             if not len(points):
@@ -137,10 +142,10 @@ def _tally(batches, centres: Mapping[Fit, np.ndarray]):
             totals[fit] += np.column_stack([members.sum(axis=1), distances.sum(axis=1), members @ offsets])
             candidates = np.column_stack([distances.max(axis=1), points[distances.argmax(axis=1)]])
             farthest[fit] = np.where(candidates[:, :1] > farthest[fit][:, :1], candidates, farthest[fit])
-    keys = np.array([(*fit, number) for fit, at in centres.items() for number in range(len(at))], dtype=np.int32)
+    keys = np.array([(no, number) for no, at in enumerate(centres.values()) for number in range(len(at))], np.int32)
     yield pa.record_batch(
         [*keys.T, to_lists(np.vstack(list(totals.values()))), to_lists(np.vstack(list(farthest.values())))],
-        names=["set_no", "k", "centre_no", "totals", "farthest"],
+        names=["fit_no", "centre_no", "totals", "farthest"],
     )
 
 
@@ -159,29 +164,24 @@ def _starting_centres(
 ) -> dict[Fit, np.ndarray]:
     seed, restarts = settings.seed, settings.restarts
 
-    def best_start(group: pa.Table) -> pa.Table:
+    def draw_starts(group: pa.Table) -> pa.Table:
         set_no, k = group["set_no"][0].as_py(), group["k"][0].as_py()
         rows = to_matrix(group.sort_by("id").select(["weight", *features]).columns)
         random = np.random.default_rng([seed, set_no, k])
-        # Among few points, starts differ more in quality and cost next to nothing.
-        attempts = restarts * (4 if len(rows) < _FEW_POINTS else 1)
-        starts = (_weighted_kmeans(rows[:, 1:], rows[:, 0], k, random) for _ in range(attempts))
-        _, centres = min(starts, key=lambda start: start[0])
-        return group.select(["set_no", "k"]).slice(0, 1).append_column("centres", [[centres.tolist()]])
+        drawn = [_weighted_kmeans(rows[:, 1:], rows[:, 0], k, random).tolist() for _ in range(restarts)]
+        return group.select(["set_no", "k"]).slice(0, 1).append_column("starts", [[drawn]])
 
     starts = (
         coreset(points, features, ["set_no"], settings.coreset_size, seed)
         .selectExpr("set_no", "id", "weight", *features, f"explode({array(ks)}) AS k")
         .groupBy("set_no", "k")
-        .applyInArrow(best_start, "set_no int, k int, centres array<array<double>>")
+        .applyInArrow(draw_starts, "set_no int, k int, starts array<array<array<double>>>")
     )
-    return {(row["set_no"], row["k"]): np.array(row["centres"]) for row in fetch(starts)}
+    return {(row["set_no"], row["k"], no): np.array(at) for row in fetch(starts) for no, at in enumerate(row["starts"])}
 
 
-def _weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Inertia and centres of one greedy k-means++ start on a coreset (Arthur and Vassilvitskii, 2007)."""
+def _weighted_kmeans(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """The centres of one greedy k-means++ start on a coreset (Arthur and Vassilvitskii, 2007)."""
     centres = np.tile(random.choice(points, p=weights / weights.sum()), (k, 1))
     nearest = squared_norms(points - centres[0])
     for number in range(1, k):
@@ -198,4 +198,4 @@ def _weighted_kmeans(
         mass = members.sum(axis=1, keepdims=True)
         centres = np.divide(members @ points, mass, out=centres, where=mass > 0)
         previous, inertia = inertia, squared_distances(centres, points).min(axis=0) @ weights
-    return inertia, centres
+    return centres

@@ -12,38 +12,47 @@ from pyspark.sql import functions as F
 from tillwise.functions.numeric import array
 from tillwise.functions.planning import shuffled
 from tillwise.models.prices import PriceModels
+from tillwise.models.segments import SegmentModel
 from tillwise.operators.brands import with_unit_cost
 from tillwise.operators.distribution import Distribution
-from tillwise.operators.modelling import LABEL, ModellingData
+from tillwise.operators.history import VisitHistory
+from tillwise.operators.modelling import LABEL, VISIT_COLUMNS, ModellingData
 from tillwise.operators.visits import HAS_PRICE, IS_BRAND_SALE
 from tillwise.schema import PRICE_COLUMNS
 
 _EACH_BRAND = "posexplode_outer(brand_prices) AS (brand_no, prices)"
 
 
-def predict_prices(data: ModellingData, models: PriceModels) -> DataFrame:
-    """A price for every visit and brand, from the model of the customer's own segment."""
-    return _predict(data, models, model_cluster="cluster").drop("model_cluster")
+def price_visits(
+    history: VisitHistory, segments: SegmentModel, models: PriceModels, every_model: bool = False
+) -> DataFrame:
+    """A price for every visit and brand from the model of the customer's own segment.
 
-
-def predict_with_every_model(data: ModellingData, models: PriceModels) -> DataFrame:
-    """A price for every visit and brand from each segment's model, which ``model_cluster`` names."""
-    return _predict(data, models, model_cluster=f"explode({array(sorted(models.by_segment))}::array<int>)")
-
-
-def _predict(data: ModellingData, models: PriceModels, model_cluster: str) -> DataFrame:
-    situation = [name for name in data.visit_columns(models.features) if name != "id_marca"]
+    With ``every_model`` it is from each segment's model, which ``model_cluster`` names. The pass that profiles the
+    customers also gathers their situations, so the visits are read once for that and once to attach the prices.
+    """
+    situation = [name for name in models.features if name in VISIT_COLUMNS and name != "id_marca"]
+    model_cluster = f"explode({array(sorted(models.by_segment))}::array<int>)" if every_model else "cluster"
     priced = (
-        data.grouped(situation)
+        segments.assign(history.profiles(situation=situation))
         .selectExpr("*", f"{model_cluster} AS model_cluster")
         .withColumn("brand_prices", models.brand_prices("model_cluster"))
         .select("id", *situation, "cluster", "model_cluster", "brand_prices")
     )
-    return (
-        data.cards.join(data.visits, priced, also_on=situation)
+    prices = (
+        history.cards.join(history.visits, priced, also_on=situation)
         .selectExpr("visit_seq", "model_cluster", "id", "cluster", _EACH_BRAND)
         .selectExpr("visit_seq", "brand_no + 1 AS id_marca", "model_cluster", "id", "cluster", "prices")
     )
+    return prices if every_model else prices.drop("model_cluster")
+
+
+def own_brand_estimates(data: ModellingData, models: PriceModels) -> DataFrame:
+    """Every visit with its ``cluster`` and the price ``predicted`` for its own brand; null without a profile."""
+    situation = data.visit_columns(models.features)
+    cases = data.visits.select("id", *situation).distinct().join(shuffled(data.customers), "id", "left")
+    estimates = cases.select("id", *situation, "cluster", models.price().alias("predicted"))
+    return data.cards.join(data.visits, estimates, also_on=situation)
 
 
 def customer_price_list(data: ModellingData, models: PriceModels, margins: DataFrame) -> DataFrame:
@@ -111,6 +120,21 @@ def compare_models(data: ModellingData, champion: PriceModels, challenger: Price
     )
 
 
+def compare_estimates(visits: DataFrame, condition: str = "true") -> DataFrame:
+    """``compare_models`` in one row, from each visit's ``champion_predicted`` and the challenger's ``predicted``.
+
+    The errors cover the visits that both estimate and that meet the condition.
+    """
+    counted = f"FILTER (WHERE {condition} AND predicted IS NOT NULL AND champion_predicted IS NOT NULL)"
+    champion, challenger = (f"avg(pow({name} - {LABEL}, 2)) {counted}" for name in ("champion_predicted", "predicted"))
+    return visits.selectExpr(
+        f"count(*) {counted} AS n",
+        f"{champion} AS champion_mse",
+        f"{challenger} AS challenger_mse",
+        f"coalesce({challenger} < {champion}, count(champion_predicted) = 0 AND count(*) > 0) AS challenger_wins",
+    )
+
+
 def paid_and_predicted(data: ModellingData, models: PriceModels) -> Distribution:
     """The distributions of the 'actual' and the 'predicted' price of purchases, per segment and brand."""
     keys = ["cluster", "id_marca", "series"]

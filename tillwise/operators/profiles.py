@@ -1,12 +1,13 @@
 """Roll enriched visits up to one profile per customer who has bought something."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import array, middle_of
-from tillwise.operators.distribution import Distribution
+from tillwise.operators.distribution import Distribution, value_counts
 from tillwise.operators.visits import IS_PURCHASE, all_present
 from tillwise.schema import BRAND_CODES, DEMOGRAPHICS
 
@@ -24,6 +25,8 @@ STATISTICS = {
 MEDIAN_INPUTS = tuple(column for column, statistics in STATISTICS.items() if "median" in statistics)
 
 _MERGED_BY = {"max": "max", "min": "min", "sum": "sum", "count": "sum"}
+_IS_BUYER = "incidencia_compra_sum > 0"
+_PROMOTION_RATIO = "compra_promo_sum / incidencia_compra_sum AS ratio_promo"
 
 
 @dataclass(frozen=True)
@@ -34,33 +37,43 @@ class Scope:
     purchases_only: bool
 
     def select(self, visits: DataFrame) -> DataFrame:
-        complete = visits.where(all_present(self.demographics))
-        return complete.where(IS_PURCHASE) if self.purchases_only else complete
+        return visits.where(self.condition)
+
+    @property
+    def condition(self) -> str:
+        return all_present(self.demographics) + (f" AND {IS_PURCHASE}" if self.purchases_only else "")
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The columns of enriched visits that a profile is made from."""
+        return ("id", "dia_visita", "visit_seq", "id_marca", "cantidad", *STATISTICS, *self.demographics)
 
 
 ALL_VISITS = Scope(DEMOGRAPHICS, purchases_only=False)
 PURCHASES = Scope((*DEMOGRAPHICS, "tamanio_ciudad"), purchases_only=True)
 
 
-def profile_ordinary_cards(enriched: DataFrame, scope: Scope) -> DataFrame:
+def profile_ordinary_cards(enriched: DataFrame, scope: Scope, situation: Sequence[str] = ()) -> DataFrame:
     """Profiles in one aggregation, which reuses the partitioning of the recency window.
 
-    Medians come from each customer's sorted values, whose number the heavy-card threshold bounds.
+    Medians and situations come from lists of each customer's values, whose number the heavy-card threshold bounds.
     """
+    only = f" FILTER (WHERE {scope.condition})" if situation else ""
     aggregates = [
-        *(f"{function}({argument}) AS {name}" for name, (function, argument) in _tallies().items()),
-        *(f"sort_array(collect_list({column})) AS {column}_values" for column in MEDIAN_INPUTS),
-        f"max(struct(dia_visita, visit_seq, {', '.join(scope.demographics)})) AS last_visit",
+        *(f"{function}({argument}){only} AS {name}" for name, (function, argument) in _tallies().items()),
+        *(f"sort_array(collect_list({column}){only}) AS {column}_values" for column in MEDIAN_INPUTS),
+        f"max(struct(dia_visita, visit_seq, {', '.join(scope.demographics)})){only} AS last_visit",
     ]
-    totals = scope.select(enriched).groupBy("id").agg(*map(F.expr, aggregates))
-    return _finish(totals, scope, median=middle_of("{0}_values"))
+    if situation:
+        aggregates.append(f"collect_set(struct({', '.join(situation)})) AS situations")
+        totals = enriched.groupBy("id").agg(*map(F.expr, aggregates)).selectExpr("*", "inline(situations)")
+    else:
+        totals = scope.select(enriched).groupBy("id").agg(*map(F.expr, aggregates))
+    return _finish(totals, scope, middle_of("{0}_values"), situation)
 
 
-def profile_heavy_cards(enriched: DataFrame, scope: Scope, median_rank_error: float = 0) -> DataFrame:
-    """Profiles from daily tallies and from value counts, which map tasks fold before anything is shuffled.
-
-    With a ``median_rank_error`` above 0, sketches take the place of the value counts.
-    """
+def profile_heavy_cards(enriched: DataFrame, scope: Scope, situation: Sequence[str] = ()) -> DataFrame:
+    """Profiles from daily tallies and from value counts, which map tasks fold before anything is shuffled."""
     visits, tallies = scope.select(enriched), _tallies()
     days = visits.groupBy("id", "dia_visita").agg(
         *(F.expr(f"{function}({argument}) AS {name}") for name, (function, argument) in tallies.items()),
@@ -70,20 +83,28 @@ def profile_heavy_cards(enriched: DataFrame, scope: Scope, median_rank_error: fl
         *(F.expr(f"{_MERGED_BY[function]}({name}) AS {name}") for name, (function, _) in tallies.items()),
         F.expr(f"max(struct(dia_visita, {', '.join(scope.demographics)})) AS last_visit"),
     )
-    medians = _sketched_medians(visits, median_rank_error) if median_rank_error else _exact_medians(visits)
-    return _finish(totals.join(medians, "id"), scope, median="{0}_median")
+    medians = dict.fromkeys(MEDIAN_INPUTS, ["median"])
+    totals = totals.join(_from_counts(value_counts(visits, MEDIAN_INPUTS, by=["id"]), medians), "id")
+    if situation:
+        totals = totals.join(enriched.select("id", *situation).distinct(), "id")
+    return _finish(totals, scope, "{0}_median", situation)
 
 
-def _exact_medians(visits: DataFrame) -> DataFrame:
-    medians = Distribution.of(visits, MEDIAN_INPUTS, by=["id"]).summary({"median": 0.5})
-    columns = (f"max(if(column_name = '{name}', median, NULL)) AS {name}_median" for name in MEDIAN_INPUTS)
-    return medians.groupBy("id").agg(*map(F.expr, columns))
+def statistics_from_counts(counts: DataFrame) -> DataFrame:
+    """The ``STATISTICS`` and promotion ratio of each buyer, from rows of ``(id, column_name, value, n)``."""
+    return _from_counts(counts, STATISTICS).where(_IS_BUYER).selectExpr("*", _PROMOTION_RATIO)
 
 
-def _sketched_medians(visits: DataFrame, rank_error: float) -> DataFrame:
-    accuracy = int(2 / rank_error)
-    columns = (f"percentile_approx(double({name}), 0.5, {accuracy}) AS {name}_median" for name in MEDIAN_INPUTS)
-    return visits.groupBy("id").agg(*map(F.expr, columns))
+def _from_counts(counts: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
+    formulas = {"max": "max_value", "min": "min_value", "mean": "mean", "median": "median", "sum": "mean * n"}
+    columns = []
+    for column, statistics in wanted.items():
+        for statistic in statistics:
+            value = f"max(if(column_name = '{column}', {formulas[statistic]}, NULL))"
+            without_values = 0 if statistic == "sum" else "NULL"
+            columns.append(f"coalesce({value}, {without_values}) AS {column}_{statistic}")
+    summary = Distribution(counts, ["id", "column_name"]).summary({"median": 0.5})
+    return summary.groupBy("id").agg(*map(F.expr, columns))
 
 
 def _tallies() -> dict[str, tuple[str, str]]:
@@ -98,7 +119,7 @@ def _tallies() -> dict[str, tuple[str, str]]:
     return tallies
 
 
-def _finish(totals: DataFrame, scope: Scope, median: str) -> DataFrame:
+def _finish(totals: DataFrame, scope: Scope, median: str, situation: Sequence[str]) -> DataFrame:
     """Profile columns from tallies. ``median`` is the expression for a median, with {0} for its input's name."""
     formulas = {
         "max": "{0}_max",
@@ -112,7 +133,7 @@ def _finish(totals: DataFrame, scope: Scope, median: str) -> DataFrame:
     top_brand = "int(array_position(units, array_max(units))) - 1"
     most_frequent = "int(array_position(visits, array_max(visits))) - 1"
     is_tied = "size(array_remove(visits, array_max(visits))) < size(visits) - 1"
-    buyers = totals.where("incidencia_compra_sum > 0").selectExpr("*", f"{units} AS units", f"{visits} AS visits")
+    buyers = totals.where(_IS_BUYER).selectExpr("*", f"{units} AS units", f"{visits} AS visits")
     return buyers.selectExpr(
         "id",
         *(f"last_visit.{column}" for column in scope.demographics),
@@ -123,8 +144,9 @@ def _finish(totals: DataFrame, scope: Scope, median: str) -> DataFrame:
         ),
         f"if({is_tied}, {top_brand}, {most_frequent}) AS id_marca_mode",
         f"{top_brand} AS id_marca_max_count",
-        "compra_promo_sum / incidencia_compra_sum AS ratio_promo",
+        _PROMOTION_RATIO,
         "n_visits",
+        *situation,
     )
 
 

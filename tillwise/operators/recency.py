@@ -2,7 +2,7 @@
 
 ``dias_ult_visita`` is the gap since the previous visit. Each other counter is 0 on the visit after its event
 and otherwise grows by the gap. Gaps telescope, so a counter is the visit's day minus the day of its latest
-reset, with day 0 standing in before the first. Both functions here compute the same values.
+reset, with day ``start`` standing in before the first. Both functions here compute the same values.
 """
 
 from pyspark.sql import DataFrame
@@ -21,33 +21,33 @@ _BY_VISIT = "PARTITION BY id ORDER BY dia_visita, visit_seq"
 _BY_DAY = "PARTITION BY id ORDER BY dia_visita"
 
 
-def counters_by_visit(visits: DataFrame) -> DataFrame:
+def counters_by_visit(visits: DataFrame, start: str = "0") -> DataFrame:
     """Add the counters with one shuffle and one sort. Each customer's visits meet in one task."""
-    gap = f"dia_visita - lag(dia_visita, 1, 0) OVER ({_BY_VISIT}) AS dias_ult_visita"
+    gap = f"dia_visita - lag(dia_visita, 1, {start}) OVER ({_BY_VISIT}) AS dias_ult_visita"
     resets, counters = [], []
     for counter, event in RESET_EVENTS.items():
         resets.append(f"if(lag({event}) OVER ({_BY_VISIT}), dia_visita, NULL) AS {counter}_reset")
         latest_reset = f"max({counter}_reset) OVER ({_BY_VISIT} ROWS UNBOUNDED PRECEDING)"
-        counters.append(f"dia_visita - coalesce({latest_reset}, 0) AS {counter}")
+        counters.append(f"dia_visita - coalesce({latest_reset}, {start}) AS {counter}")
     return visits.selectExpr("*", gap, *resets).selectExpr(*visits.columns, "dias_ult_visita", *counters)
 
 
-def counters_by_day(visits: DataFrame, cards: HeavyCards) -> DataFrame:
+def counters_by_day(visits: DataFrame, cards: HeavyCards, start: str = "0") -> DataFrame:
     """Add the counters to heavy cards' visits without sorting them or bringing them together.
 
     Within a day a counter keeps its opening value up to and including the day's first event, and is 0
     afterwards. So one pre-aggregated row per card and day, a number bounded by the calendar, decides it.
     """
     counters = [f"if(visit_seq > {name}_first_event, 0, {name}_opening) AS {name}" for name in RESET_EVENTS]
-    return cards.join_days(visits, _day_openings(visits)).selectExpr(
+    return cards.join_days(visits, _day_openings(visits, start)).selectExpr(
         *visits.columns, "if(visit_seq = first_visit, gap, 0) AS dias_ult_visita", *counters
     )
 
 
-def _day_openings(visits: DataFrame) -> DataFrame:
+def _day_openings(visits: DataFrame, start: str) -> DataFrame:
     """Per card and day: the first visit, the gap before it, and each counter's opening and first event."""
     facts = ["min(visit_seq) AS first_visit", "max(visit_seq) AS last_visit"]
-    resets = [f"dia_visita - lag(dia_visita, 1, 0) OVER ({_BY_DAY}) AS gap"]
+    resets = [f"dia_visita - lag(dia_visita, 1, {start}) OVER ({_BY_DAY}) AS gap"]
     openings = []
     for name, event in RESET_EVENTS.items():
         facts += [
@@ -58,7 +58,7 @@ def _day_openings(visits: DataFrame) -> DataFrame:
         reset_day = f"if({name}_reset_overnight OR {name}_first_event < last_visit, dia_visita, NULL)"
         earlier_reset = f"max({reset_day}) OVER ({_BY_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         openings += [
-            f"if({name}_reset_overnight, 0, dia_visita - coalesce({earlier_reset}, 0)) AS {name}_opening",
+            f"if({name}_reset_overnight, 0, dia_visita - coalesce({earlier_reset}, {start})) AS {name}_opening",
             f"{name}_first_event",
         ]
     days = visits.groupBy("id", "dia_visita").agg(*map(F.expr, facts))

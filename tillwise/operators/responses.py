@@ -12,16 +12,18 @@ from tillwise.sources.requests import ENDPOINTS, SENDS_RAW_FEATURES, request_ins
 def answer_requests(parsed: DataFrame, segments: SegmentModel, prices: PriceModels) -> DataFrame:
     """One row per parsed request: its ``status`` and, if that is 'ok', ``{"predictions": [...]}``.
 
-    Predictions keep the order of the records and hold ``instance_no``, ``id``, ``cluster`` and ``precio``,
-    which is null at the 'segment' endpoint. A response is never larger than a multiple of its request.
+    Predictions keep the order of the records and hold ``instance_no``, ``id``, ``cluster``, ``precio``,
+    which is null at the 'segment' endpoint, and the scaled ``features`` that the models saw. The size of a response
+    follows that of its request.
     """
     instances = request_instances(parsed)
     segmented = segments.assign(instances.where(SENDS_RAW_FEATURES)).unionByName(instances.where("endpoint = 'price'"))
     predictions = (
         segmented.withColumn("price_model", F.expr("if(endpoint = 'segment', NULL, cluster)"))
         .withColumn("precio", prices.price("price_model"))
+        .withColumn("features", F.struct(*segments.features))
         .groupBy("request_id")
-        .agg(F.expr("sort_array(collect_list(struct(instance_no, id, cluster, precio))) AS predictions"))
+        .agg(F.expr("sort_array(collect_list(struct(instance_no, id, cluster, precio, features))) AS predictions"))
     )
     body = "to_json(struct(coalesce(predictions, array()) AS predictions), map('ignoreNullFields', 'false'))"
     status = f"if(endpoint IN {ENDPOINTS}, if(instances IS NULL, 'unusable body', 'ok'), 'unknown endpoint')"

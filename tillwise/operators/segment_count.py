@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import array, double, seeded_uniform
 from tillwise.operators.kmeans import KMeansSettings, fit_kmeans, nearest_centres
-from tillwise.operators.silhouette import coreset_size_per_segment, euclidean_silhouettes
+from tillwise.operators.silhouette import SILHOUETTE_ERROR, euclidean_silhouettes
 from tillwise.sources.scratch import checkpoint
 from tillwise.sources.small_tables import small_table
 
 CANDIDATE_COUNTS = range(2, 15)
 UNIFORM_DRAWS = 3
 
-# Curves are compared in whole percents of inertia, so these fits need not settle as finely as a saved model.
-SWEEP_SETTINGS = KMeansSettings(restarts=4, tolerance=1e-3)
-
 _FIT_COLUMNS = "k int, centres array<array<double>>, inertia double"
 
 
@@ -26,7 +23,8 @@ def elbow_curve(
     scaled: DataFrame,
     features: Sequence[str],
     counts: Sequence[int] = CANDIDATE_COUNTS,
-    settings: KMeansSettings = SWEEP_SETTINGS,
+    settings: KMeansSettings = KMeansSettings(),
+    silhouette_error: float = SILHOUETTE_ERROR,
 ) -> DataFrame:
     """Centres, inertia and mean silhouette for each count below the number of different customers."""
     spark = scaled.sparkSession
@@ -37,7 +35,7 @@ def elbow_curve(
     fits = fit_kmeans(points, features, ks, settings)
     assigned = checkpoint(points.withColumn("segments", nearest_centres(features, [fits[0, k].centres for k in ks])))
     silhouettes = (
-        euclidean_silhouettes(assigned, features, [coreset_size_per_segment(k) for k in ks], settings.seed)
+        euclidean_silhouettes(assigned, features, silhouette_error, settings.seed)
         .groupBy(F.expr(f"{array(ks)}[grouping_no] AS k"))
         .agg(F.expr("avg(score) AS silhouette"))
     )
@@ -50,7 +48,7 @@ def gap_statistic(
     features: Sequence[str],
     counts: Sequence[int] = CANDIDATE_COUNTS,
     draws: int = UNIFORM_DRAWS,
-    settings: KMeansSettings = SWEEP_SETTINGS,
+    settings: KMeansSettings = KMeansSettings(),
 ) -> DataFrame:
     """How much tighter the customers cluster than uniform data does (Tibshirani, Walther and Hastie, 2001).
 

@@ -14,10 +14,10 @@ from tillwise.operators.preprocessing import fit_scaling
 from tillwise.operators.statistics import code_counts, unpivot
 from tillwise.schema import CATEGORIES, SEGMENT_ROLES
 from tillwise.sources.scratch import checkpoint
-from tillwise.sources.small_tables import small_table
+from tillwise.sources.small_tables import broadcast_if_small, small_table
 
 SEGMENT_COUNT = 3
-NO_SEGMENT = -1
+NO_SEGMENT = ALL_SEGMENTS = -1
 
 
 def fit_segment_model(
@@ -88,6 +88,15 @@ def segment_modes(segmented: DataFrame, columns: Sequence[str] = CATEGORIES) ->
     return code_counts(segmented, columns, by=["cluster"]).withColumn("place", place).where("place = 1").drop("place")
 
 
+def segment_portraits(segmented: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
+    """Each customer's codes beside their segment's size and its ``typical_`` codes: all that tie, ascending."""
+    customers = checkpoint(segmented.select("id", "cluster", *columns))
+    typical = map("sort_array(collect_list(if(column_name = '{0}', code, NULL))) AS typical_{0}".format, columns)
+    sizes = customers.groupBy("cluster").agg(F.expr("count(*) AS n_customers"))
+    portraits = sizes.join(segment_modes(customers, columns).groupBy("cluster").agg(*map(F.expr, typical)), "cluster")
+    return customers.join(broadcast_if_small(portraits), "cluster").select(*customers.columns, *portraits.columns[1:])
+
+
 def segment_migration(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Customers by earlier and later segment. Those who had none earlier come from ``NO_SEGMENT``."""
     return (

@@ -5,6 +5,7 @@ segment, the score is ``(b - a) / max(a, b)``, or 0 for a customer who is alone
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from tillwise.functions.numeric import array, double, squared_distances_to
 from tillwise.functions.vectors import squared_distances, to_lists, to_matrix
 from tillwise.operators.coreset import coreset
+from tillwise.operators.segments import ALL_SEGMENTS
 from tillwise.sources.scratch import checkpoint
 from tillwise.sources.small_tables import fetch, fetch_table
 
-ALL_SEGMENTS = -1
+# How far a mean Euclidean score may lie from its value over all pairs.
+SILHOUETTE_ERROR = 0.02
 
-_CORESET_POINTS = 3000
-_LEAST_CORESET_POINTS_PER_SEGMENT = 200
+_STANDARD_ERRORS, _RELATIVE_SPREAD = 3, 0.25
 _DISTANCES_PER_CHUNK = 1_000_000
 
 
@@ -64,32 +66,35 @@ def squared_silhouette(segmented: DataFrame, features: Sequence[str]) -> DataFra
     )
 
 
-def segment_silhouette(segmented: DataFrame, features: Sequence[str], seed: int = 42) -> DataFrame:
-    """The mean Euclidean score of each segment, and of all customers under ``ALL_SEGMENTS``."""
+def segment_silhouette(
+    segmented: DataFrame, features: Sequence[str], error: float = SILHOUETTE_ERROR, seed: int = 42
+) -> DataFrame:
+    """The mean Euclidean score of each segment, and of all customers under ``ALL_SEGMENTS``, within ``error``."""
     points = checkpoint(segmented.selectExpr("id", "array(cluster) AS segments", *features))
-    scores = euclidean_silhouettes(points, features, [_CORESET_POINTS // 2], seed)
+    scores = euclidean_silhouettes(points, features, error, seed)
     sums = checkpoint(scores.groupBy("cluster").agg(F.expr("count(*) AS n"), F.expr("sum(score) AS total")))
     overall = sums.selectExpr(str(ALL_SEGMENTS), "coalesce(sum(n), 0)", "sum(total) / sum(n)")
     return sums.selectExpr("cluster", "n AS n_customers", "total / n AS silhouette").union(overall)
 
 
-def coreset_size_per_segment(segments: int) -> int:
-    """Enough points for a mean over all customers, in which the errors of the segments average out."""
-    return max(_LEAST_CORESET_POINTS_PER_SEGMENT, _CORESET_POINTS // segments)
+def coreset_size(error: float) -> int:
+    """How many members must stand in for a segment so that a mean score is within ``error``.
+
+    A score moves by no more than the relative error of the mean distances behind it. Once a segment's size and mean
+    are matched, what is left of a distance varies by about a quarter of its mean; this allows three standard errors.
+    """
+    return ceil((_STANDARD_ERRORS * _RELATIVE_SPREAD / error) ** 2)
 
 
-def euclidean_silhouettes(
-    points: DataFrame, features: Sequence[str], coreset_sizes: Sequence[int], seed: int
-) -> DataFrame:
+def euclidean_silhouettes(points: DataFrame, features: Sequence[str], error: float, seed: int) -> DataFrame:
     """``(id, grouping_no, cluster, score)`` for each point and each entry of its array column ``segments``.
 
     Every point is scored. Its mean distance to a segment is estimated from that segment's coreset, whose
-    weights are tuned to the exact size and mean of the segment; small segments are kept whole and are exact.
-    Mean scores come out within about 0.005. A score is null where fewer than two segments have points.
+    weights are tuned to the exact size and mean of the segment. A score is null where fewer than two segments
+    have points.
     """
     members = points.selectExpr("id", *features, "posexplode(segments) AS (grouping_no, cluster)")
-    size = f"{array(coreset_sizes)}[grouping_no]"
-    stand_ins = fetch_table(coreset(members, features, ["grouping_no", "cluster"], size, seed))
+    stand_ins = fetch_table(coreset(members, features, ["grouping_no", "cluster"], coreset_size(error), seed))
     scorer = _Scorer(stand_ins, features)
 
     @F.arrow_udf("array<double>")

@@ -1,5 +1,7 @@
 """From visits to enriched visits and customer profiles."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.concurrency import side_by_side
@@ -9,6 +11,11 @@ from tillwise.plans.ingest import load_visit_files, quarantine_visits
 from tillwise.sources.tables import read_visits, write_table
 
 
+class Profiled(NamedTuple):
+    history: VisitHistory
+    profiles: DataFrame
+
+
 def enrich_visits(spark: SparkSession, visits_path: str, output_dir: str) -> DataFrame:
     """Write and return ``enriched_visits``."""
     visits = read_visits(spark, visits_path)
@@ -19,12 +26,12 @@ def enrich_visits(spark: SparkSession, visits_path: str, output_dir: str) -> Dat
 
 def build_profiles(spark: SparkSession, visits_path: str, output_dir: str) -> DataFrame:
     """Write ``enriched_visits`` and ``profiles``, and return the profiles."""
-    return _enrich_and_profile(read_visits(spark, visits_path), output_dir, "parquet")
+    return enrich_and_profile(read_visits(spark, visits_path), output_dir).profiles
 
 
 def profile_visit_files(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """``build_profiles`` from CSV exports to CSV files with a header."""
-    return _enrich_and_profile(load_visit_files(spark, input_path, output_dir), output_dir, "csv")
+    return enrich_and_profile(load_visit_files(spark, input_path, output_dir), output_dir, "csv").profiles
 
 
 def export_blind_profiles(spark: SparkSession, visits_path: str, output_dir: str) -> DataFrame:
@@ -33,9 +40,13 @@ def export_blind_profiles(spark: SparkSession, visits_path: str, output_dir: str
     return write_table(profiles.drop("id"), output_dir, "blind_profiles", file_format="csv")
 
 
-def _enrich_and_profile(visits: DataFrame, output_dir: str, file_format: str) -> DataFrame:
+def enrich_and_profile(visits: DataFrame, output_dir: str, file_format: str = "parquet") -> Profiled:
+    """Write the invalid visits, the enriched visits and the profiles. The visits are shuffled and sorted once."""
     with side_by_side(visits.sparkSession) as start:
         start(quarantine_visits, visits, output_dir)
         history = VisitHistory(visits)
-        start(write_table, history.enriched(), output_dir, "enriched_visits", file_format=file_format)
-        return write_table(history.profiles(), output_dir, "profiles", file_format=file_format)
+        with history.enriched_once() as enriched:
+            written = start(write_table, enriched, output_dir, "enriched_visits", file_format=file_format)
+            profiles = write_table(history.profiles(), output_dir, "profiles", file_format=file_format)
+            written.result()
+    return Profiled(history, profiles)

@@ -5,17 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.concurrency import side_by_side
 from tillwise.operators.visits import invalid_visits, valid_visits
 from tillwise.sources.requests import parse_requests, rejected_requests, request_instances
-from tillwise.sources.scratch import checkpoint
+from tillwise.sources.scratch import checkpoint, persisted
 from tillwise.sources.tables import read_requests, read_visits, write_table
-from tillwise.sources.visit_files import parse_visit_lines, read_visit_lines
+from tillwise.sources.visit_files import accepted_visits, parse_visit_lines, read_visit_lines, rejected_lines
 
 
 def load_visit_files(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Parse CSV exports into the table ``visits``, and keep bad lines in ``rejected_lines``."""
-    visits, rejected = parse_visit_lines(read_visit_lines(spark, input_path))
-    with side_by_side(spark) as start:
-        start(write_table, rejected, output_dir, "rejected_lines")
-        return write_table(visits, output_dir, "visits")
+    with persisted(parse_visit_lines(read_visit_lines(spark, input_path))) as parsed, side_by_side(spark) as start:
+        start(write_table, rejected_lines(parsed), output_dir, "rejected_lines")
+        return write_table(accepted_visits(parsed), output_dir, "visits")
+
+
+def open_visits(spark: SparkSession, visits_path: str, output_dir: str, input_format: str) -> DataFrame:
+    """The visits in a 'parquet' table, or in 'csv' exports, which are first loaded into ``output_dir``."""
+    if input_format == "csv":
+        return load_visit_files(spark, visits_path, output_dir)
+    if input_format != "parquet":
+        raise ValueError(f"Visits can be read as 'parquet' or 'csv', not as {input_format!r}")
+    return read_visits(spark, visits_path)
 
 
 def quarantine_visits(visits: DataFrame, output_dir: str) -> DataFrame:

@@ -1,23 +1,25 @@
 """Publish a price for every visit and brand."""
 
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.concurrency import side_by_side
 from tillwise.models.prices import FeatureRoles, PriceModels
-from tillwise.models.releases import current_models
-from tillwise.models.segments import SegmentModel
-from tillwise.operators.boosting import BoostingSettings
+from tillwise.models.releases import StoredModels
+from tillwise.operators.boosting import BoostingPlan, BoostingSettings
+from tillwise.operators.history import VisitHistory
 from tillwise.operators.kmeans import KMeansSettings
 from tillwise.operators.modelling import ModellingData
-from tillwise.operators.pricing import predict_prices, predict_with_every_model
+from tillwise.operators.pricing import price_visits
 from tillwise.operators.segments import SEGMENT_COUNT
-from tillwise.plans.ingest import quarantine_visits
-from tillwise.plans.segmentation import open_modelling_data
+from tillwise.plans.ingest import open_visits, quarantine_visits
 from tillwise.plans.training import train_workflow
+from tillwise.sources.editions import write_edition
 from tillwise.sources.filesystem import child
-from tillwise.sources.tables import read_visits, write_table
+from tillwise.sources.tables import read_visits
 
 PREDICTIONS = "predictions"
 
@@ -30,11 +32,12 @@ class Publication(NamedTuple):
 def open_for_pricing(
     spark: SparkSession, visits_path: str, model_dir: str, version: int | None = None
 ) -> tuple[ModellingData, PriceModels]:
-    """Segmented visits and price models, both from the release that is current at this moment."""
-    release = current_models(spark, model_dir)
+    """Segmented visits and price models, both by one version or by the models that are in service at this moment."""
     with side_by_side(spark) as start:
-        models = start(PriceModels.load, spark, release, version)
-        return open_modelling_data(spark, visits_path, release), models.result()
+        models = start(lambda: StoredModels.open(spark, model_dir, version).load())
+        history = VisitHistory(read_visits(spark, visits_path))
+    segments, prices = models.result()
+    return ModellingData.segmented_by(history, segments), prices
 
 
 def predict_workflow(
@@ -45,16 +48,28 @@ def predict_workflow(
     output_name: str = PREDICTIONS,
     version: int | None = None,
     every_model: bool = False,
+    input_format: str = "parquet",
+    output_format: str = "parquet",
 ) -> Publication:
     """Profile and segment raw visits, price them with saved models and publish that under ``output_name``.
 
-    Each visit is priced by its own segment's model, or with ``every_model`` by all of them.
+    Each visit is priced by its own segment's model, or with ``every_model`` by all of them. Without a ``version``,
+    the models in service are used.
     """
-    predict = predict_with_every_model if every_model else predict_prices
-    with side_by_side(spark) as start:
-        start(lambda: quarantine_visits(read_visits(spark, visits_path), output_dir))
-        predictions = predict(*open_for_pricing(spark, visits_path, model_dir, version))
-        return _publish(predictions, output_dir, output_name)
+    stored = StoredModels.open(spark, model_dir, version)
+    prices = _price(open_visits(spark, visits_path, output_dir, input_format), stored, output_dir, every_model)
+    return publish(prices, output_dir, output_name, output_format)
+
+
+def predict_visit_files(
+    spark: SparkSession, input_path: str, model_dir: str, output_dir: str, output_name: str = PREDICTIONS
+) -> Publication:
+    """Price CSV exports with the models in service, and publish CSV that names each price's ``model_version``."""
+    stored = StoredModels.open(spark, model_dir)
+    prices = _price(open_visits(spark, input_path, output_dir, "csv"), stored, output_dir)
+    versions = F.create_map(*map(F.lit, chain(*stored.versions().items()))).cast("map<int, int>")
+    traced = prices.select(*prices.columns[:-1], versions[F.col("cluster")].alias("model_version"), "prices")
+    return publish(traced, output_dir, output_name, "csv")
 
 
 def retrain_and_publish(
@@ -65,14 +80,23 @@ def retrain_and_publish(
     roles: FeatureRoles | None = None,
     segments: int = SEGMENT_COUNT,
     kmeans: KMeansSettings = KMeansSettings(),
-    boosting: BoostingSettings = BoostingSettings(),
+    boosting: BoostingPlan = BoostingSettings(),
+    input_format: str = "parquet",
+    output_format: str = "parquet",
 ) -> Publication:
     """Train a release, then publish prices for the same visits from the models as they were stored."""
-    trained = train_workflow(spark, visits_path, model_dir, output_dir, roles, segments, kmeans, boosting)
-    segmented = SegmentModel.load(spark, trained.folder).assign(trained.profiles)
-    predictions = predict_prices(ModellingData.of(trained.history, segmented), PriceModels.load(spark, trained.folder))
-    return _publish(predictions, output_dir, PREDICTIONS)
+    trained = train_workflow(spark, visits_path, model_dir, output_dir, roles, segments, kmeans, boosting, input_format)
+    prices = price_visits(trained.history, *StoredModels.open(spark, model_dir, trained.version).load())
+    return publish(prices, output_dir, PREDICTIONS, output_format)
+
+
+def publish(prices: DataFrame, output_dir: str, output_name: str, output_format: str = "parquet") -> Publication:
+    """Write the next edition of an output. Readers find it with ``current_edition`` once it is whole."""
+    return Publication(*write_edition(prices, child(output_dir, output_name), output_format))
 
 
-def _publish(predictions: DataFrame, output_dir: str, output_name: str) -> Publication:
-    return Publication(child(output_dir, output_name), write_table(predictions, output_dir, output_name))
+def _price(visits: DataFrame, stored: StoredModels, output_dir: str, every_model: bool = False) -> DataFrame:
+    with side_by_side(visits.sparkSession) as start:
+        start(quarantine_visits, visits, output_dir)
+        models = start(stored.load)
+        return price_visits(VisitHistory(visits), *models.result(), every_model)

@@ -11,14 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.concurrency import side_by_side
-from tillwise.models.prices import PriceModels
-from tillwise.models.releases import current_models
-from tillwise.models.segments import SegmentModel
+from tillwise.models.releases import StoredModels
 from tillwise.operators.feed import FeedChanges
 from tillwise.operators.heavy_cards import HeavyCards
 from tillwise.operators.history import VisitHistory
-from tillwise.operators.modelling import ModellingData
-from tillwise.operators.pricing import predict_prices
+from tillwise.operators.pricing import price_visits
 from tillwise.schema import FEED_SCHEMA
 from tillwise.sources.filesystem import child
 from tillwise.sources.keyed_table import KeyedTable
@@ -59,13 +56,10 @@ class Predictions(DerivedTable):
     name, key = "predictions", "visit_seq"
 
     def __init__(self, spark: SparkSession, model_dir: str, version: int | None = None):
-        release = current_models(spark, model_dir)
-        with side_by_side(spark) as start:
-            prices = start(PriceModels.load, spark, release, version)
-            self._segments, self._prices = SegmentModel.load(spark, release), prices.result()
+        self._segments, self._prices = StoredModels.open(spark, model_dir, version).load()
 
     def derive(self, history: VisitHistory) -> DataFrame:
-        return predict_prices(ModellingData.segmented_by(history, self._segments), self._prices)
+        return price_visits(history, self._segments, self._prices)
 
     def stale_keys(self, feed: FeedChanges, touched_visits: DataFrame) -> DataFrame:
         return touched_visits
@@ -93,10 +87,10 @@ class VisitStore:
 
     def apply_feed(self, feed_path: str) -> None:
         """Upsert a feed. Derived tables that are not stored yet are first built from the visits before it."""
-        stored = self.visits()
+        stored, version = self.visits(), self._visits.next_version()
         with side_by_side(self._spark) as start:
             builds = [start(self._build_once, table, stored) for table in self._derived]
-            feed = FeedChanges.of(stored, read_feed(self._spark, feed_path))
+            feed = FeedChanges.of(self._visits, read_feed(self._spark, feed_path), version)
             if feed.changes.isEmpty():
                 return
             if self._derived:
@@ -106,12 +100,12 @@ class VisitStore:
                     rows = _marked(table.derive(history), touched=True)
                     build.result()
                     target.upsert(rows, target.next_version(), remove=table.stale_keys(feed, touched_visits))
-        self._visits.upsert(feed.incoming, self._visits.next_version())
+        self._visits.upsert(feed.incoming, version)
 
     def _build_once(self, table: DerivedTable, visits: DataFrame) -> None:
         target = self._derived[table]
         if target.next_version() == 0:
-            target.write_snapshot(_marked(table.derive(VisitHistory(visits)), touched=False), version=0)
+            target.upsert(_marked(table.derive(VisitHistory(visits)), touched=False), version=0)
 
 
 def merge_visit_feed(spark: SparkSession, visits_path: str, feed_path: str, store_dir: str) -> DataFrame:

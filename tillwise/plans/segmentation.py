@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.concurrency import side_by_side
-from tillwise.models.releases import current_models
+from tillwise.models.releases import StoredModels, new_release
 from tillwise.models.segments import SegmentModel
 from tillwise.operators.history import VisitHistory
 from tillwise.operators.kmeans import KMeansSettings
@@ -17,7 +17,7 @@ from tillwise.sources.tables import read_visits, write_table
 def open_history(spark: SparkSession, visits_path: str, model_dir: str) -> tuple[VisitHistory, SegmentModel]:
     """The visits and the current segment model, opened side by side."""
     with side_by_side(spark) as start:
-        model = start(SegmentModel.load, spark, current_models(spark, model_dir))
+        model = start(lambda: StoredModels.open(spark, model_dir).segments())
         return VisitHistory(read_visits(spark, visits_path)), model.result()
 
 
@@ -48,17 +48,24 @@ def train_segments(
     segments: int = SEGMENT_COUNT,
     kmeans: KMeansSettings = KMeansSettings(),
 ) -> DataFrame:
-    """Fit and save the segment model, and write ``segmented_profiles`` as the stored model assigns them."""
+    """Fit a segment model, release it without price models, and write ``segmented_profiles`` as it assigns them."""
     profiles = checkpoint(VisitHistory(read_visits(spark, visits_path)).profiles())
-    save_segment_model(spark, fit_segment_model(profiles, segments, kmeans), model_dir, Run(visits_path))
-    return write_table(SegmentModel.load(spark, model_dir).assign(profiles), output_dir, "segmented_profiles")
+    model, release, run = fit_segment_model(profiles, segments, kmeans), new_release(spark, model_dir), Run(visits_path)
+    save_segment_model(spark, model, release.folder, run)
+    release.publish(run.record(spark))
+    return write_table(SegmentModel.load(spark, release.folder).assign(profiles), output_dir, "segmented_profiles")
 
 
 def refine_segments(spark: SparkSession, visits_path: str, model_dir: str, new_model_dir: str) -> DataFrame:
-    """Save a model with the old scaling and centres moved to current customers, and return those centres."""
+    """Release the models with the old scaling and centres moved to current customers, and return those centres."""
     history, model = open_history(spark, visits_path, model_dir)
     refinement = refine_centres(history.profiles(), model)
-    save_segment_model(spark, refinement.model, new_model_dir, Run(visits_path))
+    source, release, run = StoredModels.open(spark, model_dir), new_release(spark, new_model_dir), Run(visits_path)
+    with side_by_side(spark) as start:
+        start(save_segment_model, spark, refinement.model, release.folder, run)
+        if source.has_prices():
+            source.prices().save(spark, release.folder, release.version)
+    release.publish(run.record(spark))
     return refinement.to_table(spark)
 
 

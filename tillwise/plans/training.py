@@ -1,37 +1,41 @@
 """Train price models, alone or together with the segments they belong to."""
 
 from collections.abc import Sequence
+from dataclasses import asdict, astuple
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tillwise.concurrency import side_by_side
-from tillwise.models.prices import FEATURES_TABLE, FeatureRoles
-from tillwise.models.releases import new_release
-from tillwise.operators.boosting import BoostingSettings
+from tillwise.models.prices import FeatureRoles, PriceModels
+from tillwise.models.releases import Release, StoredModels, new_release
+from tillwise.operators.boosting import BoostingPlan, BoostingSettings
 from tillwise.operators.history import VisitHistory
-from tillwise.operators.importance import feature_importance
 from tillwise.operators.kmeans import KMeansSettings
 from tillwise.operators.modelling import ModellingData
 from tillwise.operators.price_training import PriceTraining
 from tillwise.operators.profiles import PURCHASES
 from tillwise.operators.segments import SEGMENT_COUNT, fit_segment_model
 from tillwise.operators.visits import IS_PURCHASE
-from tillwise.plans.ingest import quarantine_visits
+from tillwise.plans.enrichment import enrich_and_profile
+from tillwise.plans.ingest import open_visits
 from tillwise.plans.runs import Run
-from tillwise.plans.segmentation import open_modelling_data, save_segment_model, write_modelling_table
+from tillwise.plans.segmentation import open_history, save_segment_model, write_modelling_table
+from tillwise.schema import DOUBLE, INT, LONG, struct_of
 from tillwise.sources.scratch import checkpoint
 from tillwise.sources.small_tables import small_table
 from tillwise.sources.tables import read_visits, write_partitions, write_table
 
+_SETTING_TYPES = {int: LONG, float: DOUBLE, bool: BooleanType()}
+
 
 class TrainedRelease(NamedTuple):
-    """Where a workflow's models were published, and what they were trained on."""
+    """Under which version a workflow's models were published, and what they were trained on."""
 
-    folder: str
+    version: int
     history: VisitHistory
-    profiles: DataFrame
+    segmented: DataFrame
     prices: PriceTraining
 
 
@@ -43,18 +47,24 @@ def train_price_models(
     output_dir: str,
     roles: FeatureRoles | None = None,
     only_segments: Sequence[int] | None = None,
-    boosting: BoostingSettings = BoostingSettings(),
+    boosting: BoostingPlan = BoostingSettings(),
 ) -> DataFrame:
-    """Train, evaluate and save a price model for each existing segment, or only for some of them.
+    """Train and evaluate a price model for each existing segment, and publish them as a release under ``model_dir``.
 
+    With ``only_segments``, the release takes over the other segments' models from ``segment_model_dir``.
     Returns every labelled visit with its side of the split, its estimate and its segment's error.
     """
-    data = open_modelling_data(spark, visits_path, segment_model_dir).checkpointed()
+    run, source = Run(visits_path), StoredModels.open(spark, segment_model_dir)
+    history, segment_model = open_history(spark, visits_path, segment_model_dir)
+    data, release = ModellingData.segmented_by(history, segment_model).checkpointed(), new_release(spark, model_dir)
     training = PriceTraining(data if only_segments is None else data.in_segments(only_segments), roles, boosting)
+    taken_over = source.prices() if only_segments is not None and source.has_prices() else PriceModels({})
     write = write_table if only_segments is None else write_partitions
     with side_by_side(spark) as start:
+        start(save_segment_model, spark, segment_model, release.folder, run)
         start(write, training.held_out_rows(), output_dir, "held_out", partition_by="cluster")
-        _save_price_models(spark, training, model_dir, Run(visits_path))
+        save_price_models(spark, training, release, run, taken_over)
+    release.publish(run.record(spark))
     return training.predictions()
 
 
@@ -66,20 +76,31 @@ def train_workflow(
     roles: FeatureRoles | None = None,
     segments: int = SEGMENT_COUNT,
     kmeans: KMeansSettings = KMeansSettings(),
-    boosting: BoostingSettings = BoostingSettings(),
+    boosting: BoostingPlan = BoostingSettings(),
+    input_format: str = "parquet",
 ) -> TrainedRelease:
     """Train segments and price models on raw visits, and publish them as one release under ``model_dir``.
 
     The tables on the way go to ``output_dir``.
     """
-    visits, run, release = read_visits(spark, visits_path), Run(visits_path), new_release(spark, model_dir)
-    with side_by_side(spark) as start:
-        start(quarantine_visits, visits, output_dir)
-        history = VisitHistory(visits)
-        profiles = checkpoint(history.profiles())
-        start(write_table, profiles, output_dir, "profiles")
-        start(write_table, history.enriched(), output_dir, "enriched_visits")
+    visits = open_visits(spark, visits_path, output_dir, input_format)
+    return train_release(visits, Run(visits_path), model_dir, output_dir, roles, segments, kmeans, boosting)
 
+
+def train_release(
+    visits: DataFrame,
+    run: Run,
+    model_dir: str,
+    output_dir: str,
+    roles: FeatureRoles | None,
+    segments: int,
+    kmeans: KMeansSettings,
+    boosting: BoostingPlan,
+) -> TrainedRelease:
+    """``train_workflow`` on visits that are already open."""
+    spark = visits.sparkSession
+    release, (history, profiles) = new_release(spark, model_dir), enrich_and_profile(visits, output_dir)
+    with side_by_side(spark) as start:
         segment_model = fit_segment_model(profiles, segments, kmeans)
         start(save_segment_model, spark, segment_model, release.folder, run)
         data = ModellingData.of(history, write_table(segment_model.assign(profiles), output_dir, "segmented_profiles"))
@@ -87,9 +108,9 @@ def train_workflow(
 
         training = PriceTraining(data, roles, boosting)
         start(write_table, training.held_out_rows(), output_dir, "held_out", partition_by="cluster")
-        _save_price_models(spark, training, release.folder, run, release.version)
+        save_price_models(spark, training, release, run)
     release.publish(run.record(spark))
-    return TrainedRelease(release.folder, history, profiles, training)
+    return TrainedRelease(release.version, history, data.customers, training)
 
 
 def purchase_study(
@@ -98,7 +119,7 @@ def purchase_study(
     roles: FeatureRoles | None = None,
     segments: int = SEGMENT_COUNT,
     kmeans: KMeansSettings = KMeansSettings(),
-    boosting: BoostingSettings = BoostingSettings(),
+    boosting: BoostingPlan = BoostingSettings(),
 ) -> DataFrame:
     """The training workflow on purchases alone, as an experiment that publishes nothing."""
     history = VisitHistory(read_visits(spark, visits_path))
@@ -107,37 +128,15 @@ def purchase_study(
     return PriceTraining(data.where(IS_PURCHASE), roles, boosting).predictions()
 
 
-def select_price_features(
-    spark: SparkSession,
-    visits_path: str,
-    segment_model_dir: str,
-    output_dir: str,
-    boosting: BoostingSettings = BoostingSettings(),
-) -> DataFrame:
-    """Rank all candidate features on purchases, and store each segment's selection as a feature table.
-
-    The stored list always has the brand, without which a model could not price brands apart.
-    """
-    data = open_modelling_data(spark, visits_path, segment_model_dir).checkpointed()
-    models = PriceTraining(data.where(IS_PURCHASE), settings=boosting).models
-    candidates = models.feature_table(spark)
-    ranking = checkpoint(feature_importance(candidates, models.tree_table(spark)))
-    selection = (
-        ranking.withColumnRenamed("cluster", "cluster_no")
-        .where("selected OR feature = 'id_marca'")
-        .join(candidates, ["cluster_no", "feature"])
-        .withColumn("feature_no", F.expr("row_number() OVER (PARTITION BY cluster_no ORDER BY rank_no) - 1"))
-    )
-    write_table(selection.select(*candidates.columns), output_dir, FEATURES_TABLE)
-    return ranking
-
-
-def _save_price_models(
-    spark: SparkSession, training: PriceTraining, model_dir: str, run: Run, version: int = 1
+def save_price_models(
+    spark: SparkSession, training: PriceTraining, release: Release, run: Run, taken_over: PriceModels = PriceModels({})
 ) -> None:
-    """Store each segment's model and, beside it, where its training data lies and its held-out error."""
-    trained = run.stamp(small_table(spark, zip(training.models.by_segment), "cluster int"))
+    """Store each segment's model and, beside it, its settings, where its training data lies and its held-out error."""
+    models = PriceModels({**taken_over.by_segment, **training.models.by_segment})
+    types = {name: _SETTING_TYPES[type(default)] for name, default in asdict(BoostingSettings()).items()}
+    settings = [(segment, *astuple(training.settings_of(segment))) for segment in training.models.by_segment]
+    trained = run.stamp(small_table(spark, settings, struct_of(cluster=INT, **types)).coalesce(1))
     with side_by_side(spark) as start:
-        start(training.models.save, spark, model_dir, version)
-        start(write_partitions, trained, model_dir, "price_training.json", "cluster", file_format="json")
-        write_partitions(run.stamp(training.metrics), model_dir, "price_metrics.json", "cluster", file_format="json")
+        start(models.save, spark, release.folder, release.version)
+        start(write_table, trained, release.folder, "price_training.json", file_format="json")
+        write_table(run.stamp(training.metrics), release.folder, "price_metrics.json", file_format="json")

@@ -45,8 +45,8 @@ def refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_customer_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each profiled customer's six medians, from sketches for cards with very many visits."""
-    return history_in(spark, data_dir).approximate_medians()
+    """Each profiled customer's six medians. Counts of values keep their rank error at 0 for cards of any size."""
+    return history_in(spark, data_dir).medians()
 
 
 def customer_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,14 @@ def best_margin_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_demand_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """A logistic curve through cumulative demand over price, per segment and brand."""
-    return demand_curves.fit_demand_curves(_ladder(spark, data_dir)).drop("lowest_price", "highest_price")
+    curves = demand_curves.fit_demand_curves(_ladder(spark, data_dir))
+    return curves.drop("lowest_price", "highest_price", "market_units")
+
+
+def curve_margin_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price with the greatest margin on each fitted demand curve, and the elasticity of demand there."""
+    curves = demand_curves.fit_demand_curves(_ladder(spark, data_dir))
+    return demand_curves.curve_margin_price(curves, brand_margins(spark, data_dir))
 
 
 def demand_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:

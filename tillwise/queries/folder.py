@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.models.releases import import_models
 from tillwise.operators.history import VisitHistory
 from tillwise.sources.filesystem import child
+from tillwise.sources.scratch import scratch_folder
 from tillwise.sources.tables import read_visits
 
 # The versions of the price models that a data folder holds.
 PREVIOUS_VERSION, CURRENT_VERSION = 1, 2
 
+LAST_DAY_OF_FIRST_YEAR = 364
+
 
 def visits_path(data_dir: str) -> str:
     return child(data_dir, "visits.parquet")
@@ -26,6 +30,13 @@ def requests_path(data_dir: str) -> str:
     return child(data_dir, "scoring_requests.parquet")
 
 
+def writable_models(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with a copy of the saved models, for jobs that add to them."""
+    model_dir = scratch_folder(spark, "models")
+    import_models(spark, data_dir, model_dir)
+    return model_dir
+
+
 def visits_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_visits(spark, visits_path(data_dir))
 

@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.models.segments import SegmentModel
 from tillwise.operators import maps, modelling, segment_count, segments, silhouette
 from tillwise.operators.modelling import ModellingData
+from tillwise.operators.neighbour_map import neighbour_map
 from tillwise.plans import segmentation
 from tillwise.queries.customers import purchase_profile
-from tillwise.queries.folder import visits_path
+from tillwise.queries.folder import LAST_DAY_OF_FIRST_YEAR, visits_path
 from tillwise.queries.preprocessing import scale_purchase_profiles
 from tillwise.sources.scratch import checkpoint, scratch_folder
 
-LAST_DAY_OF_FIRST_YEAR = 364
-
 
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer profile, scaled with the saved statistics, and its nearest saved segment."""
@@ -49,6 +48,12 @@ def purchase_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_summary(model.label(profiles), model.features)
 
 
+def purchase_segment_portraits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer in three segments newly fitted to the purchase profiles, beside their segment's typical codes."""
+    profiles = checkpoint(purchase_profile(spark, data_dir))
+    return segments.segment_portraits(segments.fit_segment_model(profiles).assign(profiles))
+
+
 def segment_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's most common gender, marital status, education, occupation and preferred brand."""
     return segments.segment_modes(_modelling_data(spark, data_dir).customers)
@@ -93,8 +98,8 @@ def segment_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_map_tsne(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer and their segment on a landmark t-SNE map, which keeps similar customers close."""
-    return maps.neighbour_map(*_segmented(spark, data_dir))
+    """Every customer and their segment on a t-SNE map, which keeps similar customers close."""
+    return neighbour_map(*_segmented(spark, data_dir))
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:

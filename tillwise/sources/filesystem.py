@@ -1,5 +1,9 @@
 """Handle locations through Hadoop's file system API, so that local, HDFS and object-store paths all work."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +43,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in all files under a location."""
+    filesystem, path = _open(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove that folder when the block ends."""
+    folder = child(parent, f"tillwise-temporary-{uuid.uuid4().hex}")
+    filesystem, path = _open(spark, folder)
+    if filesystem.exists(path) or not filesystem.mkdirs(path):
+        raise OSError(f"Could not make {folder}")
+    try:
+        yield folder
+    finally:
+        filesystem.delete(path, True)
+
+
 def is_complete(spark: SparkSession, table: str) -> bool:
     """Whether the Spark job that wrote this folder finished."""
     return exists(spark, child(table, "_SUCCESS"))

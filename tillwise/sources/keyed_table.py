@@ -1,7 +1,7 @@
 """Upserts on plain Parquet."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,21 +9,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tillwise.sources.filesystem import child, is_complete, list_names
-from tillwise.sources.small_tables import small_table
+from tillwise.sources.filesystem import child, is_complete, list_names, size_of
+from tillwise.sources.small_tables import broadcast_if_small, fetch, small_table
 from tillwise.sources.tables import write_table
 
+# Keeps some of a table's keys, with all their rows.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+_RANGES_PER_LOOKUP = 32
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table kept as a snapshot plus numbered change sets, each a Parquet folder under ``path``.
+    """A table kept as runs of changes, each a Parquet folder under ``path`` named by its first and last version.
 
-    A change set gives the complete new rows of the keys it names, so an upsert writes only what changed.
-    It counts once its job has finished and is never altered afterwards: a stopped writer leaves the table
-    as it was, and a replayed batch can read the table as it stood ``before`` its own version. After
-    ``snapshot_every`` change sets a new snapshot keeps reads short. There must be one writer at a time.
+    A run gives the complete new rows of the keys it names, so an upsert writes only what changed. It counts once its
+    job has finished and is never altered: a stopped writer leaves the table as it was, and a replayed batch can read
+    the table as it stood ``before`` its own version. There must be one writer at a time.
 
-    ``initial`` supplies the rows before the first snapshot, so an existing table need not be copied.
+    Files are sorted by key, so that a filter on the first key skips most of them. The newest runs are merged when
+    there are ``merge_after`` of them and the oldest is no larger than the rest, so a row is rewritten only as often as
+    the table doubles. ``initial`` supplies the rows before the first run, so an existing table need not be copied.
     """
 
     spark: SparkSession
@@ -31,71 +37,86 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     initial: DataFrame | None = None
-    snapshot_every: int = 32
+    merge_after: int = 16
 
     def next_version(self) -> int:
         """The first version that has not been written; 0 for a new table."""
-        snapshot, change_sets = self._live_versions()
-        return max(change_sets, default=-1 if snapshot is None else snapshot) + 1
+        return max((last for _, last in self._runs()), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        snapshot, change_sets = self._live_versions(before)
-        base = self.initial if snapshot is None else self._read("snapshot", snapshot, self.schema)
-        if not change_sets:
-            return small_table(self.spark, [], self.schema) if base is None else base
-
-        schema = StructType([*self.schema, StructField("is_removal", BooleanType())])
-        parts = [self._read("changes", no, schema).withColumn("change_no", F.lit(no)) for no in change_sets]
-        changes = latest = reduce(DataFrame.union, parts)
-        if len(parts) > 1:
-            last_change = F.max("change_no").over(Window.partitionBy(*self.keys))
-            latest = changes.withColumn("last_change", last_change).where("change_no = last_change")
-        rows = latest.where("NOT is_removal").selectExpr(*self.schema.names)
-        if base is None:
-            return rows
-        return rows.unionByName(base.join(changes.select(*self.keys).distinct(), list(self.keys), "left_anti"))
-
-    def write_snapshot(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table as of ``version``."""
-        self._write_once("snapshot", version, rows.selectExpr(*self.schema.names))
+    def read(self, before: int | None = None, only: KeyFilter = lambda rows: rows) -> DataFrame:
+        """The table, or just the keys that ``only`` keeps. That is applied to each run before they are combined."""
+        parts = [self._read(run) for run in self._runs(before)]
+        if self.initial is not None:
+            parts.insert(0, self._as_changes(self.initial))
+        if not parts:
+            return small_table(self.spark, [], self.schema)
+        return self._latest(list(map(only, parts))).where("NOT is_removal").selectExpr(*self.schema.names)
 
     def upsert(self, rows: DataFrame, version: int, *, remove: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in ``rows`` or ``remove`` by ``rows``.
 
         Writing a version that is already there changes nothing.
         """
-        if self.initial is None and self._live_versions(before=version) == (None, []):
-            self.write_snapshot(rows, version)
-            return
-        changes = rows.selectExpr(*self.schema.names, "false AS is_removal")
+        changes = self._as_changes(rows)
         if remove is not None:
             removals = remove.selectExpr(*self.keys, "true AS is_removal")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write_once("changes", version, changes)
-        _, change_sets = self._live_versions()
-        if len(change_sets) >= self.snapshot_every:
-            self.write_snapshot(self.read(), max(change_sets))
-
-    def _live_versions(self, before: int | None = None) -> tuple[int | None, list[int]]:
-        """The newest finished snapshot and the finished change sets after it."""
-        change_sets = []
-        for name in reversed(list_names(self.spark, self.path)):
-            match = re.fullmatch(r"(\d+)-(snapshot|changes)", name)
-            wanted = match and (before is None or int(match[1]) < before)
-            if wanted and is_complete(self.spark, child(self.path, name)):
-                if match[2] == "snapshot":
-                    return int(match[1]), change_sets
-                change_sets.append(int(match[1]))
-        return None, change_sets
-
-    def _read(self, kind: str, version: int, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(child(self.path, _folder_name(kind, version)))
-
-    def _write_once(self, kind: str, version: int, rows: DataFrame) -> None:
-        name = _folder_name(kind, version)
-        if not is_complete(self.spark, child(self.path, name)):
-            write_table(rows, self.path, name)
-
-
-def _folder_name(kind: str, version: int) -> str:
-    return f"{version:010d}-{kind}"
+        self._write_once((version, version), changes)
+
+        runs = self._runs()
+        sizes = [size_of(self.spark, self._folder(run)) for run in runs] if len(runs) >= self.merge_after else []
+        for start in range(len(sizes) - self.merge_after + 1):
+            if sizes[start] <= sum(sizes[start + 1 :]):
+                merged = self._latest([self._read(run) for run in runs[start:]])
+                self._write_once((runs[start][0], runs[-1][1]), merged.repartitionByRange(*self.keys))
+                break
+
+    def _as_changes(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names, "false AS is_removal")
+
+    def _latest(self, parts: list[DataFrame]) -> DataFrame:
+        """Each key's rows from the last part that names it. The first part is the largest, and is not ranked."""
+        base, *later = parts
+        if not later:
+            return base
+        changes = latest = reduce(DataFrame.union, (part.withColumn("run", F.lit(no)) for no, part in enumerate(later)))
+        if len(later) > 1:
+            last_run = F.max("run").over(Window.partitionBy(*self.keys))
+            latest = changes.withColumn("last_run", last_run).where("run = last_run")
+        unchanged = base.join(changes.select(*self.keys).distinct(), list(self.keys), "left_anti")
+        return unchanged.unionByName(latest.drop("run", "last_run"))
+
+    def _runs(self, before: int | None = None) -> list[tuple[int, int]]:
+        """The fewest finished runs that cover all versions below ``before``, the oldest first."""
+        names = filter(None, (re.fullmatch(r"(\d+)-(\d+)", name) for name in list_names(self.spark, self.path)))
+        live = []
+        for run in sorted(((int(name[1]), int(name[2])) for name in names), key=lambda run: (-run[1], run[0])):
+            if (before is None or run[1] < before) and is_complete(self.spark, self._folder(run)):
+                live.append(run)
+                before = run[0]
+        return live[::-1]
+
+    def _folder(self, run: tuple[int, int]) -> str:
+        return child(self.path, _name(run))
+
+    def _read(self, run: tuple[int, int]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("is_removal", BooleanType())])
+        return self.spark.read.schema(schema).parquet(self._folder(run))
+
+    def _write_once(self, run: tuple[int, int], changes: DataFrame) -> None:
+        if not is_complete(self.spark, self._folder(run)):
+            write_table(changes.sortWithinPartitions(self.keys[0]), self.path, _name(run))
+
+
+def keys_in(wanted: DataFrame, key: str) -> KeyFilter:
+    """A filter for the values of an integer key that occur in ``wanted``. The ranges they span reach the scan."""
+    values = broadcast_if_small(wanted.select(key).distinct())
+    least, greatest = values.agg(F.min(key), F.max(key)).first()
+    width = ((greatest or 0) - (least or 0)) // _RANGES_PER_LOOKUP + 1
+    spans = fetch(values.groupBy(F.expr(f"{key} div {width}")).agg(F.min(key).alias("low"), F.max(key).alias("high")))
+    in_a_span = " OR ".join(f"({key} >= {span['low']} AND {key} <= {span['high']})" for span in spans) or "false"
+    return lambda rows: rows.where(in_a_span).join(values, key, "left_semi")
+
+
+def _name(run: tuple[int, int]) -> str:
+    return f"{run[0]:010d}-{run[1]:010d}"

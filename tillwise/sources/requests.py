@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from tillwise.functions.numeric import finite
 from tillwise.functions.planning import computed_once
-from tillwise.schema import DOUBLE, INT, LONG, SEGMENT_FEATURES, struct_of
+from tillwise.schema import DOUBLE, INT, LONG, SEGMENT_FEATURES, STRING, struct_of
 
 ENDPOINTS = ("segment", "price", "routed")
 # Callers of the 'price' endpoint send features that are already scaled.
@@ -15,9 +15,10 @@ SENDS_RAW_FEATURES = "endpoint IN ('segment', 'routed')"
 _CODES = ("id_marca", "ultima_marca_comprada", "id_marca_mode", "cluster")
 INSTANCE_SCHEMA = struct_of(id=LONG, **dict.fromkeys(SEGMENT_FEATURES, DOUBLE), **dict.fromkeys(_CODES, INT))
 
-# Spark ignores whatever follows a JSON value. Inside an envelope, trailing text becomes a syntax error.
-_ENVELOPE = """concat('{"bodies": [', request_body, '], "end": ', octet_length(request_body), '}')"""
-_ENVELOPE_SCHEMA = struct_of(bodies=ArrayType(struct_of(instances=ArrayType(INSTANCE_SCHEMA))), end=INT)
+# Spark ignores whatever follows a JSON value. Inside an envelope, trailing text becomes a syntax error. A body cannot
+# close the envelope itself, as it would have to hold its own hash, and if it adds to it, the envelope has more keys.
+_ENVELOPE = """concat('{"bodies": [', request_body, '], "seal": "', seal, '"}')"""
+_ENVELOPE_SCHEMA = struct_of(bodies=ArrayType(struct_of(instances=ArrayType(INSTANCE_SCHEMA))), seal=STRING)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -27,16 +28,17 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     A body is usable if it is one JSON object whose ``instances`` is an array of nothing but objects.
     """
     envelope = F.from_json(F.expr(_ENVELOPE), _ENVELOPE_SCHEMA, _STRICT_JSON)
-    instances = F.expr("""
-        CASE WHEN envelope.end = octet_length(request_body) AND size(envelope.bodies) = 1
+    instances = F.expr(f"""
+        CASE WHEN envelope.seal = seal AND size(envelope.bodies) = 1 AND size(json_object_keys({_ENVELOPE})) = 2
               AND NOT exists(envelope.bodies[0].instances, instance -> instance IS NULL)
         THEN envelope.bodies[0].instances END
     """)
     return (
-        requests.withColumn("envelope", computed_once(envelope))
-        .withColumn("instances", instances)
+        requests.withColumn("seal", F.sha2("request_body", 256))
+        .withColumn("envelope", computed_once(envelope))
+        .withColumn("instances", computed_once(instances))
         .withColumn("rejected_body", F.expr("if(instances IS NULL, request_body, NULL)"))
-        .drop("envelope", "request_body")
+        .drop("seal", "envelope", "request_body")
     )
 
 

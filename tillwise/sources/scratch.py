@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.filesystem import child
+from tillwise.sources.filesystem import child, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[str | None] = ContextVar("short-lived scratch folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -23,19 +28,42 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A location in the shared folder that nothing has used yet."""
-    return child(shared_folder(spark), f"tillwise-{label}-{uuid.uuid4().hex}")
+    return child(_short_lived.get() or shared_folder(spark), f"tillwise-{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """What is checkpointed or staged within the block is removed when it ends, and must not be read after it."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _short_lived.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived.reset(outer)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage. Suits aggregates that are read whole several times."""
+    if _short_lived.get():
+        return stage(df)
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet. Suits visit-sized tables whose readers need only some columns."""
+def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet. Suits large tables whose readers need only some columns or partitions."""
     location = scratch_folder(df.sparkSession, "stage")
-    df.write.parquet(location)
+    df.write.parquet(location, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Executors keep ``df``, with its partitioning, until the block ends. What they lose is computed again."""
+    try:
+        df.persist().count()
+        yield df
+    finally:
+        df.unpersist()

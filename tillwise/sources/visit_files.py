@@ -1,6 +1,6 @@
 """Visits from CSV exports, which differ in quoting, padding, line ends and spelling of missing values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -14,6 +14,7 @@ from tillwise.sources.tables import MissingColumnError, read_table
 
 CSV_SCHEMA = StructType([field for field in VISIT_SCHEMA if field.name != "visit_seq"])
 
+_SPLIT = ["file_name", "split_start"]
 _PADDING = r"[ \t\r]*+"
 _MISSING = "NA|NaN|null"
 
@@ -21,58 +22,53 @@ _MISSING = "NA|NaN|null"
 def read_visit_lines(spark: SparkSession, path: str) -> DataFrame:
     """Numbered lines from CSV files, or from a table named ``*.parquet`` that already holds such lines.
 
-    A file's header may list the columns in any order and name others too; lines come in ``CSV_SCHEMA`` order.
+    A file's header may list the columns in any order and name others too. ``line_text`` is always as delivered; lines
+    from files also have ``arranged``, their fields in ``CSV_SCHEMA`` order, or null if they do not fit the header.
     """
     if path.rstrip("/").endswith(".parquet"):
         return read_table(spark, path, LINE_SCHEMA)
-    return _in_declared_order(_number_lines(spark.read.text(path, lineSep="\n")))
-
-
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number lines within each file and over all files, from the line count of every file split."""
     lines = stage(
-        text.selectExpr(
+        spark.read.text(path, lineSep="\n").selectExpr(
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS position",
             "value AS line_text",
         )
     )
-    split = ["file_name", "split_start"]
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("position").alias("first_position"))
-    offsets = running_totals(checkpoint(sizes), keys=[], order=split, measures=["n"]).selectExpr(
-        *split,
-        "n_running - n - first_position AS id_offset",
-        "sum(n) OVER (PARTITION BY file_name ORDER BY split_start) - n - first_position AS line_offset",
-    )
-    return lines.join(broadcast_if_small(offsets), split).selectExpr(
-        "position + id_offset + 1 AS line_id",
-        "file_name",
-        "int(position + line_offset + 1) AS line_no",
-        "line_text",
+    return (
+        lines.join(broadcast_if_small(_describe_splits(lines)), _SPLIT)
+        .withColumn("fields", F.split("line_text", ","))
+        .selectExpr(
+            "position + id_offset + 1 AS line_id",
+            "file_name",
+            "int(position + line_offset + 1) AS line_no",
+            "line_text",
+            "if(size(fields) = n_fields, array_join(transform(places, at -> fields[at - 1]), ','), NULL) AS arranged",
+        )
     )
 
 
-def _in_declared_order(lines: DataFrame) -> DataFrame:
-    """Arrange each line's fields by its file's header. A line of another length is marked as not fitting."""
-    names = F.split(F.regexp_replace("line_text", r'[\s"\ufeff]', ""), ",")
-    positions = f"transform({array(map(repr, CSV_SCHEMA.names))}, name -> int(array_position(names, name)))"
-    headers = lines.where("line_no = 1").select("file_name", names.alias("names"))
-    headers = headers.withColumn("positions", F.expr(positions))
-    if faulty := headers.where("array_contains(positions, 0)").first():
-        missing = ", ".join(name for name in CSV_SCHEMA.names if name not in faulty.names)
-        raise MissingColumnError(f"Required columns are missing from {faulty.file_name}: {missing}")
-    arranged = f"""
-        CASE WHEN size(fields) = size(names) THEN array_join(transform(positions, at -> fields[at - 1]), ',')
-             WHEN size(fields) = {len(CSV_SCHEMA)} THEN concat(line_text, ' [does not fit the header]')
-             ELSE line_text END
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """Per file split: what turns its positions into line numbers, and where the file's header puts each column.
+
+    Lines are joined by split rather than by file, so that a huge file is not one key.
     """
-    return (
-        lines.join(broadcast_if_small(headers), "file_name")
-        .withColumn("fields", F.split("line_text", ","))
-        .withColumn("line_text", F.expr(arranged))
-        .select(*LINE_SCHEMA.names)
+    sizes = lines.groupBy(*_SPLIT).agg(
+        F.expr("count(*) AS n"), F.expr("min(position) AS first_position"), F.expr("min_by(line_text, position) AS top")
     )
+    in_file = Window.partitionBy("file_name").orderBy("split_start")
+    splits = running_totals(checkpoint(sizes), keys=[], order=_SPLIT, measures=["n"]).select(
+        *_SPLIT,
+        F.expr("n_running - n - first_position AS id_offset"),
+        (F.sum("n").over(in_file) - F.expr("n + first_position")).alias("line_offset"),
+        F.split(F.regexp_replace(F.first("top").over(in_file), r'[\s"\ufeff]', ""), ",").alias("names"),
+    )
+    places = f"transform({array(map(repr, CSV_SCHEMA.names))}, name -> int(array_position(names, name))) AS places"
+    splits = splits.selectExpr("*", places, "size(names) AS n_fields")
+    if faulty := splits.where("array_contains(places, 0)").first():
+        missing = ", ".join(name for name in CSV_SCHEMA.names if name not in faulty.names)
+        raise MissingColumnError(f"Required columns are missing from {faulty.file_name}: {missing}")
+    return splits.drop("names")
 
 
 def _field_pattern(field: StructField) -> str:
@@ -81,14 +77,13 @@ def _field_pattern(field: StructField) -> str:
     return f'{_PADDING}(?>"{value}"|{value}){_PADDING}'
 
 
-def parse_visit_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split lines into typed visits and rejected lines. Headers and blank lines are in neither.
+def parse_visit_lines(lines: DataFrame) -> DataFrame:
+    """Parse every line but headers and blank ones, for ``accepted_visits`` and ``rejected_lines`` to choose from.
 
     A line must hold one plain decimal number, or a missing value, for each column of ``CSV_SCHEMA``, and
-    integer columns need whole values that fit. Values are not judged further. ``line_id`` becomes
-    ``visit_seq``, so file order breaks ties within a day.
+    integer columns need whole values that fit. Values are not judged further.
     """
-    text = F.col("line_text")
+    text = F.col("arranged" if "arranged" in lines.columns else "line_text")
     well_formed = text.rlike(rf"\A{','.join(map(_field_pattern, CSV_SCHEMA))}\z")
     # In a well-formed line, this leaves bare numbers: no padding, quotes, words for "missing" or ".0".
     bare = F.regexp_replace(text, r"[^-0-9.,]++|\.0++(?![0-9])", "")
@@ -97,12 +92,23 @@ def parse_visit_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         f"{CSV_SCHEMA.toDDL()}, out_of_range STRING",
         {"columnNameOfCorruptRecord": "out_of_range"},
     )
-    has_data = (F.col("line_no") != 1) & ~text.rlike(rf"\A{_PADDING}\z")
-    parsed = lines.where(has_data).withColumn("record", computed_once(record))
-    accepted = F.expr("record IS NOT NULL AND record.out_of_range IS NULL")
-    fields = [f"record.{name}" for name in CSV_SCHEMA.names]
-    reason = "if(record IS NULL, 'malformed', 'number out of range') AS reason"
-    return (
-        parsed.where(accepted).selectExpr("line_id AS visit_seq", *fields),
-        parsed.where(~accepted).selectExpr(*LINE_SCHEMA.names, reason),
+    has_data = (F.col("line_no") != 1) & ~F.col("line_text").rlike(rf"\A{_PADDING}\z")
+    reason = (
+        F.when(text.isNull(), "does not fit the header")
+        .when(F.isnull("record"), "malformed")
+        .when(F.isnotnull("record.out_of_range"), "number out of range")
     )
+    rejection = F.when(reason.isNotNull(), F.struct(*LINE_SCHEMA.names, reason.alias("reason")))
+    parsed = lines.where(has_data).withColumn("record", computed_once(record))
+    fields = (f"record.{name}" for name in CSV_SCHEMA.names)
+    return parsed.select(F.col("line_id").alias("visit_seq"), *fields, rejection.alias("rejection"))
+
+
+def accepted_visits(parsed: DataFrame) -> DataFrame:
+    """The typed visits. ``visit_seq`` is the ``line_id``, so file order breaks ties within a day."""
+    return parsed.where("rejection IS NULL").drop("rejection")
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The other lines exactly as delivered, with their place and the ``reason``."""
+    return parsed.where("rejection IS NOT NULL").select("rejection.*")

@@ -30,7 +30,7 @@ class BrandDemand(StreamJob):
         self._winners = self.keyed_table("latest_deliveries", FEED_SCHEMA, "visit_seq")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        feed = FeedChanges.of(self._winners.read(before=batch_no), batch, recall=VISIT_SCHEMA.names)
+        feed = FeedChanges.of(self._winners, batch, batch_no, recall=VISIT_SCHEMA.names)
         with side_by_side(self.spark) as start:
             start(self._winners.upsert, feed.incoming, batch_no)
             amounts = self._sales(feed.incoming, sign=1).union(self._sales(feed.replaced, sign=-1))

@@ -17,7 +17,7 @@ from tillwise.functions.time import utc_date
 from tillwise.schema import LONG, struct_of
 from tillwise.sources.filesystem import child, exists, is_file
 from tillwise.sources.keyed_table import KeyedTable
-from tillwise.sources.scratch import checkpoint
+from tillwise.sources.scratch import checkpoint, short_lived_scratch
 from tillwise.sources.small_tables import fetch, small_table
 from tillwise.sources.tables import write_table
 
@@ -49,7 +49,7 @@ class StreamJob(ABC):
         source = self.spark.readStream.schema(self.input_schema).option("maxFilesPerTrigger", max_files)
         return (
             source.parquet(input_path)
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(self._process_and_tidy_up)
             .option("checkpointLocation", child(self.output_dir, "progress"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
@@ -63,8 +63,12 @@ class StreamJob(ABC):
     def log(self, name: str) -> "BatchLog":
         return BatchLog(self.spark, child(self.output_dir, name))
 
-    def keyed_table(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, child(self.output_dir, name), schema, keys)
+    def keyed_table(self, name: str, schema: StructType, *keys: str, **options) -> KeyedTable:
+        return KeyedTable(self.spark, child(self.output_dir, name), schema, keys, **options)
+
+    def _process_and_tidy_up(self, batch: DataFrame, batch_no: int) -> None:
+        with short_lived_scratch(self.spark):
+            self.process(batch, batch_no)
 
 
 @dataclass(frozen=True)
@@ -117,6 +121,7 @@ def add_to_totals(table: KeyedTable, amounts: DataFrame, batch_no: int, count: s
     sums = [F.sum(name).alias(name) for name in table.schema.names if name not in keys]
     totals = checkpoint(amounts.groupBy(*keys).agg(*sums))
     if batch_no > 0:
-        so_far = table.read(before=batch_no).join(totals, keys, "left_semi")
+        in_span = F.col(keys[0]).between(*fetch(totals.agg(F.min(keys[0]), F.max(keys[0])))[0].values())
+        so_far = table.read(batch_no, lambda rows: rows.where(in_span)).join(totals, keys, "left_semi")
         totals = totals.unionByName(so_far).groupBy(*keys).agg(*sums)
     table.upsert(totals.where(f"{count} > 0"), batch_no, remove=totals.where(f"{count} = 0"))

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.concurrency import side_by_side
 from tillwise.functions.time import utc_hour
-from tillwise.models.prices import PriceModels
-from tillwise.models.releases import current_models
-from tillwise.models.segments import SegmentModel
+from tillwise.models.releases import StoredModels
 from tillwise.schema import LONG, REQUEST_SCHEMA, STRING, TIMESTAMP, struct_of
 from tillwise.sources.requests import ENDPOINTS, INSTANCE_SCHEMA, parse_requests, rejected_requests, request_instances
 from tillwise.sources.scratch import checkpoint
@@ -63,7 +61,7 @@ class SegmentScoring(ScoringJob):
 
     def __init__(self, spark: SparkSession, model_dir: str, output_dir: str):
         super().__init__(spark, output_dir)
-        self._segments = SegmentModel.load(spark, current_models(spark, model_dir))
+        self._segments = StoredModels.open(spark, model_dir).segments()
 
     def score(self, instances: DataFrame) -> DataFrame:
         features = [name for name in INSTANCE_SCHEMA.names if name in self._segments.features]
@@ -77,7 +75,7 @@ class PriceScoring(ScoringJob):
 
     def __init__(self, spark: SparkSession, model_dir: str, output_dir: str, version: int | None = None):
         super().__init__(spark, output_dir)
-        self._prices = PriceModels.load(spark, current_models(spark, model_dir), version)
+        self._prices = StoredModels.open(spark, model_dir, version).prices()
 
     def score(self, instances: DataFrame) -> DataFrame:
         return instances.select(*_RECORD, "cluster", "id_marca", self._prices.price().alias("precios"))
@@ -90,8 +88,7 @@ class RoutedScoring(ScoringJob):
 
     def __init__(self, spark: SparkSession, model_dir: str, output_dir: str, version: int | None = None):
         super().__init__(spark, output_dir)
-        release = current_models(spark, model_dir)
-        self._segments, self._prices = SegmentModel.load(spark, release), PriceModels.load(spark, release, version)
+        self._segments, self._prices = StoredModels.open(spark, model_dir, version).load()
 
     def score(self, instances: DataFrame) -> DataFrame:
         segmented = self._segments.assign(instances)

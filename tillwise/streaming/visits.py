@@ -1,83 +1,159 @@
-"""Keep per-visit features and customers' segments current as visits arrive, in any order."""
+"""Keep per-visit features and customers' segments current as visits arrive, in any order.
 
-from abc import abstractmethod
+A visit changes only the counters that come after it in its card's history. So each card is taken up where its
+earliest new visit falls: usually after the last known visit, whose counters are kept in a table of cards, and
+otherwise in front of the visits that it overtakes. Nothing before that point is read again.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from tillwise.concurrency import side_by_side
-from tillwise.models.releases import current_models
-from tillwise.models.segments import SegmentModel
-from tillwise.operators.heavy_cards import visits_of
-from tillwise.operators.history import VisitHistory
-from tillwise.operators.recency import COUNTERS
-from tillwise.operators.visits import invalid_visits, valid_visits
-from tillwise.schema import DOUBLE, INT, LONG, SEGMENT_FEATURES, VISIT_SCHEMA, struct_of
+from tillwise.functions.planning import shuffled
+from tillwise.models.releases import StoredModels
+from tillwise.operators.distribution import value_counts
+from tillwise.operators.heavy_cards import HeavyCards, visits_of
+from tillwise.operators.profiles import STATISTICS, statistics_from_counts
+from tillwise.operators.recency import COUNTERS, RESET_EVENTS, counters_by_day, counters_by_visit
+from tillwise.operators.visits import all_present, invalid_visits, priced_visits
+from tillwise.schema import DEMOGRAPHICS, DOUBLE, INT, LONG, SEGMENT_FEATURES, STRING, VISIT_SCHEMA, struct_of
+from tillwise.sources.keyed_table import KeyFilter, keys_in
 from tillwise.sources.scratch import stage
 from tillwise.streaming.job import StreamJob
 
+_FACTS = struct_of(
+    visit_seq=LONG,
+    id=LONG,
+    dia_visita=INT,
+    precio_compra=DOUBLE,
+    total_dia=DOUBLE,
+    compra_promo=INT,
+    incidencia_compra=INT,
+    is_complete=BooleanType(),
+)
+# A stored counter is null until it first starts afresh, which tells a card's beginning from a restart on day 0.
+_COUNTED = StructType([*_FACTS, *struct_of(**dict.fromkeys(COUNTERS, INT))])
+_LAST = struct_of(
+    dia_visita=INT, visit_seq=LONG, incidencia_compra=INT, compra_promo=INT, **dict.fromkeys(COUNTERS, INT)
+)
+_LAST_COMPLETE = struct_of(dia_visita=INT, visit_seq=LONG, edad=INT, ingreso_anual=LONG)
+_PLACE = "struct(dia_visita, visit_seq)"
+
+# Tables of cards are rewritten in large part by each batch, so their runs are merged early.
+_CARD_RUNS = 3
 
-class VisitJob(StreamJob):
-    """Logs valid visits, sets the others aside in ``invalid_visits``, and revises each batch's customers.
 
-    A late visit changes every counter after it, and with them the medians. So a customer is always worked
-    out afresh from the log, by the same operators as in a batch job.
-    """
+class VisitJob(StreamJob):
+    """Keeps valid visits with their counters in ``counted_visits``, and the others in ``invalid_visits``."""
 
     input_schema = VISIT_SCHEMA
 
-    @abstractmethod
-    def revise(self, history: VisitHistory, batch_no: int) -> None:
-        """Act on whole histories. A visit's ``is_affected`` is false if it is older than all that is new."""
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self._visits = self.keyed_table("counted_visits", _COUNTED, "dia_visita", "visit_seq")
+        cards = struct_of(id=LONG, last=_LAST, last_complete=_LAST_COMPLETE)
+        self._cards = self.keyed_table("cards", cards, "id", merge_after=_CARD_RUNS)
+
+    def revise(self, counted: DataFrame, overtaken: DataFrame, cards: DataFrame, touched: KeyFilter, batch_no: int):
+        """Act on a batch: its ``cards``, their new and revised visits, and the earlier versions of the latter."""
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        log = self.log("visits")
         with side_by_side(self.spark) as start:
             start(self.log("invalid_visits").append, invalid_visits(batch), batch_no)
-            arrived = log.append(valid_visits(batch), batch_no)
-            visits = arrived.selectExpr("*", "true AS is_affected")
-            if batch_no > 0:
-                customers = arrived.groupBy("id").min("dia_visita").toDF("id", "first_new_day")
-                earlier = visits_of(log.read(VISIT_SCHEMA, before=batch_no), customers)
-                earlier = earlier.selectExpr(*VISIT_SCHEMA.names, "dia_visita >= first_new_day AS is_affected")
-                visits = visits.unionByName(stage(earlier))
-            self.revise(VisitHistory(visits), batch_no)
+            arrived = priced_visits(batch).selectExpr("*", f"{all_present(DEMOGRAPHICS)} AS is_complete")
+            news = arrived.groupBy("id").agg(
+                F.expr(f"min({_PLACE}) AS first_new"),
+                F.expr(f"max(if(is_complete, {_struct(_LAST_COMPLETE.names)}, NULL)) AS new_complete"),
+            )
+            touched = keys_in(arrived, "id") if batch_no else lambda rows: rows
+            cards = stage(news.join(shuffled(self._cards.read(batch_no, touched)), "id", "left"))
+            overtaken = self._overtaken(cards, batch_no)
+            counted = stage(_count_on(arrived.select(*_FACTS.names), overtaken, cards))
+            start(self._visits.upsert, counted, batch_no)
+
+            lasts = counted.groupBy("id").agg(F.expr(f"max({_struct(_LAST.names)}) AS last"))
+            completes = cards.selectExpr("id", "greatest(last_complete, new_complete) AS last_complete")
+            start(self._cards.upsert, lasts.join(shuffled(completes), "id"), batch_no)
+            self.revise(counted, overtaken, completes, touched, batch_no)
+
+    def _overtaken(self, cards: DataFrame, batch_no: int) -> DataFrame:
+        """The stored visits that come after a new one of their card. Days before the earliest late one are skipped."""
+        late = cards.where("first_new < struct(last.dia_visita, last.visit_seq)").select("id", "first_new")
+        if (first_day := late.agg(F.min("first_new.dia_visita")).first()[0]) is None:
+            return self._visits.read(before=0)
+        of_late_cards = keys_in(late, "id")
+        recent = self._visits.read(batch_no, lambda rows: of_late_cards(rows.where(f"dia_visita >= {first_day}")))
+        return stage(visits_of(recent, late).where(f"{_PLACE} > first_new").select(*_COUNTED.names))
+
+
+def _count_on(arrived: DataFrame, overtaken: DataFrame, cards: DataFrame) -> DataFrame:
+    """The counters of new and overtaken visits, continued from the state of each card before its first new visit.
+
+    That state is, for each counter, the day on which it last started afresh. It is read off the visit that is
+    overtaken first, or else off the card's last visit.
+    """
+    first_overtaken = overtaken.groupBy("id").agg(F.expr(f"min({_struct(_LAST.names)}) AS next"))
+    starts = ["if(next IS NULL, last.dia_visita, next.dia_visita - next.dias_ult_visita) AS dias_ult_visita_start"]
+    for counter, event in RESET_EVENTS.items():
+        follows_event = f"if(next IS NULL, {event}, {counter} = 0)"
+        starts.append(f"if({follows_event}, first_new.dia_visita, dia_visita - {counter}) AS {counter}_start")
+    known = cards.join(shuffled(first_overtaken), "id", "left").withColumn("neighbour", F.coalesce("next", "last"))
 
+    visits = arrived.union(overtaken.select(*_FACTS.names))
+    heavy = HeavyCards.find(visits)
+    afresh = counters_by_visit(heavy.ordinary(visits), start="NULL")
+    if heavy:
+        afresh = afresh.union(counters_by_day(heavy.heavy(visits), heavy, start="NULL"))
+    continued = heavy.join(afresh, known.select("*", "neighbour.*").selectExpr("id", *starts))
+    counters = (f"coalesce({counter}, dia_visita - {counter}_start) AS {counter}" for counter in COUNTERS)
+    return continued.selectExpr(*_FACTS.names, *counters)
 
-class VisitEnrichment(VisitJob):
-    """Keeps ``enriched_visits``: price paid, spend, promotion flag and recency counters of every visit."""
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
-        schema = struct_of(
-            visit_seq=LONG,
-            id=LONG,
-            dia_visita=INT,
-            precio_compra=DOUBLE,
-            total_dia=DOUBLE,
-            compra_promo=INT,
-            **dict.fromkeys(COUNTERS, INT),
-        )
-        self._enriched = self.keyed_table("enriched_visits", schema, "visit_seq")
-
-    def revise(self, history: VisitHistory, batch_no: int) -> None:
-        self._enriched.upsert(history.enriched().where("is_affected"), batch_no)
+def _struct(columns: Sequence[str]) -> str:
+    return f"struct({', '.join(columns)})"
+
+
+def _from_day_zero(counted: DataFrame) -> DataFrame:
+    return counted.withColumns({counter: F.coalesce(counter, "dia_visita") for counter in COUNTERS})
+
+
+class VisitEnrichment(VisitJob):
+    """Keeps the price paid, spend, promotion flag and recency counters of every visit."""
 
     def result(self) -> DataFrame:
-        return self._enriched.read()
+        return _from_day_zero(self._visits.read()).drop("incidencia_compra", "is_complete")
 
 
 class CustomerSegments(VisitJob):
-    """Keeps ``customer_segments``: every profiled customer's unscaled features and segment."""
+    """Keeps ``customer_segments``: every profiled customer's unscaled features and segment.
+
+    Exact medians come from ``value_counts``, in which a revised visit takes back its earlier values.
+    """
 
     def __init__(self, spark: SparkSession, model_dir: str, output_dir: str):
         super().__init__(spark, output_dir)
-        self._model = SegmentModel.load(spark, current_models(spark, model_dir))
-        schema = struct_of(id=LONG, **dict.fromkeys(SEGMENT_FEATURES, DOUBLE), cluster=INT)
-        self._segments = self.keyed_table("customer_segments", schema, "id")
-
-    def revise(self, history: VisitHistory, batch_no: int) -> None:
-        features = (f"double({name}) AS {name}" for name in SEGMENT_FEATURES)
-        self._segments.upsert(self._model.label(history.profiles()).selectExpr("id", *features, "cluster"), batch_no)
+        self._model = StoredModels.open(spark, model_dir).segments()
+        counts = struct_of(id=LONG, column_name=STRING, value=DOUBLE, n=LONG)
+        self._counts = self.keyed_table("value_counts", counts, "id", "column_name", "value", merge_after=_CARD_RUNS)
+        segments = struct_of(id=LONG, **dict.fromkeys(SEGMENT_FEATURES, DOUBLE), cluster=INT)
+        self._segments = self.keyed_table("customer_segments", segments, "id")
+
+    def revise(self, counted: DataFrame, overtaken: DataFrame, cards: DataFrame, touched: KeyFilter, batch_no: int):
+        signed = counted.selectExpr("*", "1L AS sign").union(overtaken.selectExpr("*", "-1L AS sign"))
+        changes = value_counts(_from_day_zero(signed.where("is_complete")), list(STATISTICS), by=["id"], weight="sign")
+        so_far = self._counts.read(batch_no, touched).selectExpr("*", "0L AS change")
+        both = so_far.union(changes.where("value IS NOT NULL").selectExpr("*", "n AS change"))
+        counts = stage(both.groupBy(*self._counts.keys).agg(F.expr("sum(n) AS n"), F.expr("sum(change) AS change")))
+        with side_by_side(self.spark) as start:
+            changed = counts.where("change != 0")
+            start(self._counts.upsert, changed.where("n > 0"), batch_no, remove=changed.where("n = 0"))
+            profiles = statistics_from_counts(counts.where("n > 0").drop("change")).join(shuffled(cards), "id")
+            labelled = self._model.label(profiles.select("*", "last_complete.edad", "last_complete.ingreso_anual"))
+            features = (f"double({name}) AS {name}" for name in SEGMENT_FEATURES)
+            self._segments.upsert(labelled.selectExpr("id", *features, "cluster"), batch_no)
 
     def result(self) -> DataFrame:
         return self._segments.read()
