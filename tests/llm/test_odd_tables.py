@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES
 from tests.llm.samples import ODD_TEXTS, documents, prose, rows_of, with_clashing_columns
 from tillwise.llm import bpe, embedding_dedup, html_extraction, licenses, quality_classifier, quality_rules, queries
+from tillwise.llm.packing import cut_documents, pack_pieces
 from tillwise.llm.repeated_passages import remove_repeated_passages
 from tillwise.llm.simhash import near_duplicate_groups
 from tillwise.llm.token_records import read_token_records, write_token_records
@@ -43,7 +44,7 @@ OPERATORS = {
     "repeated_passages": (remove_repeated_passages, N_ROWS),
     "embeddings": (lambda docs: embedding_dedup.embedding_groups(as_vectors(docs)), N_IDS),
     "token_records": (written_and_read, N_ROWS),
-    "packing": (queries.packing_plan, N_ROWS),
+    "packing": (lambda docs: pack_pieces(cut_documents(docs, TokenizerFile.read(queries.WORD_TOKENIZER))), N_ROWS),
     "html": (lambda docs: html_extraction.extract_main_text(as_pages(docs)), N_ROWS),
 }
 

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -36,7 +37,7 @@ def test_each_stage_takes_out_its_own_kind_and_nothing_else(spark, data_dir):
 
 def test_a_run_packs_exactly_the_tokens_that_are_left(spark, data_dir):
     tokenizer, packed = TokenizerFile.read(queries.WORD_TOKENIZER).load(), {}
-    for piece in rows_of(corpus_pipeline.run(spark, data_dir)):
-        packed[piece["doc_id"]] = packed.get(piece["doc_id"], 0) + piece["length"]
+    for piece in sorted(rows_of(corpus_pipeline.run(spark, data_dir)), key=lambda piece: piece["piece"]):
+        packed.setdefault(piece["doc_id"], []).extend(np.frombuffer(piece["token_ids"], "<u4").tolist())
     left = CLEAN | {400: QUOTING[400].replace(PASSAGE, "")}
-    assert packed == {key: len(tokenizer.encode(text, add_special_tokens=False)) + 1 for key, text in left.items()}
+    assert packed == {key: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for key, text in left.items()}

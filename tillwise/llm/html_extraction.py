@@ -72,8 +72,9 @@ def main_text(html: str, wrapper: Pattern | None = None) -> str:
     page = page_pattern(tokens, blocks)
     if wrapper:
         adopt_evidence(page, wrapper)
-    slots = list(_content_slots(_article_of(page)))
-    fixed = {slot for slot in slots if _is_template_text(slot.evidence, page.evidence.pages)}
+    article = _article_of(page)
+    slots, titles = list(_content_slots(article)), [part.children[0] for part in article.walk() if part.label == "h1"]
+    fixed = {slot for slot in slots if _is_template_text(slot.evidence, page.evidence.pages)}.difference(titles)
     if 2 * sum(slot.evidence.chars for slot in fixed) < sum(slot.evidence.chars for slot in slots):
         slots = [slot for slot in slots if slot not in fixed]
     return " ".join(blocks[number].text for number in sorted(number for slot in slots for number in slot.blocks))

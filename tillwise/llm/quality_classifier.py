@@ -83,14 +83,15 @@ def fit_classifier(docs: DataFrame, settings: ClassifierSettings = ClassifierSet
     """Fit the label model and the scorer to the ``text`` column. Without rows, all weights are 0."""
     names, n_features = [labeller.name for labeller in settings.labellers], 1 << settings.feature_bits
     texts = docs.select(text_or_empty("text").alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    votes = stage(_with_votes(texts, settings.labellers).drop("text").distinct())
+    signals = map_slices(F.col("text"), lambda: text_signals, ", ".join(f"{name} double" for name in SIGNALS))
+    measured = texts.select("text_hash", signals.alias("signals")).select("text_hash", "signals.*")
+    votes = stage(measured.select("text_hash", *(one.vote().alias(one.name) for one in settings.labellers)).distinct())
     label_model = fit_label_model(votes, names)
 
-    chosen = votes.select("text_hash").orderBy("text_hash").limit(settings.max_training_texts)
-    n_chosen, cutoff = chosen.agg(F.count("*"), F.max("text_hash")).first()
-    n_shares = n_chosen // _EXAMPLES_PER_TASK + 1
-    sample = _with_votes(texts.where(F.col("text_hash") <= cutoff).distinct(), settings.labellers)
-    examples = _feature_vectors(sample.select("text", "text_hash", label_model.posterior().alias("good")), n_features)
+    n_chosen, cutoff = _lowest_hashes(votes, settings.max_training_texts)
+    is_chosen, n_shares = F.col("text_hash") <= cutoff, n_chosen // _EXAMPLES_PER_TASK + 1
+    labels = votes.where(is_chosen).select("text_hash", label_model.posterior().alias("good"))
+    examples = _feature_vectors(texts.where(is_chosen).distinct().join(labels, "text_hash"), n_features)
 
     shares = examples.withColumn("share", F.pmod("text_hash", F.lit(n_shares))).groupBy("share")
     fitted = shares.applyInArrow(lambda share: _descend(share, label_model, settings), "bucket long, weight double")
@@ -116,10 +117,14 @@ def _descend(examples: pa.Table, label_model: LabelModel, settings: ClassifierSe
     return pa.table({"bucket": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
 
-def _with_votes(texts: DataFrame, labellers: Sequence[Labeller]) -> DataFrame:
-    signals = map_slices(F.col("text"), lambda: text_signals, ", ".join(f"{name} double" for name in SIGNALS))
-    measured = texts.withColumn("signals", signals).select(*texts.columns, "signals.*")
-    return measured.select(*texts.columns, *(labeller.vote().alias(labeller.name) for labeller in labellers))
+def _lowest_hashes(votes: DataFrame, wanted: int) -> tuple[int, int | None]:
+    """How many of the lowest distinct hashes are taken, at most ``wanted``, and the last of them.
+
+    Hashes are uniform, so only the range in which about twice as many are expected needs sorting.
+    """
+    reach = min(2**64 * (2 * wanted + 64) // (votes.count() + 1), 2**64 - 1)
+    low = votes.select("text_hash").where(F.col("text_hash") <= reach - 2**63)
+    return tuple(low.orderBy("text_hash").limit(wanted).agg(F.count("*"), F.max("text_hash")).first())
 
 
 def _hashed_features(words: Words, n_features: int) -> list[np.ndarray]:

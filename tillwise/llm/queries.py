@@ -76,12 +76,7 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_plan(documents_in(spark, data_dir))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """``packed_sequences`` of any documents."""
-    pieces = cut_documents(docs, TokenizerFile.read(WORD_TOKENIZER), capacity=2048)
+    pieces = cut_documents(documents_in(spark, data_dir), TokenizerFile.read(WORD_TOKENIZER), capacity=2048)
     return pack_pieces(_ids_as_checksum(pieces), capacity=2048)
 
 
