@@ -1,4 +1,4 @@
-"""From raw documents to a packing plan for training: filter twice, deduplicate twice, then tokenise and pack.
+"""From raw documents to packed training sequences: filter twice, deduplicate twice, then tokenise and pack.
 
 A stage takes ``(spark, docs, sf_dir)``. Each but the last returns the documents that go on, with the columns they
 came with. How it treats nulls, empty texts and repeated rows is stated with the operator that it calls.
@@ -7,7 +7,8 @@ came with. How it treats nulls, empty texts and repeated rows is stated with the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import quality_classifier, quality_rules, queries, repeated_passages, simhash
+from tillwise.llm import packing, quality_classifier, quality_rules, queries, repeated_passages, simhash
+from tillwise.llm.tokenization import TokenizerFile
 from tillwise.sources.scratch import stage
 
 
@@ -33,8 +34,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document, in pieces if need be, in sequences of 2,048 tokens. An empty text is its end token."""
-    return queries.packing_plan(docs)
+    """Every document's token ids, in pieces if need be, with their checksum and place in sequences of 2,048 tokens.
+
+    An empty text is its end token. ``packing.assemble_sequences`` joins the pieces into one row per sequence.
+    """
+    pieces = packing.cut_documents(docs, TokenizerFile.read(queries.WORD_TOKENIZER), capacity=2048)
+    return packing.pack_pieces(pieces, capacity=2048).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [
