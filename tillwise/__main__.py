@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tillwise.models.feature_lists import STANDARD_ROLES
 from tillwise.models.prices import FeatureRoles
-from tillwise.operators.boosting import BoostingSettings
+from tillwise.operators.boosting import BoostingPlan, BoostingSettings
 from tillwise.operators.kmeans import KMeansSettings
 from tillwise.plans import enrichment, evaluation, ingest, prediction, refresh, segmentation, training, tuning
 
@@ -50,7 +50,7 @@ def _roles(text: str) -> FeatureRoles:
 
 def _settings(kind: type, per_segment: bool = False) -> dict:
     expected = f"a JSON object with some of: {', '.join(field.name for field in fields(kind))}"
-    expected += "; training jobs also take one such object for each segment number" if per_segment else ""
+    expected += "; or one such object for each segment number" if per_segment else ""
 
     def parse(text: str):
         try:
@@ -73,12 +73,15 @@ _OPTIONS = {
     "challenger": {"type": int, "help": "version that may replace it"},
     "every_model": {"action": "store_true", "help": "score each visit with every segment's model"},
     "roles": {"type": _roles, "help": """'standard', or JSON such as {"0": {"id_marca": "cat", "edad": "impute"}}"""},
-    "kmeans": _settings(KMeansSettings),
-    "boosting": _settings(BoostingSettings, per_segment=True),
     "cutoff_day": {"type": int, "help": "the last day to train on"},
     "input_format": {"choices": ("parquet", "csv")},
     "output_format": {"choices": ("parquet", "csv")},
 }
+_SETTINGS = {
+    KMeansSettings: _settings(KMeansSettings),
+    BoostingSettings: _settings(BoostingSettings),
+    BoostingPlan: _settings(BoostingSettings, per_segment=True),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -90,7 +93,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             flag, required = f"--{name.replace('_', '-')}", parameter.default is parameter.empty
-            command.add_argument(flag, required=required, default=argparse.SUPPRESS, **_OPTIONS.get(name, {}))
+            reading = _OPTIONS.get(name) or _SETTINGS.get(parameter.annotation, {})
+            command.add_argument(flag, required=required, default=argparse.SUPPRESS, **reading)
 
     options = vars(parser.parse_args(arguments))
     job = options.pop("job")
