@@ -82,7 +82,8 @@ def test_what_a_pruned_wrapper_forgot_is_still_extracted():
         ("just  text &amp; 1 < 2", "just text & 1 < 2"),
         ("<p>un<b>bro</b>ken<br>line&nbsp;&#x1F642; &lt;i&gt;</p><p><a href=x>link</a>", "unbroken line 🙂 <i> link"),
         ('<P title="a>b">x</P><script>"</p>"</script><!-- <p>no</p> --><style>p{}</style><p>y<!-- open', "x y"),
-        ("<nav>menu</nav><footer>foot</footer>", ""),
+        ("<header><h1>Site</h1><p>motto</p></header><nav>menu</nav><footer>foot</footer>", ""),
+        ('<div class="sidebar-left"><div><h1>T</h1><p>inside</p></div><div id=sidebar><p>side</div></div>', "T inside"),
         ("<form><main><h1>T</h1><p>inside</p><form><p>sign up</p></form></main></form>", "T inside"),
         ("<article><header><h1>T</h1>by me</header><p>a<span class=ad>buy</span></p><aside>s</aside></article>", "T a"),
         ("<article><p>a</p><div id=comments><article><p>a much longer remark</p></article></div></article>", "a"),

@@ -177,7 +177,7 @@ def _regions(path: list[Pattern], weight: float) -> Iterator[tuple[float, list[P
     part, tag = path[-1], tag_of(path[-1].label)
     if part.label.startswith(FURNITURE):
         # A name such as layout-sidebar, or a form, may enclose the whole page.
-        if not any(tag_of(inner.label) in ("main", "article") and _has_title(inner) for inner in part.walk()):
+        if tag in ("header", "footer", "nav", "aside") or not {"h1", "p"} <= {inner.label for inner in part.walk()}:
             return
         weight *= _FURNITURE_WEIGHT
     if tag in ("main", "article"):

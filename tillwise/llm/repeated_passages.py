@@ -125,7 +125,8 @@ class _Search:
                 seeds *= np.uint64(_RUN_BASE)
             last_words = words.text_of[self.window_words - 1 :]
             windows = np.flatnonzero(words.text_of[: len(last_words)] == last_words)
-            chosen = windows + sliding_window_view(seeds, self.seeds_per_window).argmin(axis=1)[windows]
+            portions = np.array_split(sliding_window_view(seeds, self.seeds_per_window), len(seeds) // 8192 + 1)
+            chosen = windows + np.concatenate([portion.argmin(axis=1) for portion in portions])[windows]
             at, first, count = np.unique(chosen, return_index=True, return_counts=True)
             text, stop = words.text_of[at], windows[first + count - 1] + self.window_words
             places = {"position": at - words.bounds[text], "n_left": at - windows[first], "n_right": stop - at}
