@@ -12,14 +12,24 @@ from tests.helpers import tuples
 from tillwise.functions.trees import Node, TreeScorer
 from tillwise.models.feature_lists import STANDARD_ROLES
 from tillwise.models.prices import PriceFeature, PriceModel, PriceModels, feature_roles, read_features
+from tillwise.models.releases import new_release
 from tillwise.operators import splits
-from tillwise.operators.boosting import UNLIMITED_DEPTH, BoostingSettings, export_trees, fit_price_model, training_sets
+from tillwise.operators.boosting import (
+    UNLIMITED_DEPTH,
+    BoostingSettings,
+    depth_of,
+    export_trees,
+    fit_price_model,
+    training_sets,
+)
 from tillwise.operators.depth_search import CANDIDATE_DEPTHS, cross_validate_depths
 from tillwise.operators.history import VisitHistory
 from tillwise.operators.importance import rank_features
 from tillwise.operators.modelling import VISIT_COLUMNS, ModellingData
 from tillwise.operators.price_training import PriceTraining
 from tillwise.operators.pricing import compare_models
+from tillwise.plans.runs import Run
+from tillwise.plans.training import save_price_models
 from tillwise.plans.tuning import tune
 from tillwise.schema import CATEGORIES, SEGMENT_FEATURES
 from tillwise.sources.small_tables import small_table
@@ -97,7 +107,7 @@ def test_saving_a_version_leaves_other_segments_and_versions(spark, tmp_path):
     assert PriceModels.load(spark, str(tmp_path), version=1) == first
 
 
-def test_each_segment_is_tuned_to_its_own_features_and_depth(spark):
+def test_each_segment_is_tuned_to_its_own_features_and_depth(spark, tmp_path):
     # In segment 0 the price depends on the first of eight rare traits that a customer has, which takes eight levels.
     traits = SEGMENT_FEATURES[:8]
     first_trait = " ".join(f"WHEN {name} = 1 THEN {2.0 ** (8 - place)}" for place, name in enumerate(traits))
@@ -115,8 +125,14 @@ def test_each_segment_is_tuned_to_its_own_features_and_depth(spark):
     (_, features, depth, errors), few_rows = tuples(choices, "cluster", "features", "max_depth", "cv_mse")
     assert {"id_marca"} < set(features) < {"id_marca", *traits} and depth == CANDIDATE_DEPTHS[np.argmin(errors)]
     assert few_rows == (1, ["id_marca"], 5, None)
-    assert [feature.name for feature in training.models.by_segment[0].features] == features
-    assert training.settings_of(0).max_depth == depth
+
+    release = new_release(spark, str(tmp_path))
+    save_price_models(spark, training, release, Run("planted"))
+    saved = PriceModels.load(spark, release.folder).by_segment
+    assert [[feature.name for feature in saved[segment].features] for segment in (0, 1)] == [features, ["id_marca"]]
+    assert 5 < max(map(depth_of, saved[0].trees)) <= depth
+    settings = spark.read.json(f"{release.folder}/price_training.json")
+    assert tuples(settings, "cluster", "max_depth") == [(0, depth), (1, 5)]
 
 
 def test_standard_feature_lists_are_those_of_the_saved_models(spark, small_dir):

@@ -92,25 +92,25 @@ def test_invalid_visits_and_unusable_bodies_are_quarantined(spark, small_dir, tm
     assert tuples(RequestTraffic(spark, str(tmp_path / "traffic")).catch_up(inbox), "n_rejected") == [(len(bodies),)]
 
 
-def rows_read_so_far(spark) -> dict[int, int]:
-    """The rows that each recent stage has read from files, by Spark's own bookkeeping."""
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, jvm.java.util.ArrayList()).take(300)
-    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+def bytes_read_and_written(spark) -> np.ndarray:
+    """What the session's JVM has read from files and written to them so far."""
+    filesystems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    return np.sum([(one.getBytesRead(), one.getBytesWritten()) for one in filesystems], axis=0)
 
 
 def test_the_cost_of_a_batch_does_not_grow_with_the_history_of_its_cards(spark, small_dir, tmp_path):
-    job, cost, per_day = CustomerSegments(spark, small_dir, str(tmp_path / "out")), [], 3000
-    scratch = list_names(spark, shared_folder(spark))
+    session = spark.newSession()
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    job, costs, per_day = CustomerSegments(session, small_dir, str(tmp_path / "out")), [], 20_000
+    scratch, random = list_names(spark, shared_folder(spark)), np.random.default_rng(2)
     for day in range(10):
-        rows = [visit(day * per_day + no, max(no % 8 - 4, 0), day, brand=no % 3, units=1) for no in range(per_day)]
+        numbers = (day << 50 | random.integers(1 << 50, size=per_day)).tolist()
+        rows = [visit(number, card=max(number % 8 - 4, 0), day=day, brand=number % 3, units=1) for number in numbers]
         write_rows(tmp_path / "inbox" / f"{day}.parquet", rows)
-        last_stage = max(rows_read_so_far(spark))
+        before = bytes_read_and_written(spark)
         job.catch_up(str(tmp_path / "inbox"))
-        cost.append(sum(count for stage, count in rows_read_so_far(spark).items() if stage > last_stage))
-    assert per_day < max(cost[-3:]) < 1.15 * cost[1]
+        costs.append(bytes_read_and_written(spark) - before)
+    assert (costs[1] > 6 * per_day).all() and (np.max(costs[2:], axis=0) < 1.15 * costs[1]).all()
     assert list_names(spark, shared_folder(spark)) == scratch
 
 

@@ -69,6 +69,8 @@ class StoredModels:
         return exists(self.spark, child(self.folder, TREES_TABLE))
 
     def prices(self) -> PriceModels:
+        if not self.has_prices():
+            raise ValueError(f"{self.folder} holds no price models")
         if not self.defaults:
             return PriceModels.load(self.spark, self.folder, self.version)
         versions = sorted(set(self.defaults.values()))
