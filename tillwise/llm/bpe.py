@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillwise.llm.arrays import concatenated, flat_bytes, python_values
 from tillwise.llm.text import map_slices, text_or_empty
@@ -29,6 +30,7 @@ from tillwise.llm.tokenization import ENCODE_SLICE_BYTES, ID_BYTES, ChunkEncoder
 _WORD_END_SHIFT = 0x400
 _NO_TOKEN = -1
 _MAX_REMEMBERED_PAIRS = 400_000
+_NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 
 
 class MergeRules:
@@ -148,7 +150,8 @@ class BytePairCodec:
 
     def __init__(self, file: TokenizerFile):
         config = json.loads(file.content)
-        self._file, self._rules = file, MergeRules(config["model"])
+        self._lower_cases, self._rules = file.lower_cases, MergeRules(config["model"])
+        self._without_model = json.dumps(config | {"model": _NO_MODEL, "added_tokens": []})
         self._special = {token["content"]: token["id"] for token in config["added_tokens"]}
         self._decoder = config["decoder"] and config["decoder"]["type"]
         if self._decoder not in (None, "ByteLevel"):
@@ -164,7 +167,7 @@ class BytePairCodec:
 
     def encoder(self) -> ChunkEncoder:
         """The function that encodes the batches of one task."""
-        tokenizer = self._file.load()
+        tokenizer = Tokenizer.from_str(self._without_model)
         normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         marks = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)"
 
@@ -185,7 +188,7 @@ class BytePairCodec:
             ids |= {special: special.to_bytes(ID_BYTES, "little") for special in self._special.values()}
             return [b"".join(map(ids.get, chunk)) for chunk in units]
 
-        return ChunkEncoder(self._file, self._rules.encode, encode_chunks)
+        return ChunkEncoder(self._lower_cases, self._rules.encode, encode_chunks)
 
     def decode_batch(self, encoded: pa.Array) -> pa.Array:
         """Texts from ids. Unknown ids are skipped. Without a decoder, tokens are joined by spaces."""

@@ -114,11 +114,11 @@ class ChunkEncoder:
 
     def __init__(
         self,
-        file: TokenizerFile,
+        lower_cases: bool,
         encode_words: Callable[[list[str]], list[bytes]],
         encode_chunks: Callable[[list[str]], list[bytes]],
     ):
-        self._lower_cases, self._alphabet = file.lower_cases, "\0" + byte_alphabet()[1:]
+        self._lower_cases, self._alphabet = lower_cases, "\0" + byte_alphabet()[1:]
         self._encode_words, self._encode_chunks = encode_words, encode_chunks
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
@@ -159,7 +159,7 @@ def library_encoder(file: TokenizerFile) -> ChunkEncoder:
     def encode_chunks(chunks: list[str]) -> list[bytes]:
         return [array("I", tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes() for chunk in chunks]
 
-    return ChunkEncoder(file, encode_words, encode_chunks)
+    return ChunkEncoder(file.lower_cases, encode_words, encode_chunks)
 
 
 def with_end_id(encoded: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
