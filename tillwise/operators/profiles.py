@@ -58,7 +58,7 @@ def profile_ordinary_cards(enriched: DataFrame, scope: Scope, situation: Sequenc
 
     Medians and situations come from lists of each customer's values, whose number the heavy-card threshold bounds.
     """
-    only = f" FILTER (WHERE {scope.condition})" if situation else ""
+    only = " FILTER (WHERE in_scope)" if situation else ""
     aggregates = [
         *(f"{function}({argument}){only} AS {name}" for name, (function, argument) in _tallies().items()),
         *(f"sort_array(collect_list({column}){only}) AS {column}_values" for column in MEDIAN_INPUTS),
@@ -66,7 +66,8 @@ def profile_ordinary_cards(enriched: DataFrame, scope: Scope, situation: Sequenc
     ]
     if situation:
         aggregates.append(f"collect_set(struct({', '.join(situation)})) AS situations")
-        totals = enriched.groupBy("id").agg(*map(F.expr, aggregates)).selectExpr("*", "inline(situations)")
+        flagged = enriched.selectExpr("*", f"{scope.condition} AS in_scope")
+        totals = flagged.groupBy("id").agg(*map(F.expr, aggregates)).selectExpr("*", "inline(situations)")
     else:
         totals = scope.select(enriched).groupBy("id").agg(*map(F.expr, aggregates))
     return _finish(totals, scope, middle_of("{0}_values"), situation)
