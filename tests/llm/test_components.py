@@ -2,6 +2,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import rows_of, smallest_reachable
@@ -19,7 +20,9 @@ def graph() -> list[tuple[int, int]]:
     return [*chain, *star, *sparse, (2000, 2000), (3000, 3001), (3001, 3000)]
 
 
-def test_components_equal_flooding(spark):
+@pytest.mark.parametrize("session", ["spark", "scaled_out"])
+def test_components_equal_flooding(request, session):
+    spark = request.getfixturevalue(session)
     expected = smallest_reachable({node for pair in graph() for node in pair}, graph())
     found = rows_of(connected_components(small_table(spark, graph(), "node long, parent long")))
     assert sorted(tuple(row.values()) for row in found) == sorted(pair for pair in expected.items() if len({*pair}) > 1)

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.planning import shuffled
+from tillwise.llm.joins import lookup
 from tillwise.sources.scratch import stage
 
 
@@ -35,13 +35,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass, a node moves up to its smallest parent's smallest parent, and its other parents are linked to that
     parent instead. Chains halve, so the number of passes is polylogarithmic. Nothing is gathered per component:
-    the aggregation combines before it shuffles, and adaptive execution splits the joins on a crowded parent.
+    the aggregation combines before it shuffles, and each join is salted by the other end of the link, or broadcast.
     """
     links = _pointing_down(links, F.col("node"), F.col("parent"))
-    while not (unsettled := _unsettled_nodes(links)).isEmpty():
+    while n_unsettled := (unsettled := _unsettled_nodes(links)).count():
         own = unsettled.withColumnRenamed("least", "own_least")
         parents = unsettled.select(F.col("node").alias("parent"), F.col("least").alias("parent_least"))
-        known = links.join(shuffled(own), "node", "left").join(shuffled(parents), "parent", "left")
+        known = lookup(links, own, ["node"], "parent", n_unsettled)
+        known = lookup(known, parents, ["parent"], "node", n_unsettled)
         moved = F.when(F.col("own_least") < F.col("parent"), F.col("own_least")).otherwise(F.col("node"))
         links = _pointing_down(known, moved, F.coalesce("parent_least", "parent"))
     return links.withColumnRenamed("parent", "component_id")

@@ -21,9 +21,16 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread
     return dealt.join(shuffled(copies), [*keys, "_lane"], "left").drop("_lane")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str) -> DataFrame:
-    """``salted_lookup``, or a broadcast join if the table, whose rows must be narrow, is counted and found small."""
-    table = stage(table)
-    if table.count() <= BROADCAST_ROWS.of(rows.sparkSession):
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, table_rows: int | None = None
+) -> DataFrame:
+    """``salted_lookup``, or a broadcast join if the table, whose rows must be narrow, is counted and found small.
+
+    The table is stored and counted here, unless the caller has done both and passes ``table_rows``.
+    """
+    if table_rows is None:
+        table = stage(table)
+        table_rows = table.count()
+    if table_rows <= BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), "left")
     return salted_lookup(rows, table, keys, spread_by)
