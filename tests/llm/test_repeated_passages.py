@@ -1,11 +1,12 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, rows_of, stored_rows
 from tillwise.llm import queries
-from tillwise.llm.repeated_passages import remove_repeated_passages, rewrite_documents
+from tillwise.llm.repeated_passages import _Search, remove_repeated_passages, rewrite_documents
 
 words_in = re.compile("[^ \t-\r]+").findall
 
@@ -52,6 +53,19 @@ def test_frequent_seeds_give_the_same_cuts_however_they_are_shared_out(spark, si
     assert_equals_checking_every_window(by_id(remove_repeated_passages(docs, size, lane_rows)), texts, size)
 
 
+def test_runs_of_a_short_phrase_are_cut_within_and_across_texts(spark):
+    runs = [f"{prose(period, period)} " * (300 // period) for period in (1, 2, 7, 16, 34, 35, 36, 60)]
+    texts = [*runs, *(f"{run} break {run[:400]}" for run in runs), " ".join(runs), "0 " * 50, "1 " * 51, "0 " * 49]
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert_equals_checking_every_window(found, dict(enumerate(texts)), 50)
+
+
+@pytest.mark.parametrize("period", [1, 3, 20])
+def test_a_long_run_of_a_short_phrase_retains_only_a_few_suffixes(period):
+    batch = pa.record_batch({"place": [1], "text_hash": [1], "text": [f"{prose(5, period)} " * 50_000]})
+    assert sum(map(len, _Search(50, 16).retain_suffixes(iter([batch])))) <= 4
+
+
 def test_repeated_rows_are_one_document_and_rows_without_an_id_come_last(spark):
     text = prose(4, 70)
     docs = documents(spark, [f"{text} tail", text, text, text, ""], ids=[None, 3, 3, 8, 9])

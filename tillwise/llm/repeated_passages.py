@@ -4,6 +4,7 @@ A word is removed if it lies in a window of ``min_words`` words that also occurs
 
 1. Each window selects its minimiser: the run of a third of its words (the seed) with the least hash. Equal windows
    select the same seed at the same place, so only suffixes that start at a minimiser are retained, about one in 18.
+   A run such as "0 0 0 ..." would retain nearly every suffix, so those that only echo their neighbour are settled here.
 2. Suffixes whose seed occurs once can match nothing and go no further. The others fetch their words.
 3. They are sorted, neighbours are compared to see how far each match extends to the right, and matches are then
    extended to the left. A match that reaches across a window makes that window a repeat in all but its first place.
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.planning import shuffled
 from tillwise.llm.arrays import bounds_of, owners, pair_codes, python_values
+from tillwise.llm.joins import lookup
 from tillwise.llm.text import Words, slices_of, text_or_empty
 from tillwise.sources.scratch import stage
 
@@ -78,13 +80,10 @@ def _with_cuts(docs: DataFrame, min_words: int, lane_rows: int) -> DataFrame:
     text = text_or_empty("row.text").alias("text")
 
     seed_schema = f"{_KEY_SCHEMA}, seed long, position int, n_left int, n_right int"
-    seeds = stage(keyed.select(*_KEY, text).mapInArrow(search.retain_suffixes, seed_schema))
-    shared = seeds.groupBy("seed").count().where("count > 1")
-    # Once stored, both sides of the join are plain shuffles, which adaptive execution can split on a frequent seed.
-    lanes = stage(shared.select("seed", F.ceil(F.col("count") / lane_rows).cast("int").alias("n_lanes")))
-    lane = F.when(F.col("n_lanes") > 1, F.pmod(F.hash(*_KEY, "position"), "n_lanes")).alias("lane")
-    wanted = F.collect_set(F.struct("seed", lane, "position", "n_left", "n_right")).alias("wanted")
-    requests = seeds.join(shuffled(lanes), "seed").groupBy(*_KEY).agg(wanted)
+    retained = stage(keyed.select(*_KEY, text).mapInArrow(search.retain_suffixes, seed_schema))
+    echoes = retained.where("seed IS NULL").selectExpr(*_KEY, "position AS start", "position + n_right AS stop")
+    wanted = F.collect_set(F.struct("seed", "lane", "position", "n_left", "n_right")).alias("wanted")
+    requests = _shared_seeds(retained.where("seed IS NOT NULL"), lane_rows).groupBy(*_KEY).agg(wanted)
 
     suffix_schema = f"{_KEY_SCHEMA}, seed long, lane int, position int, before binary, suffix binary"
     # By taking all columns along, this join and the last one share a single shuffle of the documents.
@@ -97,6 +96,7 @@ def _with_cuts(docs: DataFrame, min_words: int, lane_rows: int) -> DataFrame:
     is_proven = F.col("digest").isNull()
     rivals = Window.partitionBy("digest", F.when(is_proven, F.hash(*_KEY))).orderBy(*_KEY, "start")
     repeats = windows.withColumn("rank", F.rank().over(rivals)).where(is_proven | (F.col("rank") > 1))
+    repeats = repeats.select(*echoes.columns).union(echoes)
     ranges = repeats.groupBy(*_KEY).agg(F.array_sort(F.collect_set(F.array("start", "stop"))).alias("ranges"))
 
     cut = F.arrow_udf(_cut_batch, _CUT_SCHEMA).asNondeterministic()
@@ -104,6 +104,19 @@ def _with_cuts(docs: DataFrame, min_words: int, lane_rows: int) -> DataFrame:
     return keyed.join(shuffled(ranges), _KEY, "left").select("row", cut(affected_text, "ranges").alias("cut"))
 
 
+def _shared_seeds(seeds: DataFrame, lane_rows: int) -> DataFrame:
+    """The rows of the seeds that occur twice or more, with a ``lane`` for those that are too frequent for one task.
+
+    Frequent seeds are known to be shared, so they are set aside before the join that would bring their rows together.
+    """
+    shared = stage(seeds.groupBy("seed").count().where("count > 1"))
+    n_lanes = F.ceil(F.col("count") / lane_rows).cast("int").alias("n_lanes")
+    frequent, place = shared.where(F.col("count") > lane_rows).select("seed", n_lanes), F.hash(*_KEY, "position")
+    dealt = lookup(seeds, frequent, ["seed"], place, frequent.count()).withColumn("lane", F.pmod(place, "n_lanes"))
+    rare = dealt.where("n_lanes IS NULL").join(shuffled(shared), "seed", "semi")
+    return rare.unionByName(dealt.where("n_lanes IS NOT NULL"))
+
+
 @dataclass(frozen=True)
 class _Search:
     window_words: int
@@ -114,7 +127,10 @@ class _Search:
         return self.window_words - self.seed_words + 1
 
     def retain_suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The minimisers of texts. The windows that select one lie within ``n_left`` and ``n_right`` words of it."""
+        """The minimisers of texts. The windows that select one lie within ``n_left`` and ``n_right`` words of it.
+
+        A row without a seed stands for a run of echoes, all of whose words are repeats.
+        """
         for part in (batch[rows] for batch in batches for rows in slices_of(batch["text"])):
             words = Words(part["text"])
             if words.counts.max() < self.window_words:
@@ -128,9 +144,12 @@ class _Search:
             portions = np.array_split(sliding_window_view(seeds, self.seeds_per_window), len(seeds) // 8192 + 1)
             chosen = windows + np.concatenate([portion.argmin(axis=1) for portion in portions])[windows]
             at, first, count = np.unique(chosen, return_index=True, return_counts=True)
-            text, stop = words.text_of[at], windows[first + count - 1] + self.window_words
-            places = {"position": at - words.bounds[text], "n_left": at - windows[first], "n_right": stop - at}
-            yield _rows_of(part, text, seed=seeds[at].view(np.int64), **_as_ints(places))
+            start, stop = windows[first], windows[first + count - 1] + self.window_words
+            is_new = ~_echoes(words, seeds[at], at, start, stop)
+            yield _places(part, words, seeds[at[is_new]].view(np.int64), at[is_new], start[is_new], stop[is_new])
+
+            opens, ends = np.flatnonzero(np.diff(is_new, prepend=True, append=True)).reshape(-1, 2).T
+            yield _places(part, words, pa.nulls(len(opens), pa.int64()), start[opens], start[opens], stop[ends - 1])
 
     def fetch_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each wanted minimiser, the words ``before`` it and its ``suffix``, each word followed by a space."""
@@ -198,6 +217,29 @@ class _Search:
         return pa.array(digests, pa.binary())
 
 
+def _echoes(words: Words, seeds: np.ndarray, at: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Which minimisers have, from ``start`` to ``stop``, the same words around them as the one before in their text.
+
+    Their windows are repeats, and whatever else equals one of these also equals its earlier copy.
+    """
+    periods, is_echo = np.diff(at, prepend=at[0]), np.zeros(len(at), bool)
+    may_echo = (periods > 0) & (seeds == np.roll(seeds, 1)) & (start - periods >= words.bounds[words.text_of[at]])
+    for period in np.unique(periods[may_echo]):
+        rows = np.flatnonzero(may_echo & (periods == period))
+        breaks = np.flatnonzero(words.codes[period:] != words.codes[:-period]) + period
+        is_echo[rows] = np.searchsorted(breaks, start[rows]) == np.searchsorted(breaks, stop[rows])
+    return is_echo
+
+
+def _places(
+    part: pa.RecordBatch, words: Words, seeds, at: np.ndarray, start: np.ndarray, stop: np.ndarray
+) -> pa.RecordBatch:
+    """Rows for seeds whose places are given among the words of the whole batch."""
+    text = words.text_of[at]
+    places = {"position": at - words.bounds[text], "n_left": at - start, "n_right": stop - at}
+    return _rows_of(part, text, seed=seeds, **_as_ints(places))
+
+
 def _as_ints(columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     return {name: values.astype(np.int32) for name, values in columns.items()}
 
