@@ -111,3 +111,9 @@ def test_the_query_returns_the_text_of_the_article_elements(spark, medium_dir):
     for row in stored_rows(medium_dir, "pages"):
         article = re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1]
         assert found[row["page_id"]]["text"] == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
+def test_character_numbers_of_any_length_are_decoded():
+    # Made-up damage: numbers far longer than any code point.
+    page = f"<p>a&#{'0' * 5000}66;c &#{'9' * 5000}; &#{'0' * 5000}; &#233;</p>"
+    assert main_text(page) == "aBc \ufffd \ufffd é"

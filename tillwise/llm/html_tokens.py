@@ -56,6 +56,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to convert thousands of digits. Eight, after leading zeros, already lie beyond every code point.
+_LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -98,7 +100,7 @@ class _Stream:
         self._pending, self._link_chars, self._in_link = [], 0, False
 
     def add_text(self, text: str) -> None:
-        self._pending.append(unescape(text))
+        self._pending.append(unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text))
         if self._in_link:
             self._link_chars += len(self._pending[-1].strip())
 
