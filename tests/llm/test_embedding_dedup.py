@@ -43,9 +43,10 @@ def test_the_query_finds_nearly_all_links_and_no_false_one(spark, tmp_path):
     assert sum(row["n_links"] for row in found.values()) >= 0.99 * sum(n for n, _ in expected.values()) > 1000
 
 
-def test_full_recall_is_exact_even_when_a_crowded_list_is_cut_into_parts(scaled_out):
+@pytest.mark.parametrize("max_list_size", [4096, 12])
+def test_full_recall_is_exact_even_when_cells_are_divided_and_crowded_lists_are_cut(scaled_out, max_list_size):
     rows = planted(200, crowd=250)
-    settings = IndexSettings(recall=1.0, sample_size=300, list_size=60, task_rows=70)
+    settings = IndexSettings(recall=1.0, sample_size=300, list_size=60, max_list_size=max_list_size, task_rows=70)
     found = by_id(embedding_groups(small_table(scaled_out, rows, SCHEMA), 0.93, settings), "vec_id")
     assert {key: (row["n_links"], row["component_id"]) for key, row in found.items()} == by_all_pairs(rows)
 
@@ -63,8 +64,9 @@ def test_unusable_vectors_link_with_nothing(spark):
 def test_the_index_probes_few_lists_and_its_distances_are_within_the_coding_error():
     vectors = units(np.random.default_rng(2).normal(size=(3000, 64)))
     quantiser = ProductQuantiser.fit(vectors, n_lists=64, subspace_size=8, min_cosine=0.93, recall=0.999)
-    home, probed = quantiser.lists_of(vectors)
-    assert probed[np.arange(len(home)), home].all() and probed.mean() < 0.2
+    home, prober, probed = quantiser.lists_of(vectors)
+    assert prober[probed == home[prober]].tolist() == list(range(len(vectors)))
+    assert len(probed) < 0.2 * len(vectors) * quantiser.n_lists
 
     members = vectors[home == 0]
     codes, error = quantiser.encode(members, home[home == 0])
@@ -72,3 +74,14 @@ def test_the_index_probes_few_lists_and_its_distances_are_within_the_coding_erro
     exact = np.linalg.norm(members[:, None] - vectors[:200], axis=2)
     assert (np.abs(estimated - exact) <= error[:, None] + 1e-5).all()
     assert (estimated - error[:, None] <= math.sqrt(2 - 2 * 0.93)).mean() == pytest.approx(0, abs=0.01)
+
+
+@pytest.mark.parametrize(("min_lists", "most_probed"), [(1, 0.02), (100_000, 0.004)])
+def test_the_recall_holds_for_unseen_vectors_when_the_table_is_far_larger_than_the_sample(min_lists, most_probed):
+    sample, one, sideways = (units(np.random.default_rng(n).normal(size=(8000, 64))) for n in range(3))
+    other = 0.93 * one + math.sqrt(1 - 0.93**2) * units(sideways - one * (one * sideways).sum(axis=1, keepdims=True))
+    quantiser = ProductQuantiser.fit(sample, 10**6, subspace_size=8, min_cosine=0.93, recall=0.995, min_lists=min_lists)
+    (home, prober, probed), (other_home, other_prober, other_probed) = map(quantiser.lists_of, (one, other))
+    met = np.union1d(prober[probed == other_home[prober]], other_prober[other_probed == home[other_prober]])
+    assert len(met) >= 0.99 * len(one)
+    assert quantiser.n_lists >= min_lists and len(probed) < most_probed * len(one) * quantiser.n_lists

@@ -35,13 +35,15 @@ class IndexSettings:
     """The quantiser is fitted on at most ``sample_size`` vectors, chosen by hash, and then indexes all of them.
 
     ``recall`` is the share of pairs right at the threshold that the probes must reach; 1 makes the search exact.
-    The largest label gets about ``list_size`` vectors per list, as far as the sample supports so many lists. A list
-    with more members or probes than ``task_rows`` is cut into parts that meet in separate tasks.
+    The largest label gets about ``list_size`` vectors per cell, as far as the sample supports so many cells. Dividing
+    the cells multiplies the probes, so it only keeps the mean list within ``max_list_size``. A list with more members
+    or probes than ``task_rows`` is cut into parts that meet in separate tasks.
     """
 
     recall: float = 0.999
     sample_size: int = 32_768
     list_size: int = 128
+    max_list_size: int = 4096
     subspace_size: int = 8
     task_rows: int = 8192
 
@@ -92,8 +94,8 @@ def _find_links(distinct: DataFrame, min_cosine: float, settings: IndexSettings)
     draw = F.pmod(F.col("digest.low"), F.lit(total))
     sample = distinct.where(draw < 2 * settings.sample_size + 64).orderBy("digest").limit(settings.sample_size)
     sample = _unit_vectors(fetch_table(sample.select("embedding"))["embedding"], width)
-    n_lists = max(min(largest // settings.list_size, len(sample) // 4), 1)
-    quantiser = ProductQuantiser.fit(sample, n_lists, settings.subspace_size, min_cosine, settings.recall)
+    n_lists, min_lists = max(largest // settings.list_size, 1), math.ceil(largest / settings.max_list_size)
+    quantiser = ProductQuantiser.fit(sample, n_lists, settings.subspace_size, min_cosine, settings.recall, min_lists)
 
     def search(key: tuple, rows: pa.Table) -> pa.Table:
         return _search_list(rows, key[_LIST.index("list_no")].as_py(), quantiser, min_cosine)
@@ -108,9 +110,9 @@ def _index(distinct: DataFrame, quantiser: ProductQuantiser) -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for block in (batch[at : at + _BLOCK_ROWS] for batch in batches for at in range(0, len(batch), _BLOCK_ROWS)):
             units = _unit_vectors(block, quantiser.centres.shape[1])
-            home, probed = quantiser.lists_of(units)
+            home, prober, lists = quantiser.lists_of(units)
             codes, error = quantiser.encode(units, home)
-            bounds, lists = bounds_of(probed.sum(axis=1)), np.nonzero(probed)[1]
+            bounds = bounds_of(np.bincount(prober))
             probes = pa.ListArray.from_arrays(bounds.astype(np.int32), lists.astype(np.int32))
             codes = binary_array(codes, np.arange(len(codes) + 1) * codes.shape[1]).cast(pa.binary())
             yield pa.StructArray.from_arrays([home.astype(np.int32), probes, codes, error], names)
