@@ -1,6 +1,7 @@
 """Distributions, scaling and demand curves on small columns with known answers."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests import brute_force
@@ -68,6 +69,17 @@ def test_shape_and_correlation_of_constant_columns(spark):
     assert [row[-1] for row in tuples(correlation_matrix(rows, rows.columns))] == [None, None, None, 1]
 
 
+def test_correlations_of_gappy_far_off_columns_do_not_depend_on_the_batches(spark):
+    session, random = spark.newSession(), np.random.default_rng(5)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    trend = np.linspace(0, 50, 1000)
+    values = {"card": 7e9 + trend + random.normal(size=1000), "falling": random.normal(size=1000) - trend / 20}
+    values |= {"late": np.where(trend > 40, trend**2, np.nan), "early": np.where(trend < 5, np.sin(trend), np.nan)}
+    found = tuples(correlation_matrix(columns(session, **values), list(values)), "column_a", "column_b", "correlation")
+    expected = pd.DataFrame(values | {"card": values["card"] - 7e9}).sort_index(axis=1).corr().to_numpy().ravel()
+    np.testing.assert_allclose(np.array([row[-1] for row in found], float), expected, atol=1e-6)
+
+
 def test_scales_are_fitted_after_filling_and_do_not_clip(spark):
     gappy = [1.0, 2.0, 4.0, 10.0, None]
     roles = {"standard": "standard", "robust": "robust", "range": "normalize", "flat": "robust", "empty": "robust"}

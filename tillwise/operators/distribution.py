@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.numeric import TOLERANCE, array, finite, name_at
 from tillwise.operators.density import kernel_density
 from tillwise.operators.running import quantile, running_totals
+from tillwise.settings import BROADCAST_ROWS
 from tillwise.sources.scratch import checkpoint
 from tillwise.sources.small_tables import broadcast_if_small, small_table
 
@@ -61,11 +62,11 @@ class Distribution:
     """The distribution of a value within each group, given as rows of ``(*keys, value, n)``.
 
     The counts are computed once. Missing values are skipped, and statistics that are not selected afterwards
-    cost nothing.
+    cost nothing. ``max_groups`` is a bound on the number of groups, if one is known without counting.
     """
 
-    def __init__(self, counts: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
+    def __init__(self, counts: DataFrame, keys: Sequence[str], max_groups: int | None = None):
+        self.keys, self._max_groups = list(keys), max_groups
         counts = checkpoint(counts)
         self.counts = counts.where("value IS NOT NULL")
         self._measured = counts.selectExpr("*", "if(value IS NULL, 0L, n) AS present", "nvl(value * n, 0D) AS mass")
@@ -73,14 +74,20 @@ class Distribution:
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str], *, by: Sequence[str] = (), weight: str = "1L") -> Self:
         """One distribution per ``by`` group and ``column_name``."""
-        return cls(value_counts(rows, columns, by=by, weight=weight), [*by, "column_name"])
+        counts = value_counts(rows, columns, by=by, weight=weight)
+        return cls(counts, [*by, "column_name"], None if by else len(columns))
+
+    def for_join(self, per_group: DataFrame) -> DataFrame:
+        """Mark a table with a row per group for broadcast, if the groups are known or counted to be few."""
+        is_known_small = self._max_groups is not None and self._max_groups <= BROADCAST_ROWS.of(per_group.sparkSession)
+        return F.broadcast(per_group) if is_known_small else broadcast_if_small(per_group)
 
     def moments(self) -> DataFrame:
         """Per group: counts, mean, sample deviation ``std``, central moments ``m2`` to ``m4``, and extremes."""
         totals = self._measured.groupBy(*self.keys).agg(
             F.expr("sum(present) AS present_total"), F.expr("sum(mass) AS mass_total")
         )
-        centred = self._measured.join(broadcast_if_small(totals), self.keys)
+        centred = self._measured.join(self.for_join(totals), self.keys)
         return centred.groupBy(*self.keys).agg(*map(F.expr, _MOMENTS))
 
     def summary(self, quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
@@ -106,7 +113,7 @@ class Distribution:
 
     def box(self) -> DataFrame:
         """Quartiles, whiskers at the last values within the fences, and the number of values beyond them."""
-        fenced = self._measured.join(broadcast_if_small(self.fences()), self.keys)
+        fenced = self._measured.join(self.for_join(self.fences()), self.keys)
         sided = fenced.selectExpr("*", f"{OUTLIER_SIDE} AS side")
         return sided.groupBy(*self.keys).agg(
             F.expr("sum(present) AS n"),
@@ -137,7 +144,7 @@ class Distribution:
         keys = [column for column in counts.columns if column not in ("value", "n")]
         bin_no = f"if(width = 0, 0L, least(floor((value - origin) / width + {TOLERANCE}), n_bins - 1))"
         return (
-            counts.join(broadcast_if_small(self.bins()), self.keys)
+            counts.join(self.for_join(self.bins()), self.keys)
             .groupBy(*keys, "origin", "width", F.expr(f"{bin_no} AS bin_no"))
             .agg(F.expr("sum(n) AS n"))
             .selectExpr(
