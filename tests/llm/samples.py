@@ -71,6 +71,15 @@ def by_id(table: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in rows}
 
 
+def crc32c_by_bits(message: bytes) -> int:
+    register = 0xFFFFFFFF
+    for byte in message:
+        register ^= byte
+        for _ in range(8):
+            register = register >> 1 ^ 0x82F63B78 * (register & 1)
+    return register ^ 0xFFFFFFFF
+
+
 def smallest_reachable(nodes, pairs) -> dict:
     """Connected components, by flooding from each node in ascending order."""
     neighbours, component = {node: [] for node in nodes}, {}

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, rows_of, stored_rows
+from tests.llm.samples import ODD_TEXTS, by_id, crc32c_by_bits, documents, prose, rows_of, stored_rows
 from tillwise.llm import queries
 from tillwise.llm.token_records import CorruptRecordError, frame, read_token_records, unframe, write_token_records
 from tillwise.llm.tokenization import TokenizerFile
@@ -33,7 +33,7 @@ def encoded(file: TokenizerFile, texts) -> list[list[int]]:
 
 def test_the_files_hold_framed_records_in_order(file, folder):
     def masked(data: bytes) -> int:
-        bits = f"{zlib.crc32(data):032b}"
+        bits = f"{crc32c_by_bits(data):032b}"
         return (int(bits[-15:] + bits[:-15], 2) + 0xA282EAD8) % 2**32
 
     data, found = b"".join(path.read_bytes() for path in sorted((folder / "records").iterdir())), []
@@ -65,11 +65,12 @@ def test_the_query_reports_what_it_wrote_to_several_files(spark, file, small_dir
 
 
 def test_any_damaged_or_missing_byte_is_noticed():
-    record = frame(b"\1\2\3\4")
+    sound, record = frame([b"", b"\1\2\3\4"])
+    assert unframe([sound, record]) == [b"", b"\1\2\3\4"]
     for at in range(len(record)):
         for damaged in (record[:at], record[:at] + bytes([record[at] ^ 1]) + record[at + 1 :]):
             with pytest.raises(CorruptRecordError):
-                unframe(damaged)
+                unframe([sound, damaged])
 
 
 def test_files_of_failed_attempts_are_ignored_and_damage_fails_the_read(spark, file, tmp_path):

@@ -6,9 +6,9 @@ A folder holds::
     index/                                 Parquet: doc_id, shard, offset, n_tokens and start_in_shard of each record
     shards/                                Parquet: shard, id_bytes, n_records, n_tokens and first_token of each file
 
-A record is, in little-endian order::
+A record is framed as in TFRecord files, in little-endian order::
 
-    uint64 length | uint32 masked CRC-32 of the length | length bytes of ids | uint32 masked CRC-32 of the ids
+    uint64 length | uint32 masked CRC-32C of the length | length bytes of ids | uint32 masked CRC-32C of the ids
 
 Ids take two bytes if the vocabulary allows it, else four. Each task attempt writes a file of its own, and only the
 attempts whose index rows Spark commits are ever read, so lost executors and speculation do no harm. ``shards`` is
@@ -18,8 +18,7 @@ written last: a folder without it is not finished. Tasks reach the folder throug
 import re
 import struct
 import uuid
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, groupby, pairwise
 
 import numpy as np
@@ -30,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import binary_array, bounds_of, python_values, runs_within
+from tillwise.llm.checksums import crc32c
 from tillwise.llm.joins import lookup
 from tillwise.llm.text import slices_of, text_or_empty
 from tillwise.llm.tokenization import ENCODE_SLICE_BYTES, ID_BYTES, TokenizerFile, library_encoder, with_end_id
@@ -48,22 +48,22 @@ class CorruptRecordError(ValueError):
     """A record's length or checksums do not match its content."""
 
 
-def masked_checksum(data: bytes) -> bytes:
-    """The CRC-32 of ``data``, rotated right by 15 bits, plus a constant."""
-    checksum = zlib.crc32(data)
-    return struct.pack("<I", ((checksum >> 15 | checksum << 17) + _MASK_OFFSET) & 0xFFFFFFFF)
+def masked_checksums(messages: Sequence[bytes]) -> list[bytes]:
+    """The CRC-32C of each message, rotated right by 15 bits, plus a constant."""
+    checksums = crc32c(messages)
+    return [struct.pack("<I", masked) for masked in ((checksums >> 15 | checksums << 17) + _MASK_OFFSET).tolist()]
 
 
-def frame(payload: bytes) -> bytes:
-    length = struct.pack("<Q", len(payload))
-    return b"".join((length, masked_checksum(length), payload, masked_checksum(payload)))
+def frame(payloads: Sequence[bytes]) -> list[bytes]:
+    lengths = [struct.pack("<Q", len(payload)) for payload in payloads]
+    return list(map(b"".join, zip(lengths, masked_checksums(lengths), payloads, masked_checksums(payloads))))
 
 
-def unframe(record: bytes) -> bytes:
-    payload = record[HEADER_BYTES:-FOOTER_BYTES]
-    if frame(payload) != record:
+def unframe(records: Sequence[bytes]) -> list[bytes]:
+    payloads = [record[HEADER_BYTES:-FOOTER_BYTES] for record in records]
+    if frame(payloads) != list(records):
         raise CorruptRecordError("A record is damaged or cut short")
-    return payload
+    return payloads
 
 
 def write_token_records(docs: DataFrame, folder: str, file: TokenizerFile, end_id: int = 0) -> None:
@@ -135,7 +135,7 @@ def _write_shard(
         for part in (batch[rows] for batch in batches for rows in slices_of(batch["text"], ENCODE_SLICE_BYTES)):
             ids, bounds = with_end_id(encode(part["text"]), end_id)
             ids = ids.astype(f"<u{id_bytes}")
-            records = [frame(ids[start:stop].tobytes()) for start, stop in pairwise(bounds)]
+            records = frame([ids[start:stop].tobytes() for start, stop in pairwise(bounds)])
             stream.write(b"".join(records))
             offsets, starts = bytes_before + bounds_of(list(map(len, records))), tokens_before + bounds
             bytes_before, tokens_before = offsets[-1], starts[-1]
@@ -150,14 +150,15 @@ def _record_sizes(index: pa.RecordBatch) -> np.ndarray:
 def _fetch(filesystem: FileSystem, path: str, index: pa.RecordBatch) -> pa.RecordBatch:
     """The records of some index rows, in their order. Each file is opened once, and neighbours are read together."""
     names, offsets, sizes = python_values(index["shard"]), index["offset"].to_numpy(), _record_sizes(index)
-    id_bytes, ids = index["id_bytes"].to_numpy(), [None] * len(index)
+    id_bytes, records = index["id_bytes"].to_numpy(), [None] * len(index)
     for name, rows in groupby(sorted(range(len(index)), key=lambda row: (names[row], offsets[row])), names.__getitem__):
         rows = np.fromiter(rows, np.int64)
         with filesystem.open_input_file(f"{path}/{name}") as shard:
             for run in np.split(rows, np.flatnonzero(np.diff(offsets[rows]) != sizes[rows[:-1]]) + 1):
                 data = shard.read_at(int(sizes[run].sum()), int(offsets[run[0]]))
                 for row, (start, stop) in zip(run, pairwise(bounds_of(sizes[run])), strict=True):
-                    ids[row] = np.frombuffer(unframe(data[start:stop]), f"<u{id_bytes[row]}")
+                    records[row] = data[start:stop]
+    ids = [np.frombuffer(payload, f"<u{width}") for payload, width in zip(unframe(records), id_bytes, strict=True)]
     bounds = bounds_of(list(map(len, ids)))
     token_ids = binary_array(np.concatenate(ids, dtype="<u4"), bounds * ID_BYTES).cast(pa.binary())
     return pa.record_batch(
