@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import packing, quality_classifier, quality_rules, queries, repeated_passages, simhash
 from tillwise.llm.tokenization import TokenizerFile
-from tillwise.sources.scratch import stage
+from tillwise.sources.editions import current_edition, write_edition
+from tillwise.sources.filesystem import child
+from tillwise.sources.scratch import scratch_folder, short_lived_scratch
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +53,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is stored in the shared folder and read again."""
-    docs = queries.documents_in(spark, sf_dir)
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again by the next.
+
+    Results are kept by stage name in ``work_dir``, by default a new place in the shared folder. A stage's intermediate
+    tables are removed when it ends. Given the ``work_dir`` of a stopped run over the same documents, the run goes on
+    from the first stage that did not finish.
+    """
+    work_dir = work_dir or scratch_folder(spark, "corpus")
+    docs, resuming = queries.documents_in(spark, sf_dir), True
+    for name, function in STAGES:
+        folder = child(work_dir, name)
+        location = current_edition(spark, folder) if resuming else None
+        if location is None:
+            resuming = False
+            with short_lived_scratch(spark):
+                location, _ = write_edition(function(spark, docs, sf_dir), folder)
+        docs = spark.read.parquet(location)
     return docs

@@ -5,7 +5,8 @@ import corpus_pipeline
 from tests.llm.samples import by_id, documents, prose, rows_of
 from tillwise.llm import queries
 from tillwise.llm.tokenization import TokenizerFile
-from tillwise.sources.scratch import stage
+from tillwise.sources.filesystem import list_names
+from tillwise.sources.scratch import shared_folder, stage
 
 CLEAN = {key: prose(key, 200) for key in range(60)} | {60: prose(60, 60_000)}
 PASSAGE = " ".join(CLEAN[3].split()[40:110])
@@ -41,3 +42,24 @@ def test_a_run_packs_exactly_the_tokens_that_are_left(spark, data_dir):
         packed.setdefault(piece["doc_id"], []).extend(np.frombuffer(piece["token_ids"], "<u4").tolist())
     left = CLEAN | {400: QUOTING[400].replace(PASSAGE, "")}
     assert packed == {key: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for key, text in left.items()}
+
+
+def test_a_stopped_run_goes_on_from_the_unfinished_stage_and_leaves_no_scratch(spark, data_dir, tmp_path, monkeypatch):
+    started, scratch_before = [], list_names(spark, shared_folder(spark))
+
+    def keeping(name: str, condition: str) -> tuple:
+        def function(spark, docs, sf_dir):
+            started.append(name)
+            return stage(docs).where(condition)
+
+        return name, function
+
+    first, failing = keeping("first", "doc_id < 5"), keeping("second", "if(doc_id < 3, true, raise_error('stop'))")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "doc_id > 2")])
+    assert sorted(by_id(corpus_pipeline.run(spark, data_dir, str(tmp_path)))) == [3, 4]
+    assert started == ["first", "second", "second"]
+    assert set(list_names(spark, shared_folder(spark))) <= set(scratch_before)
