@@ -53,14 +53,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again by the next.
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is stored in the shared folder and read again."""
+    return run_or_resume(spark, sf_dir, scratch_folder(spark, "corpus"))
 
-    Results are kept by stage name in ``work_dir``, by default a new place in the shared folder. A stage's intermediate
-    tables are removed when it ends. Given the ``work_dir`` of a stopped run over the same documents, the run goes on
-    from the first stage that did not finish.
+
+def run_or_resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """``run``, with each result kept as Parquet under its stage's name in ``work_dir``.
+
+    A stage's intermediate tables are removed when it ends. Given the ``work_dir`` of a stopped run over the same
+    documents, the run goes on from the first stage that did not finish.
     """
-    work_dir = work_dir or scratch_folder(spark, "corpus")
     docs, resuming = queries.documents_in(spark, sf_dir), True
     for name, function in STAGES:
         folder = child(work_dir, name)

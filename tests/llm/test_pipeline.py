@@ -57,9 +57,15 @@ def test_a_stopped_run_goes_on_from_the_unfinished_stage_and_leaves_no_scratch(s
     first, failing = keeping("first", "doc_id < 5"), keeping("second", "if(doc_id < 3, true, raise_error('stop'))")
     monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+        corpus_pipeline.run_or_resume(spark, data_dir, str(tmp_path))
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "doc_id > 2")])
-    assert sorted(by_id(corpus_pipeline.run(spark, data_dir, str(tmp_path)))) == [3, 4]
+    assert sorted(by_id(corpus_pipeline.run_or_resume(spark, data_dir, str(tmp_path)))) == [3, 4]
     assert started == ["first", "second", "second"]
     assert set(list_names(spark, shared_folder(spark))) <= set(scratch_before)
+
+
+def test_a_run_without_documents_gives_no_pieces(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert pieces.isEmpty() and {"doc_id", "sequence_id", "token_ids"} <= set(pieces.columns)
