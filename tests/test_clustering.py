@@ -9,7 +9,7 @@ from tillwise.models.scaling import FeatureScale, Scaling
 from tillwise.models.segments import SegmentModel
 from tillwise.operators.kmeans import KMeansSettings, fit_kmeans
 from tillwise.operators.maps import principal_component_map
-from tillwise.operators.neighbour_map import neighbour_map
+from tillwise.operators.neighbour_map import _blocks, _candidates, neighbour_map
 from tillwise.operators.segment_count import gap_statistic
 from tillwise.operators.segments import fit_segment_model, refine_centres
 from tillwise.operators.silhouette import coreset_size, segment_silhouette, squared_silhouette
@@ -101,3 +101,17 @@ def test_the_neighbour_map_keeps_fine_detail_among_ten_thousand_customers(spark)
         return neighbours(coordinates)[neighbours(points)].mean()
 
     assert kept(neighbour_map) > max(0.55, 3 * kept(principal_component_map))
+
+
+def test_the_neighbour_search_passes_on_few_candidates_and_loses_none_of_the_nearest(spark):
+    points, wanted = np.random.default_rng(3).normal(size=(6000, 3)), 140
+    blocks = checkpoint(_blocks(table(spark, points), FEATURES, np.zeros(3), np.full(3, 4.0), len(points), seed=1))
+    members, found = blocks.select("block", "id").toPandas(), _candidates(blocks, FEATURES, wanted, 6000).toPandas()
+    assert len(members) == 5 * len(points)
+    assert found.ends.map(len).groupby(found.id).sum().between(wanted, 1.3 * wanted).sum() == len(points)
+    for customer in range(0, len(points), 100):
+        own = members.block[members.id == customer]
+        mates = np.setdiff1d(members.id[members.block.isin(own)], [customer])
+        nearest = mates[np.square(points[mates] - points[customer]).sum(axis=1).argsort()[:wanted]]
+        ends = np.concatenate(found.ends[found.id == customer].tolist())
+        assert len(set(ends)) == len(ends) and set(nearest) <= set(ends)
