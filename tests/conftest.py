@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.datasets import write_odd_copy
-from tillwise.settings import BROADCAST_ROWS, HEAVY_CARD_VISITS, SINGLE_SORT_ROWS
+from tillwise.settings import BROADCAST_ROWS, HEAVY_CARD_VISITS, SINGLE_SORT_ROWS, TASK_ROWS
 from tillwise.sources.scratch import SHARED_FOLDER_SETTING
 
 # Tests run many short jobs, so the JVM's quick compiler serves them better than its optimising one.
@@ -39,6 +39,7 @@ def scaled_out(spark):
     session.conf.set(HEAVY_CARD_VISITS.key, "60")
     session.conf.set(SINGLE_SORT_ROWS.key, "20")
     session.conf.set(BROADCAST_ROWS.key, "4")
+    session.conf.set(TASK_ROWS.key, "500")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     return session
 

@@ -10,10 +10,12 @@ from tests.helpers import QUERIES, tuples
 from tillwise.models.releases import StoredModels
 from tillwise.operators.heavy_cards import HeavyCards
 from tillwise.operators.history import VisitHistory
+from tillwise.operators.modelling import ModellingData
 from tillwise.operators.pricing import price_visits
 from tillwise.operators.running import running_totals
 from tillwise.queries.folder import history_in, visits_in
-from tillwise.settings import SINGLE_SORT_ROWS
+from tillwise.settings import HEAVY_CARD_VISITS, SINGLE_SORT_ROWS, TASK_ROWS
+from tillwise.sources.scratch import stage
 from tillwise.sources.small_tables import broadcast_if_small
 
 
@@ -34,6 +36,22 @@ def fixed_partitions(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def many_visits(spark):
+    """Visits for sixteen tasks of 500, a tenth of them on a heavy card, in a session with two shuffle partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set(TASK_ROWS.key, "500")
+    session.conf.set(HEAVY_CARD_VISITS.key, "100")
+    copies = frame(session, [visit(0, card=0, day=1, brand=1, units=1)])
+    numbered = copies.withColumn("visit_seq", F.expr("explode(sequence(1L, 8000L))"))
+    return stage(numbered.withColumn("id", F.expr("if(visit_seq % 10 = 0, 0L, visit_seq % 1000)")))
+
+
+def task_sizes(df):
+    return df.select(F.spark_partition_id().alias("task"), "*").toPandas().task.value_counts()
+
+
 def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -90,3 +108,16 @@ def test_a_card_with_all_visits_on_one_day_stays_spread_over_tasks(fixed_partiti
 def test_running_totals_of_one_large_group_stay_spread_over_tasks(fixed_partitions):
     totals = running_totals(fixed_partitions.range(8000).selectExpr("1 AS key", "id", "1 AS n"), ["key"], ["id"], ["n"])
     assert largest_task_share(totals.where("n_running = id + 1 AND n_total = 8000")) < 0.45
+
+
+def test_the_tasks_of_the_modelling_table_follow_the_number_of_visits(many_visits):
+    history = VisitHistory(many_visits)
+    customers = many_visits.sparkSession.range(1000).selectExpr("id", "0 AS cluster")
+    situations = stage(customers.selectExpr("*", "1 AS ultima_marca_comprada"))
+    for rows in (
+        history.enriched(),
+        ModellingData.of(history, customers).table(),
+        history.cards.join(history.visits, situations, also_on=["ultima_marca_comprada"]),
+    ):
+        sizes = task_sizes(rows)
+        assert sizes.sum() == 8000 and sizes.max() < 1000
