@@ -11,6 +11,7 @@ from tillwise.__main__ import main
 from tillwise.models.releases import Release, StoredModels, default_versions, import_models
 from tillwise.operators.boosting import BoostingSettings
 from tillwise.operators.history import VisitHistory
+from tillwise.operators.pricing import price_visits
 from tillwise.plans import evaluation, prediction, refresh, training
 from tillwise.schema import FEED_SCHEMA
 from tillwise.sources.editions import current_edition
@@ -165,3 +166,16 @@ def test_a_refresh_that_stops_before_its_commit_is_completed_by_the_next(spark,
         profiles = refresh.refresh_profiles(spark, *locations)
     assert tuples(profiles, "id", "touched") == [(2, True), (3, False)]
     assert_same_rows(profiles.drop("touched"), VisitHistory(frame(spark, [moved, *stored[1:]])).profiles())
+
+
+def test_stored_predictions_hold_shared_prices_once_and_lose_stale_visits(spark, small_dir, tmp_path):
+    stored = [visit(number, card=number % 4, day=number, brand=1 + number % 5, units=1) for number in range(200)]
+    changed = [{**stored[0], "id": 1}, {**stored[1], "id_marca": 99}, {**stored[2], "ultima_marca_comprada": None}]
+    visits_path = write_rows(tmp_path / "visits.parquet", stored)
+    feed = write_rows(tmp_path / "feed.parquet", [delivery(no, 1, row) for no, row in enumerate(changed)], FEED_SCHEMA)
+    prices = refresh.refresh_predictions(spark, visits_path, feed, small_dir, str(tmp_path / "store"))
+
+    merged = VisitHistory(frame(spark, changed + stored[3:]))
+    expected = price_visits(merged, *StoredModels.open(spark, small_dir).load()).selectExpr("*", "id != 3 AS touched")
+    assert_same_rows(prices, expected)
+    assert spark.read.parquet(f"{tmp_path}/store/prediction*/*").count() < 20

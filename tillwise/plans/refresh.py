@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.concurrency import side_by_side
 from tillwise.models.releases import StoredModels
 from tillwise.operators.feed import FeedChanges
-from tillwise.operators.heavy_cards import HeavyCards
+from tillwise.operators.heavy_cards import HeavyCards, visits_of
 from tillwise.operators.history import VisitHistory
-from tillwise.operators.pricing import price_visits
+from tillwise.operators.pricing import price_visits, unbundle
 from tillwise.schema import FEED_SCHEMA
 from tillwise.sources.filesystem import child
 from tillwise.sources.keyed_table import KeyedTable
@@ -36,8 +36,12 @@ class DerivedTable(ABC):
         """The rows of the customers in ``history``."""
 
     @abstractmethod
-    def stale_keys(self, feed: FeedChanges, touched_visits: DataFrame) -> DataFrame:
-        """The keys whose stored rows may have lost their basis."""
+    def stale_keys(self, feed: FeedChanges, stored: DataFrame) -> DataFrame:
+        """The keys whose ``stored`` rows may have lost their basis."""
+
+    def present(self, stored: DataFrame) -> DataFrame:
+        """The stored rows as readers get them."""
+        return stored
 
 
 class Profiles(DerivedTable):
@@ -46,23 +50,26 @@ class Profiles(DerivedTable):
     def derive(self, history: VisitHistory) -> DataFrame:
         return history.profiles()
 
-    def stale_keys(self, feed: FeedChanges, touched_visits: DataFrame) -> DataFrame:
+    def stale_keys(self, feed: FeedChanges, stored: DataFrame) -> DataFrame:
         return feed.touched_customers
 
 
 class Predictions(DerivedTable):
-    """Keyed by visit rather than by customer, so that a heavy card's rows stay spread out."""
+    """Kept in bundles of visits that share their prices. Keyed by visit, a heavy card's bundles stay spread out."""
 
-    name, key = "predictions", "visit_seq"
+    name, key = "prediction_bundles", "visit_seq"
 
     def __init__(self, spark: SparkSession, model_dir: str, version: int | None = None):
         self._segments, self._prices = StoredModels.open(spark, model_dir, version).load()
 
     def derive(self, history: VisitHistory) -> DataFrame:
-        return price_visits(history, self._segments, self._prices)
+        return price_visits(history, self._segments, self._prices, bundled=True)
+
+    def stale_keys(self, feed: FeedChanges, stored: DataFrame) -> DataFrame:
+        return visits_of(stored.select("visit_seq", "id"), feed.touched_customers)
 
-    def stale_keys(self, feed: FeedChanges, touched_visits: DataFrame) -> DataFrame:
-        return touched_visits
+    def present(self, stored: DataFrame) -> DataFrame:
+        return unbundle(stored)
 
 
 class VisitStore:
@@ -83,7 +90,7 @@ class VisitStore:
         return self._visits.read()
 
     def read(self, table: DerivedTable) -> DataFrame:
-        return self._derived[table].read()
+        return table.present(self._derived[table].read())
 
     def apply_feed(self, feed_path: str) -> None:
         """Upsert a feed. Derived tables that are not stored yet are first built from the visits before it."""
@@ -94,12 +101,11 @@ class VisitStore:
             if feed.changes.isEmpty():
                 return
             if self._derived:
-                touched_visits = feed.touched_histories()
-                history = VisitHistory(touched_visits)
+                history = VisitHistory(feed.touched_histories())
                 for (table, target), build in zip(self._derived.items(), builds):
                     rows = _marked(table.derive(history), touched=True)
                     build.result()
-                    target.upsert(rows, target.next_version(), remove=table.stale_keys(feed, touched_visits))
+                    target.upsert(rows, target.next_version(), remove=table.stale_keys(feed, target.read()))
         self._visits.upsert(feed.incoming, version)
 
     def _build_once(self, table: DerivedTable, visits: DataFrame) -> None:
