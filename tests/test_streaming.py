@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.datasets import NEW_YEAR, UNBALANCED_BODIES, read_table, visit, write_rows
+from tests.datasets import NEW_YEAR, UNBALANCED_BODIES, frame, read_table, visit, write_rows
 from tests.helpers import assert_same_rows, run_definition, selected_cases, tuples
+from tillwise.operators import distribution
+from tillwise.operators.history import VisitHistory
 from tillwise.operators.recency import COUNTERS
 from tillwise.plans.prediction import open_for_pricing
 from tillwise.queries.folder import visits_path
-from tillwise.schema import REQUEST_SCHEMA
+from tillwise.schema import REQUEST_SCHEMA, SEGMENT_FEATURES
 from tillwise.sources.filesystem import list_names
 from tillwise.sources.scratch import checkpoint, shared_folder
 from tillwise.streaming.feed import BrandDemand, PriceError
@@ -122,3 +124,21 @@ def test_counters_continue_through_ties_late_visits_and_days_before_zero(scaled_
         write_rows(tmp_path / "inbox" / f"{part}.parquet", rows[part::3])
     enriched = VisitEnrichment(scaled_out, str(tmp_path / "out")).catch_up(str(tmp_path / "inbox"), max_files=1)
     assert {row[0]: row[1:] for row in tuples(enriched, "visit_seq", *COUNTERS)} == brute_force.recency_counters(rows)
+
+
+def test_only_the_counts_of_heavy_cards_are_ranked_across_tasks(scaled_out, spark, small_dir, tmp_path, monkeypatch):
+    rows = [visit(no, card=max(no % 20 - 12, 0), day=no % 37, brand=no % 3, units=no % 7) for no in range(300)]
+    for part in range(2):
+        write_rows(tmp_path / "inbox" / f"{part}.parquet", rows[150 * part : 150 * (part + 1)])
+    ranked, running_totals = set(), distribution.running_totals
+
+    def noting_cards(counts, *args):
+        ranked.update(tuples(counts, "id"))
+        return running_totals(counts, *args)
+
+    monkeypatch.setattr(distribution, "running_totals", noting_cards)
+    job = CustomerSegments(scaled_out, small_dir, str(tmp_path / "out"))
+    segments = job.catch_up(str(tmp_path / "inbox"), max_files=1)
+    assert ranked == {(0,)}
+    features = (f"double({name}) AS {name}" for name in SEGMENT_FEATURES)
+    assert_same_rows(segments.drop("cluster"), VisitHistory(frame(spark, rows)).profiles().selectExpr("id", *features))

@@ -21,7 +21,7 @@ from tillwise.operators.recency import COUNTERS, RESET_EVENTS, counters_by_day,
 from tillwise.operators.visits import all_present, invalid_visits, priced_visits
 from tillwise.schema import DEMOGRAPHICS, DOUBLE, INT, LONG, SEGMENT_FEATURES, STRING, VISIT_SCHEMA, struct_of
 from tillwise.sources.keyed_table import KeyFilter, keys_in
-from tillwise.sources.scratch import stage
+from tillwise.sources.scratch import persisted, stage
 from tillwise.streaming.job import StreamJob
 
 _FACTS = struct_of(
@@ -104,10 +104,12 @@ def _count_on(arrived: DataFrame, overtaken: DataFrame, cards: DataFrame) -> Dat
 
     visits = arrived.union(overtaken.select(*_FACTS.names))
     heavy = HeavyCards.find(visits)
-    afresh = counters_by_visit(heavy.ordinary(visits), start="NULL")
+    states = known.select("*", "neighbour.*").selectExpr("id", *starts)
+    # Ordinary cards meet their state where they were counted, so their visits are shuffled once.
+    continued = counters_by_visit(heavy.dealt(heavy.ordinary(visits), "id"), start="NULL").join(shuffled(states), "id")
     if heavy:
-        afresh = afresh.union(counters_by_day(heavy.heavy(visits), heavy, start="NULL"))
-    continued = heavy.join(afresh, known.select("*", "neighbour.*").selectExpr("id", *starts))
+        afresh = counters_by_day(heavy.heavy(visits), heavy, start="NULL")
+        continued = continued.unionByName(heavy.join(afresh, heavy.heavy(states)))
     counters = (f"coalesce({counter}, dia_visita - {counter}_start) AS {counter}" for counter in COUNTERS)
     return continued.selectExpr(*_FACTS.names, *counters)
 
@@ -130,7 +132,8 @@ class VisitEnrichment(VisitJob):
 class CustomerSegments(VisitJob):
     """Keeps ``customer_segments``: every profiled customer's unscaled features and segment.
 
-    Exact medians come from ``value_counts``, in which a revised visit takes back its earlier values.
+    Exact medians come from ``value_counts``, in which a revised visit takes back its earlier values. An ordinary
+    card's counts are updated, stored and summarised in one task; only those of heavy cards are spread by value.
     """
 
     def __init__(self, spark: SparkSession, model_dir: str, output_dir: str):
@@ -143,17 +146,27 @@ class CustomerSegments(VisitJob):
 
     def revise(self, counted: DataFrame, overtaken: DataFrame, cards: DataFrame, touched: KeyFilter, batch_no: int):
         signed = counted.selectExpr("*", "1L AS sign").union(overtaken.selectExpr("*", "-1L AS sign"))
-        changes = value_counts(_from_day_zero(signed.where("is_complete")), list(STATISTICS), by=["id"], weight="sign")
-        so_far = self._counts.read(batch_no, touched).selectExpr("*", "0L AS change")
-        both = so_far.union(changes.where("value IS NOT NULL").selectExpr("*", "n AS change"))
-        counts = stage(both.groupBy(*self._counts.keys).agg(F.expr("sum(n) AS n"), F.expr("sum(change) AS change")))
-        with side_by_side(self.spark) as start:
+        signed, so_far = _from_day_zero(signed.where("is_complete")), stage(self._counts.read(batch_no, touched))
+        heavy = HeavyCards.find(signed.select("id").union(so_far.select("id")))
+        by_card = self._add_up(*(heavy.dealt(heavy.ordinary(rows), "id") for rows in (signed, so_far)))
+        with persisted(by_card) as counts, side_by_side(self.spark) as start:
+            statistics = statistics_from_counts(counts.where("n > 0").drop("change"), ordinary=True)
+            if heavy:
+                spread = stage(self._add_up(heavy.heavy(signed), heavy.heavy(so_far)))
+                statistics = statistics.union(statistics_from_counts(spread.where("n > 0").drop("change")))
+                counts = counts.union(spread)
             changed = counts.where("change != 0")
             start(self._counts.upsert, changed.where("n > 0"), batch_no, remove=changed.where("n = 0"))
-            profiles = statistics_from_counts(counts.where("n > 0").drop("change")).join(shuffled(cards), "id")
+            profiles = statistics.join(shuffled(cards), "id")
             labelled = self._model.label(profiles.select("*", "last_complete.edad", "last_complete.ingreso_anual"))
             features = (f"double({name}) AS {name}" for name in SEGMENT_FEATURES)
             self._segments.upsert(labelled.selectExpr("id", *features, "cluster"), batch_no)
 
     def result(self) -> DataFrame:
         return self._segments.read()
+
+    def _add_up(self, signed: DataFrame, so_far: DataFrame) -> DataFrame:
+        """The counts ``n`` once the signed visits are added to those so far, and the ``change`` in each."""
+        changes = value_counts(signed, list(STATISTICS), by=["id"], weight="sign").where("value IS NOT NULL")
+        both = so_far.selectExpr("*", "0L AS change").union(changes.selectExpr("*", "n AS change"))
+        return both.groupBy(*self._counts.keys).agg(F.expr("sum(n) AS n"), F.expr("sum(change) AS change"))
