@@ -10,12 +10,14 @@ from tests.helpers import assert_same_rows, tuples
 from tillwise.__main__ import main
 from tillwise.models.releases import Release, StoredModels, default_versions, import_models
 from tillwise.operators.boosting import BoostingSettings
+from tillwise.operators.feed import FeedChanges
 from tillwise.operators.history import VisitHistory
 from tillwise.operators.pricing import price_visits
 from tillwise.plans import evaluation, prediction, refresh, training
 from tillwise.schema import FEED_SCHEMA
 from tillwise.sources.editions import current_edition
 from tillwise.sources.keyed_table import KeyedTable
+from tillwise.sources.tables import read_feed
 from tillwise.sources.visit_files import CSV_SCHEMA
 
 QUICK = BoostingSettings(trees=2, max_depth=2, min_leaf_rows=2)
@@ -179,3 +181,25 @@ def test_stored_predictions_hold_shared_prices_once_and_lose_stale_visits(spark,
     expected = price_visits(merged, *StoredModels.open(spark, small_dir).load()).selectExpr("*", "id != 3 AS touched")
     assert_same_rows(prices, expected)
     assert spark.read.parquet(f"{tmp_path}/store/prediction*/*").count() < 20
+
+
+@pytest.mark.parametrize("heavy_visits", [0, 140])
+def test_a_large_feed_is_applied_within_the_shuffle_of_the_profiles(scaled_out, spark, tmp_path, capsys, heavy_visits):
+    cards = [number % 10 for number in range(100)] + [20, 21] * (heavy_visits // 2)
+    stored = {no: visit(no, card, day=no % 17, brand=1 + no % 3, units=1) for no, card in enumerate(cards)}
+    edits = {0: {"id": 1}, 2: {"id_marca": 99}, 3: {"id": None}, 4: {"dia_visita": 50}, 5: {"id": 20}, 100: {"id": 6}}
+    edits |= {900: {"id": 30}, 901: {"id": 7, "cantidad": -1}}
+    changed = {no: {**stored.get(no, stored[0]), "visit_seq": no, **edit} for no, edit in edits.items()}
+    original = frame(scaled_out, list(stored.values()), FEED_SCHEMA)
+    table = KeyedTable(scaled_out, str(tmp_path / "visits"), FEED_SCHEMA, ["visit_seq"], original)
+    feed = write_rows(tmp_path / "feed.parquet", [delivery(no, 1, row) for no, row in changed.items()], FEED_SCHEMA)
+    history = FeedChanges.of(table, read_feed(scaled_out, feed), version=0).touched_histories()
+
+    expected = VisitHistory(frame(spark, [row for row in (stored | changed).values() if row["id"] not in (8, 9, 21)]))
+    assert_same_rows(history.profiles(), expected.profiles())
+    assert_same_rows(history.visits.select(*expected.visits.columns), expected.visits)
+    assert history.cards.ids == ((20, 21) if heavy_visits else ())
+    if not heavy_visits:
+        history.profiles().explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange") == 1 and "Join" not in plan

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.planning import shuffled
-from tillwise.operators.heavy_cards import visits_of
+from tillwise.operators.heavy_cards import HeavyCards, visits_of
+from tillwise.operators.history import VisitHistory
+from tillwise.settings import BROADCAST_ROWS
 from tillwise.sources.keyed_table import KeyedTable, keys_in
 from tillwise.sources.scratch import stage
 from tillwise.sources.small_tables import broadcast_if_small
@@ -56,11 +58,23 @@ class FeedChanges:
     @cached_property
     def touched_customers(self) -> DataFrame:
         """The cards that gain, lose or change a visit, valid or not."""
-        ids = self.changes.selectExpr("explode(array(id, previous.id)) AS id")
-        return ids.where("id IS NOT NULL").distinct()
+        return self._places.select("id").distinct()
 
-    def touched_histories(self) -> DataFrame:
-        """All visits of the touched customers once the feed is applied."""
+    def touched_histories(self) -> VisitHistory:
+        """All visits of the touched customers once the feed is applied.
+
+        Those of a small feed are picked out as the table is read. A feed that is too large to broadcast joins the
+        visits in the shuffle that their profiles need anyway, which moves only the columns that are used.
+        """
+        if max(self.changes.count(), self.touched_customers.count()) > BROADCAST_ROWS.of(self.stored.sparkSession):
+            cards = HeavyCards.find(self.stored.select("id").union(self.incoming.select("id")))
+            return VisitHistory(self.stored, cards).revised(self._places, self.incoming)
         changed = broadcast_if_small(self.changes.select("visit_seq"))
         kept = visits_of(self.stored, self.touched_customers).join(changed, "visit_seq", "left_anti")
-        return stage(kept.unionByName(self.incoming))
+        return VisitHistory(stage(kept.unionByName(self.incoming)))
+
+    @property
+    def _places(self) -> DataFrame:
+        """``(id, visit_seq)`` of each changed visit, under its new card and under the one that it had."""
+        places = self.changes.selectExpr("explode(array_distinct(array(id, previous.id))) AS id", "visit_seq")
+        return places.where("id IS NOT NULL")

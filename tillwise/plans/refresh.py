@@ -101,7 +101,7 @@ class VisitStore:
             if feed.changes.isEmpty():
                 return
             if self._derived:
-                history = VisitHistory(feed.touched_histories())
+                history = feed.touched_histories()
                 for (table, target), build in zip(self._derived.items(), builds):
                     rows = _marked(table.derive(history), touched=True)
                     build.result()
