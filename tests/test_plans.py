@@ -11,7 +11,7 @@ from tillwise.models.releases import StoredModels
 from tillwise.operators.heavy_cards import HeavyCards
 from tillwise.operators.history import VisitHistory
 from tillwise.operators.modelling import ModellingData
-from tillwise.operators.pricing import price_visits
+from tillwise.operators.pricing import examples, price_visits
 from tillwise.operators.running import running_totals
 from tillwise.queries.folder import history_in, visits_in
 from tillwise.settings import HEAVY_CARD_VISITS, SINGLE_SORT_ROWS, TASK_ROWS
@@ -121,3 +121,12 @@ def test_the_tasks_of_the_modelling_table_follow_the_number_of_visits(many_visit
     ):
         sizes = task_sizes(rows)
         assert sizes.sum() == 8000 and sizes.max() < 1000
+
+
+def test_the_tasks_that_fold_visits_into_examples_follow_the_number_of_visits(many_visits):
+    varied = many_visits.withColumn("ultima_cantidad_comprada", F.expr("int(visit_seq div 1000)"))
+    customers = many_visits.sparkSession.range(1000).selectExpr("id", "0 AS cluster")
+    folded = examples(ModellingData.of(VisitHistory(varied), customers), ["ultima_cantidad_comprada"])
+    assert task_sizes(folded).max() < 1000
+    keys = ["id", "ultima_cantidad_comprada"]
+    assert tuples(folded, *keys, "n") == tuples(varied.groupBy(*keys).count())
