@@ -203,3 +203,10 @@ def test_a_large_feed_is_applied_within_the_shuffle_of_the_profiles(scaled_out,
         history.profiles().explain()
         plan = capsys.readouterr().out
         assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_training_reads_the_modelling_table_that_it_wrote(spark, visits_path, tmp_path):
+    trained = training.train_workflow(spark, visits_path, str(tmp_path), str(tmp_path), segments=1, boosting=QUICK)
+    labelled = trained.prices.visits
+    assert {"/modelling_table/" in name for name in labelled.inputFiles()} == {True}
+    assert tuples(labelled.groupBy("held_out").count()) == [(False, 96), (True, 24)]

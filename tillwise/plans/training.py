@@ -104,9 +104,8 @@ def train_release(
         segment_model = fit_segment_model(profiles, segments, kmeans)
         start(save_segment_model, spark, segment_model, release.folder, run)
         data = ModellingData.of(history, write_table(segment_model.assign(profiles), output_dir, "segmented_profiles"))
-        start(write_modelling_table, data, output_dir)
 
-        training = PriceTraining(data, roles, boosting)
+        training = PriceTraining(data, roles, boosting, write_modelling_table(data, output_dir))
         start(write_table, training.held_out_rows(), output_dir, "held_out", partition_by="cluster")
         save_price_models(spark, training, release, run)
     release.publish(run.record(spark))
