@@ -210,3 +210,23 @@ def test_training_reads_the_modelling_table_that_it_wrote(spark, visits_path, tm
     labelled = trained.prices.visits
     assert {"/modelling_table/" in name for name in labelled.inputFiles()} == {True}
     assert tuples(labelled.groupBy("held_out").count()) == [(False, 96), (True, 24)]
+
+
+@pytest.fixture
+def profile_passes(monkeypatch):
+    """Gains an entry whenever a history is rolled up to profiles."""
+    passes, profiles = [], VisitHistory.profiles
+
+    def noting_the_pass(history, *args, **kwargs):
+        passes.append(history)
+        return profiles(history, *args, **kwargs)
+
+    monkeypatch.setattr(VisitHistory, "profiles", noting_the_pass)
+    return passes
+
+
+def test_a_release_prices_from_the_profiles_that_it_trained_on(spark, visits_path, tmp_path, profile_passes):
+    models, output = str(tmp_path / "models"), str(tmp_path / "out")
+    published = prediction.retrain_and_publish(spark, visits_path, models, output, segments=1, boosting=QUICK)
+    (history,) = profile_passes
+    assert_same_rows(published.rows, price_visits(history, *StoredModels.open(spark, models).load()))

@@ -86,7 +86,8 @@ def retrain_and_publish(
 ) -> Publication:
     """Train a release, then publish prices for the same visits from the models as they were stored."""
     trained = train_workflow(spark, visits_path, model_dir, output_dir, roles, segments, kmeans, boosting, input_format)
-    prices = price_visits(trained.history, *StoredModels.open(spark, model_dir, trained.version).load())
+    reloaded = StoredModels.open(spark, model_dir, trained.version).load()
+    prices = price_visits(trained.history, *reloaded, profiles=trained.profiles)
     return publish(prices, output_dir, PREDICTIONS, output_format)
 
 

@@ -37,6 +37,7 @@ class TrainedRelease(NamedTuple):
     history: VisitHistory
     segmented: DataFrame
     prices: PriceTraining
+    profiles: DataFrame
 
 
 def train_price_models(
@@ -109,7 +110,7 @@ def train_release(
         start(write_table, training.held_out_rows(), output_dir, "held_out", partition_by="cluster")
         save_price_models(spark, training, release, run)
     release.publish(run.record(spark))
-    return TrainedRelease(release.version, history, data.customers, training)
+    return TrainedRelease(release.version, history, data.customers, training, profiles)
 
 
 def purchase_study(
