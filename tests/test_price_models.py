@@ -20,6 +20,7 @@ from tillwise.operators.boosting import (
     depth_of,
     export_trees,
     fit_price_model,
+    merge_examples,
     training_sets,
 )
 from tillwise.operators.depth_search import CANDIDATE_DEPTHS, cross_validate_depths
@@ -181,3 +182,19 @@ def test_folds_differ_by_one_row_at_most(spark):
 def test_the_stable_split_keeps_its_sides_as_the_table_grows(spark):
     before, after = (tuples(splits.stable_holdout(spark.range(size).toDF("visit_seq"))) for size in (300, 900))
     assert before == after[:300]
+
+
+def test_examples_that_differ_only_in_their_fold_are_fitted_as_one(spark):
+    keys = ["id div 5 AS id", "int(id % 5) AS fold", "1 + pmod(xxhash64(id), 3) AS n", "hash(id) / 4e9 AS noise"]
+    features = ["0 AS cluster", "int(1 + id % 3) AS id_marca", "double(id % 50) AS edad"]
+    rows = spark.range(70_000, numPartitions=2).selectExpr(*keys).selectExpr("*", *features)
+    examples = rows.selectExpr("*", "id_marca + sqrt(edad) + noise AS label_mean")
+    roles = {0: {"id_marca": "cat", "edad": "impute"}}
+    apart = training_sets(examples, roles, folds=5)[0, 2]
+    assert apart.features == training_sets(examples.where("fold != 2"), roles)[(0,)].features
+
+    merged = merge_examples(apart)
+    assert (apart.n_examples, merged.examples.count()) == (56_000, 14_000)
+    cases = np.array([(brand, age) for brand in (1, 2, 3) for age in range(50)], float)
+    models = (fit_price_model(one, BoostingSettings(trees=2, max_depth=2)) for one in (apart, merged))
+    np.testing.assert_allclose(*(TreeScorer(model.trees, list(roles[0])).score(cases) for model in models), rtol=1e-9)
