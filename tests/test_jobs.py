@@ -13,7 +13,7 @@ from tillwise.operators.boosting import BoostingSettings
 from tillwise.operators.feed import FeedChanges
 from tillwise.operators.history import VisitHistory
 from tillwise.operators.pricing import price_visits
-from tillwise.plans import evaluation, prediction, refresh, training
+from tillwise.plans import evaluation, prediction, refresh, training, tuning
 from tillwise.schema import FEED_SCHEMA
 from tillwise.sources.editions import current_edition
 from tillwise.sources.keyed_table import KeyedTable
@@ -230,3 +230,11 @@ def test_a_release_prices_from_the_profiles_that_it_trained_on(spark, visits_pat
     published = prediction.retrain_and_publish(spark, visits_path, models, output, segments=1, boosting=QUICK)
     (history,) = profile_passes
     assert_same_rows(published.rows, price_visits(history, *StoredModels.open(spark, models).load()))
+
+
+def test_a_tuned_release_profiles_its_customers_once(spark, small_dir, tmp_path, profile_passes):
+    visits_path, models = write_rows(tmp_path / "visits.parquet", VISITS[:3]), str(tmp_path / "models")
+    tuning.tuned_release(spark, visits_path, small_dir, models, str(tmp_path / "out"), replace(QUICK, trees=1))
+    (history,) = profile_passes
+    published = spark.read.parquet(f"{tmp_path}/out/predictions/*")
+    assert_same_rows(published, price_visits(history, *StoredModels.open(spark, models).load()))
