@@ -9,6 +9,7 @@ from tests.datasets import delivery, frame, visit, write_rows
 from tests.helpers import assert_same_rows, tuples
 from tillwise.__main__ import main
 from tillwise.models.releases import Release, StoredModels, default_versions, import_models
+from tillwise.operators import price_training
 from tillwise.operators.boosting import BoostingSettings
 from tillwise.operators.feed import FeedChanges
 from tillwise.operators.history import VisitHistory
@@ -205,10 +206,17 @@ def test_a_large_feed_is_applied_within_the_shuffle_of_the_profiles(scaled_out,
         assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
-def test_training_reads_the_modelling_table_that_it_wrote(spark, visits_path, tmp_path):
+def test_training_reads_the_modelling_table_that_it_wrote(spark, visits_path, tmp_path, monkeypatch):
+    copied, stage = [], price_training.stage
+
+    def noting_the_source(rows, **options):
+        copied.append(rows)
+        return stage(rows, **options)
+
+    monkeypatch.setattr(price_training, "stage", noting_the_source)
     trained = training.train_workflow(spark, visits_path, str(tmp_path), str(tmp_path), segments=1, boosting=QUICK)
     labelled = trained.prices.visits
-    assert {"/modelling_table/" in name for name in labelled.inputFiles()} == {True}
+    assert {"/modelling_table/" in name for name in copied[0].inputFiles()} == {True}
     assert tuples(labelled.groupBy("held_out").count()) == [(False, 96), (True, 24)]
 
 
